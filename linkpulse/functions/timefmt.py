@@ -35,6 +35,11 @@ def format_wire_time(ts: Column) -> Column:
     return F.date_format(utc_wall, WIRE_TIME_PATTERN)
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp; null for null."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
 def seconds_after(start: datetime, seconds: Column) -> Column:
     """``start`` plus a number of seconds, as a timestamp."""
     return F.timestamp_seconds(F.lit(to_utc(start).timestamp()) + seconds)

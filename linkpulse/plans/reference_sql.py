@@ -258,3 +258,28 @@ SELECT time, link, vcount, vspeed FROM link_stats_store s
 WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.time = s.time AND f.link IS NOT DISTINCT FROM s.link)
 UNION ALL SELECT time, link, vcount, vspeed FROM f
 """
+
+DECODED_TOPIC_ROWS = (
+    f"SELECT name, origin, destination, time, link, position, spacing, speed FROM ({DECODED_TOPIC})"
+)
+
+ARCHIVED_TOPIC_ROWS = (
+    "SELECT name, origin, destination, time, link, position, spacing, speed, "
+    f"CAST(timezone('UTC', time) AS DATE) AS event_date FROM ({DECODED_TOPIC})"
+)
+
+TAILED_TOPIC_ROWS = f"""
+SELECT msg_partition, msg_offset,
+  CASE WHEN json_type(j, '$.name') IN ('BIGINT', 'UBIGINT')
+        AND TRY_CAST(json_extract_string(j, '$.name') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+       THEN CAST(json_extract_string(j, '$.name') AS INTEGER) END AS name,
+  {_json_text('origin')} AS origin,
+  {_json_text('destination')} AS destination,
+  {_json_text('time')} AS time,
+  {_json_text('link')} AS link,
+  {_json_float('position')} AS position,
+  {_json_float('spacing')} AS spacing,
+  {_json_float('speed')} AS speed
+FROM (SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS j
+      FROM position_topic)
+"""
