@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkpulse.functions.timefmt import Period, as_period
 from linkpulse.operators import period as P
@@ -19,6 +20,7 @@ from linkpulse.plans import defaults as D
 from linkpulse.session import run_folder
 from linkpulse.sources import tables
 from linkpulse.sources.csvlog import read_log_csv_latest, write_log_csv
+from linkpulse.streaming.replay import publish_replay, published_messages, stage_replay
 
 
 def _events(spark: SparkSession, data_dir: str, start: datetime) -> DataFrame:
@@ -68,14 +70,29 @@ def replay_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_counts(tables.vehicle_log(spark, data_dir), D.STEP, D.HORIZON, D.MARKERS)
 
 
-def replay_log_to_topic(spark: SparkSession, data_dir: str, start: datetime = D.REPLAY_START) -> DataFrame:
-    """The replay's messages, ``(event_time, value)``, one per sent log row.
+def replay_messages_of_log(spark: SparkSession, data_dir: str, start: datetime = D.REPLAY_START) -> DataFrame:
+    """The replay's messages, ``(event_time, value)``, one per sent log row, without publishing."""
+    return replay_messages(tables.vehicle_log(spark, data_dir), start, D.STEP, D.HORIZON, D.MARKERS)
+
+
+def replay_log_to_topic(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = D.REPLAY_START,
+    speedup: float | None = None,
+    topic: str | None = None,
+) -> DataFrame:
+    """Replay the log as JSON position messages to a topic folder, tick by tick in event-time order.
 
-    Publishing them tick by tick at a limited rate is
-    ``linkpulse.streaming.replay.publish_replay``; this is the message set it
-    publishes.
+    ``speedup`` limits the rate (seconds of traffic per second of wall time;
+    None publishes as fast as the cluster writes). Returns the published
+    messages, ``(event_time, value)``.
     """
-    return replay_messages(tables.vehicle_log(spark, data_dir), start, D.STEP, D.HORIZON, D.MARKERS)
+    root = run_folder(spark, "replay")
+    topic = topic or f"{root}/topic"
+    staging = stage_replay(tables.vehicle_log(spark, data_dir), f"{root}/staging", start, D.STEP, D.HORIZON, D.MARKERS)
+    publish_replay(spark, staging, topic, speedup=speedup)
+    return published_messages(spark, topic).select(F.col("timestamp").alias("event_time"), "value")
 
 
 def export_log_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

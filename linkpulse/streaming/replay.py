@@ -4,16 +4,16 @@ Publishing runs in two steps.
 
 1. ``stage_replay`` computes every message once, in one distributed pass over
    the log, and writes it to a staging table split into chunks of
-   ``ticks_per_chunk`` consecutive ticks. Each chunk is spread over several
-   files (hashed by vehicle), so a busy minute never lands in one task. The
-   staging table fixes the start instant: a restarted replay reuses it and
-   republishes exactly the same messages.
+   ``ticks_per_chunk`` consecutive ticks (by default 60, five minutes of
+   traffic). Each chunk is spread over several files (hashed by payload), so
+   a busy chunk never lands in one task. The staging table fixes the start
+   instant: a restarted replay reuses it and republishes the same messages.
 2. ``publish_replay`` walks the chunks in tick order and writes each as a
    folder ``chunk-<n>`` of the topic folder, sorted by event time. A chunk is
    published when Spark committed its write (``_SUCCESS``); a restart skips
    published chunks and continues after the last one, so every message is
-   published once. ``speedup`` limits the rate: a chunk covering 60 seconds of
-   traffic takes at least ``60 / speedup`` seconds of wall time.
+   published once. ``speedup`` limits the rate: a chunk covering 300 seconds of
+   traffic takes at least ``300 / speedup`` seconds of wall time.
 
 A file-stream reader of ``<topic>/chunk-*`` sees chunks in the order they were
 published.
@@ -43,7 +43,7 @@ def stage_replay(
     step: float = DEFAULT_STEP,
     horizon: float = DEFAULT_HORIZON,
     markers: Sequence[str] = (WAITING_MARKER,),
-    ticks_per_chunk: int = 12,
+    ticks_per_chunk: int = 60,
     files_per_chunk: int = 4,
 ) -> str:
     """Compute the replay's messages once and stage them by chunk of ticks.
@@ -86,7 +86,7 @@ def publish_replay(
     staging: str,
     topic: str,
     speedup: float | None = None,
-    chunk_seconds: float = DEFAULT_STEP * 12,
+    chunk_seconds: float = DEFAULT_STEP * 60,
     max_chunks: int | None = None,
 ) -> int:
     """Publish staged chunks to the topic folder in tick order; return how many were published now.

@@ -100,3 +100,15 @@ def test_streaming_jobs_match_reference_sql(spark):
     assert_same_rows(stream_jobs.archive_topic_raw(spark, data_dir), data_dir, R.ARCHIVED_TOPIC_ROWS)
     assert_same_rows(stream_jobs.tail_topic(spark, data_dir), data_dir, R.TAILED_TOPIC_ROWS)
     assert_same_rows(stream_jobs.replay_and_ingest(spark, data_dir), data_dir, R.LINK_STATS_FROM_LOG)
+
+
+def test_replay_to_topic_publishes_every_sent_row_once(spark):
+    data_dir = f"{data_root()}/sf0.001"
+    from linkpulse.plans import log_jobs
+
+    published = log_jobs.replay_log_to_topic(spark, data_dir)
+    decoded = decode_events(published.select("value")).select("name", "origin", "destination", "time", "link", "position", "spacing", "speed")
+    expected = link_stats(decode_events(published.select("value")))
+    assert published.count() == log_jobs.replay_messages_of_log(spark, data_dir).count()
+    assert spark_rows(published.select(F.unix_seconds("event_time"))) == spark_rows(decoded.select(F.unix_seconds("time")))
+    assert spark_rows(expected) == spark_rows(log_jobs.log_link_stats(spark, data_dir))
