@@ -24,19 +24,20 @@ def at_extreme(
     kind: str,
     entity: str = "link",
     group_cols: Sequence[str] = (),
+    per_entity: bool = False,
 ) -> DataFrame:
     """``(group..., entity, metric)`` for every entity whose best value is the group's extreme.
 
     An entity qualifies when some row of it equals the extreme; reducing each
     entity to its own min (or max) first makes that a single comparison and
-    reports each entity once.
+    reports each entity once. Pass ``per_entity=True`` when ``rows`` already
+    hold one row per (group, entity) to skip that reduction.
     """
     reduce = _REDUCE[kind]
     usable = rows.where(F.col(metric).isNotNull())
-    per_entity = usable.groupBy(*group_cols, entity).agg(reduce(metric).alias(metric))
-    best = per_entity.groupBy(*group_cols).agg(reduce(metric).alias(metric))
+    if not per_entity:
+        usable = usable.groupBy(*group_cols, entity).agg(reduce(metric).alias(metric))
+    best = usable.groupBy(*group_cols).agg(reduce(metric).alias(metric))
     if not group_cols:
         best = F.broadcast(best)
-    return per_entity.join(best, on=[*group_cols, metric], how="left_semi").select(
-        *group_cols, entity, metric
-    )
+    return usable.join(best, on=[*group_cols, metric], how="left_semi").select(*group_cols, entity, metric)

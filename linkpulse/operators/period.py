@@ -65,7 +65,7 @@ def position_spread(positions: DataFrame, group_cols: Sequence[str] = ()) -> Dat
 def longest_routes(positions: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """``(group..., link, distance)`` for the links at the greatest non-null spread."""
     spread = position_spread(positions, group_cols)
-    return at_extreme(spread, "distance", "max", group_cols=group_cols)
+    return at_extreme(spread, "distance", "max", group_cols=group_cols, per_entity=True)
 
 
 def ranked_by_distance(positions: DataFrame) -> DataFrame:
@@ -85,13 +85,19 @@ def ranked_by_distance(positions: DataFrame) -> DataFrame:
 
 
 def period_report(cells: DataFrame, positions: DataFrame) -> DataFrame:
-    """All three answers in one frame: ``(question, link, value)``."""
+    """All three answers in one frame: ``(question, link, value)``.
+
+    Both statistics questions start from one per-link aggregate (least count,
+    best mean speed), so the cells are scanned and shuffled once for both.
+    """
+    per_link = cells.groupBy("link").agg(
+        F.min("vcount").alias("vcount"), F.max(nan_to_null(F.col("vspeed"))).alias("vspeed")
+    )
+    fewest = at_extreme(per_link.select("link", "vcount"), "vcount", "min", per_entity=True)
+    highest = at_extreme(per_link.select("link", "vspeed"), "vspeed", "max", per_entity=True)
     return (
-        fewest_vehicles(cells)
-        .select(F.lit(FEWEST_VEHICLES).alias("question"), "link", F.col("vcount").cast("double").alias("value"))
-        .unionByName(
-            highest_speed(cells).select(F.lit(HIGHEST_SPEED).alias("question"), "link", F.col("vspeed").alias("value"))
-        )
+        fewest.select(F.lit(FEWEST_VEHICLES).alias("question"), "link", F.col("vcount").cast("double").alias("value"))
+        .unionByName(highest.select(F.lit(HIGHEST_SPEED).alias("question"), "link", F.col("vspeed").alias("value")))
         .unionByName(
             longest_routes(positions).select(
                 F.lit(LONGEST_ROUTES).alias("question"), "link", F.col("distance").alias("value")

@@ -55,25 +55,32 @@ def late_arrivals(messages: DataFrame, block: int = LATE_SCAN_BLOCK) -> DataFram
     cut into blocks, each block's maximum is carried forward across the
     (few) blocks of its partition, and inside a block a window orders at most
     ``block`` messages. Messages without a parsable time are never late and
-    never count as earlier.
+    never count as earlier; messages without a partition or offset have no
+    place in the order and are left out.
     """
-    events = decode_events(messages, keep=("msg_partition", "msg_offset")).select(
+    located = messages.where(F.col("msg_partition").isNotNull() & F.col("msg_offset").isNotNull())
+    events = decode_events(located, keep=("msg_partition", "msg_offset")).select(
         "msg_partition",
         "msg_offset",
         F.col("time").alias("event_time"),
         F.floor(F.col("msg_offset") / F.lit(block)).alias("_block"),
     )
-    block_max = events.groupBy("msg_partition", "_block").agg(F.max("event_time").alias("_block_max"))
+    earlier_in_block = Window.partitionBy("msg_partition", "_block").orderBy("msg_offset").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    scanned = events.withColumn("_in_block", F.max("event_time").over(earlier_in_block))
+    # A block's maximum is the largest "maximum up to and including this row";
+    # reading it off the windowed rows lets both branches share one shuffle of
+    # the decoded messages instead of decoding the topic twice.
+    block_max = scanned.groupBy("msg_partition", "_block").agg(
+        F.max(F.greatest(F.col("event_time"), F.col("_in_block"))).alias("_block_max")
+    )
     earlier_blocks = Window.partitionBy("msg_partition").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
     carried = block_max.select(
         "msg_partition", "_block", F.max("_block_max").over(earlier_blocks).alias("_before_block")
     )
-    earlier_in_block = Window.partitionBy("msg_partition", "_block").orderBy("msg_offset").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    scanned = events.withColumn("_in_block", F.max("event_time").over(earlier_in_block))
     joined = scanned.join(carried, on=["msg_partition", "_block"], how="left")
     max_earlier = F.greatest(F.col("_in_block"), F.col("_before_block"))
     lateness = (F.unix_micros(F.col("max_earlier_time")) - F.unix_micros(F.col("event_time"))) / F.lit(1e6)
