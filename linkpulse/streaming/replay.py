@@ -5,9 +5,11 @@ Publishing runs in two steps.
 1. ``stage_replay`` computes every message once, in one distributed pass over
    the log, and writes it to a staging table split into chunks of
    ``ticks_per_chunk`` consecutive ticks (by default 60, five minutes of
-   traffic). Each chunk is spread over several files (hashed by payload), so
-   a busy chunk never lands in one task. The staging table fixes the start
-   instant: a restarted replay reuses it and republishes the same messages.
+   traffic). The messages are range-partitioned on ``(chunk, event time,
+   payload)``, so a busy chunk is split over as many tasks as its size needs,
+   every task writes files of consecutive ticks, and a quiet chunk stays in a
+   few files. The staging table fixes the start instant: a restarted replay
+   reuses it and republishes the same messages.
 2. ``publish_replay`` walks the chunks in tick order and writes each as a
    folder ``chunk-<n>`` of the topic folder, sorted by event time. A chunk is
    published when Spark committed its write (``_SUCCESS``); a restart skips
@@ -44,12 +46,13 @@ def stage_replay(
     horizon: float = DEFAULT_HORIZON,
     markers: Sequence[str] = (WAITING_MARKER,),
     ticks_per_chunk: int = 60,
-    files_per_chunk: int = 4,
+    partitions: int | None = None,
 ) -> str:
     """Compute the replay's messages once and stage them by chunk of ticks.
 
     Returns ``staging``. If a committed staging table is already there it is
-    reused unchanged, so restarts publish the same messages.
+    reused unchanged, so restarts publish the same messages. ``partitions``
+    defaults to ``spark.sql.shuffle.partitions``.
     """
     spark = log.sparkSession
     if committed(spark, staging):
@@ -59,12 +62,11 @@ def stage_replay(
         F.floor(F.col("tick") / F.lit(ticks_per_chunk)).cast("int").alias("chunk"),
         F.col("event_time").alias("timestamp"),
         "value",
-        F.pmod(F.xxhash64("value"), F.lit(files_per_chunk)).alias("_spread"),
     )
-    partitions = max(1, spark.sparkContext.defaultParallelism)
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        chunked.repartition(partitions, "chunk", "_spread")
-        .drop("_spread")
+        chunked.repartitionByRange(partitions, "chunk", "timestamp", "value")
+        .sortWithinPartitions("chunk", "timestamp")
         .write.mode("errorifexists")
         .partitionBy("chunk")
         .parquet(staging)
