@@ -23,6 +23,11 @@ from linkpulse.streaming import replay as R
 from linkpulse.streaming.tail import start_tail, tailed_table
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One state-store partition per core the cluster runs tasks on."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def _topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     path = tables.table_path(data_dir, tables.POSITION_TOPIC)
     return stream_messages(spark, path, max_files_per_trigger)
@@ -31,7 +36,7 @@ def _topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 def ingest_topic_to_stores(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the topic into the raw positions and link statistics tables; return the statistics."""
     layout = I.IngestLayout(root or run_folder(spark, "ingest"))
-    I.await_all(I.start_ingest(_topic_stream(spark, data_dir), layout))
+    I.await_all(I.start_ingest(_topic_stream(spark, data_dir), layout, state_partitions=_state_partitions(spark)))
     return I.current_stats(spark, layout.stats_changes)
 
 
@@ -47,7 +52,11 @@ def live_link_stats_display(spark: SparkSession, data_dir: str, root: str | None
     """Show the changed statistics after each micro-batch; return the statistics over everything received."""
     layout = I.IngestLayout(root or run_folder(spark, "live-stats"))
     query = I.start_stats_ingest(
-        _topic_stream(spark, data_dir), layout.stats_changes, layout.checkpoint("stats"), show_rows=20
+        _topic_stream(spark, data_dir),
+        layout.stats_changes,
+        layout.checkpoint("stats"),
+        show_rows=20,
+        state_partitions=_state_partitions(spark),
     )
     I.await_all([query])
     return I.current_stats(spark, layout.stats_changes)
@@ -56,7 +65,12 @@ def live_link_stats_display(spark: SparkSession, data_dir: str, root: str | None
 def stats_change_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The cells each micro-batch of the statistics ingest changed, as a feed for downstream stores."""
     layout = I.IngestLayout(root or run_folder(spark, "change-feed"))
-    query = I.start_stats_ingest(_topic_stream(spark, data_dir), layout.stats_changes, layout.checkpoint("stats"))
+    query = I.start_stats_ingest(
+        _topic_stream(spark, data_dir),
+        layout.stats_changes,
+        layout.checkpoint("stats"),
+        state_partitions=_state_partitions(spark),
+    )
     I.await_all([query])
     return I.stats_changes(spark, layout.stats_changes)
 
@@ -67,7 +81,11 @@ def watermarked_link_stats(
     """Running statistics with bounded state: events later than ``delay`` behind the newest are dropped."""
     layout = I.IngestLayout(root or run_folder(spark, "watermarked-stats"))
     query = I.start_stats_ingest(
-        _topic_stream(spark, data_dir), layout.stats_changes, layout.checkpoint("stats"), watermark=delay
+        _topic_stream(spark, data_dir),
+        layout.stats_changes,
+        layout.checkpoint("stats"),
+        watermark=delay,
+        state_partitions=_state_partitions(spark),
     )
     I.await_all([query])
     return I.current_stats(spark, layout.stats_changes)
@@ -100,7 +118,9 @@ def replay_and_ingest(
     first = R.publish_replay(spark, staging, topic, max_chunks=1)
     layout = I.IngestLayout(f"{root}/stores")
     messages = published_to_messages(R.stream_published(spark, topic, max_files_per_trigger=16))
-    queries = I.start_ingest(messages, layout, trigger={"processingTime": "0 seconds"})
+    queries = I.start_ingest(
+        messages, layout, trigger={"processingTime": "0 seconds"}, state_partitions=_state_partitions(spark)
+    )
     try:
         if first:
             R.publish_replay(spark, staging, topic)

@@ -102,6 +102,7 @@ def start_stats_ingest(
     trigger: dict | None = None,
     watermark: str | None = None,
     show_rows: int = 0,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep link statistics current from the message stream.
 
@@ -109,25 +110,44 @@ def start_stats_ingest(
     the watermark are dropped from state and later events for them are
     ignored. Without it every late event still revises its cell. With
     ``show_rows`` each micro-batch prints the cells it changed.
+
+    ``state_partitions`` sets how many state-store partitions the aggregate
+    uses (default: the session's shuffle partitions). It only matters at the
+    first start: the checkpoint fixes it for every restart.
     """
     events = decoded(messages).where(F.col("time").isNotNull())
     if watermark:
         events = events.withWatermark("time", watermark)
     cells = link_stats(events)
-    return (
+    writer = (
         cells.writeStream.outputMode("update")
         .foreachBatch(_append_changes(changes, show_rows))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
     )
+    if not state_partitions:
+        return writer.start()
+    spark = messages.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def start_ingest(messages: DataFrame, layout: IngestLayout, trigger: dict | None = None) -> list[StreamingQuery]:
+def start_ingest(
+    messages: DataFrame,
+    layout: IngestLayout,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> list[StreamingQuery]:
     """Both ingest queries over one message stream."""
     return [
         start_raw_ingest(messages, layout.raw_table, layout.checkpoint("raw"), trigger),
-        start_stats_ingest(messages, layout.stats_changes, layout.checkpoint("stats"), trigger),
+        start_stats_ingest(
+            messages, layout.stats_changes, layout.checkpoint("stats"), trigger, state_partitions=state_partitions
+        ),
     ]
 
 
