@@ -36,7 +36,7 @@ def _topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 def ingest_topic_to_stores(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the topic into the raw positions and link statistics tables; return the statistics."""
     layout = I.IngestLayout(root or run_folder(spark, "ingest"))
-    I.await_all(I.start_ingest(_topic_stream(spark, data_dir), layout, state_partitions=_state_partitions(spark)))
+    I.ingest_available(_topic_stream(spark, data_dir), layout, state_partitions=_state_partitions(spark))
     return I.current_stats(spark, layout.stats_changes)
 
 

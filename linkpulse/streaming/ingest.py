@@ -1,24 +1,25 @@
 """Streaming ingest: the topic into a raw positions table and a link statistics table.
 
-Two independent streaming queries read the same decoded message stream, each
-with its own checkpoint holding its source positions (and, for statistics, its
-aggregation state), so a restart resumes each exactly where it stopped:
+Two streaming queries, chained, each with its own checkpoint holding its
+source positions (and, for statistics, its aggregation state), so a restart
+resumes each exactly where it stopped:
 
 * raw positions: every message, decoded with parsed time, appended through
   Spark's file sink, which commits each micro-batch atomically in its metadata
   log. A restart neither loses nor repeats a message; duplicates that are
   really on the topic stay. The table is split into folders by event date.
-* link statistics: the count / mean aggregate over everything seen, kept in
-  the state store with no watermark by default (any late event revises its
-  cell). In update mode each micro-batch emits only the cells that changed;
-  they are appended with their batch id to a change table, and the current
-  statistics are, per ``(time, link)``, the row of the latest batch. A retried
-  batch rewrites identical rows, so the upsert is idempotent without deleting
-  anything. ``compact_stats`` style rewrites can fold the changes into one row
-  per key.
-
-The same functions drive the live display, the watermarked variant and the
-change feed.
+  This is the only place the JSON payloads are parsed.
+* link statistics: a second stream reads the raw table's committed
+  micro-batches (columnar rows, no JSON) and keeps the count / mean aggregate
+  over everything seen in the state store, with no watermark by default, so
+  any late event revises its cell. In update mode each micro-batch emits only
+  the cells that changed; they are appended with their batch id to a change
+  table, and the current statistics are, per ``(time, link)``, the row of the
+  latest batch. A retried batch rewrites identical rows, so the upsert is
+  idempotent without deleting anything.
+
+``start_stats_ingest`` runs the same aggregate straight off the topic; the live
+display, the watermarked variant and the change feed use it.
 """
 
 from __future__ import annotations
@@ -33,10 +34,12 @@ from pyspark.sql.streaming import StreamingQuery
 from linkpulse.functions.codec import decode_events
 from linkpulse.functions.timefmt import utc_date
 from linkpulse.operators.stats import CELL_KEY, latest_per_key, link_stats
-from linkpulse.schemas import EVENT_FIELDS, LINK_STATS
+from linkpulse.schemas import EVENT_FIELDS, LINK_STATS, POSITION
 
 BATCH_ID = "batch_id"
+EVENT_DATE = "event_date"
 CHANGE_SCHEMA = T.StructType(LINK_STATS.fields + [T.StructField(BATCH_ID, T.LongType())])
+RAW_TABLE_SCHEMA = T.StructType(POSITION.fields + [T.StructField(EVENT_DATE, T.DateType())])
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -58,11 +61,6 @@ class IngestLayout:
         return f"{self.root}/_checkpoints/{query}"
 
 
-def decoded(messages: DataFrame) -> DataFrame:
-    """Topic messages decoded into position events, time parsed."""
-    return decode_events(messages)
-
-
 def start_raw_ingest(
     messages: DataFrame,
     table: str,
@@ -75,11 +73,12 @@ def start_raw_ingest(
     With ``by_event_date`` the table gets an ``event_date`` column (UTC date of
     the event time, null when there is none) and one folder per date.
     """
-    rows = decoded(messages)
-    writer = rows.withColumn("event_date", utc_date(F.col("time"))) if by_event_date else rows
-    stream = writer.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    rows = decode_events(messages)
     if by_event_date:
-        stream = stream.partitionBy("event_date")
+        rows = rows.withColumn(EVENT_DATE, utc_date(F.col("time")))
+    stream = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    if by_event_date:
+        stream = stream.partitionBy(EVENT_DATE)
     return stream.trigger(**(trigger or AVAILABLE_NOW)).start(table)
 
 
@@ -95,6 +94,36 @@ def _append_changes(table: str, show_rows: int):
     return write_batch
 
 
+def _start_cells(
+    events: DataFrame,
+    changes: str,
+    checkpoint: str,
+    trigger: dict | None,
+    watermark: str | None,
+    show_rows: int,
+    state_partitions: int | None,
+) -> StreamingQuery:
+    events = events.where(F.col("time").isNotNull())
+    if watermark:
+        events = events.withWatermark("time", watermark)
+    writer = (
+        link_stats(events)
+        .writeStream.outputMode("update")
+        .foreachBatch(_append_changes(changes, show_rows))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW))
+    )
+    if not state_partitions:
+        return writer.start()
+    spark = events.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def start_stats_ingest(
     messages: DataFrame,
     changes: str,
@@ -104,7 +133,7 @@ def start_stats_ingest(
     show_rows: int = 0,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep link statistics current from the message stream.
+    """Keep link statistics current straight from the message stream.
 
     ``watermark`` (such as ``"10 minutes"``) bounds the state: cells older than
     the watermark are dropped from state and later events for them are
@@ -115,25 +144,36 @@ def start_stats_ingest(
     uses (default: the session's shuffle partitions). It only matters at the
     first start: the checkpoint fixes it for every restart.
     """
-    events = decoded(messages).where(F.col("time").isNotNull())
-    if watermark:
-        events = events.withWatermark("time", watermark)
-    cells = link_stats(events)
-    writer = (
-        cells.writeStream.outputMode("update")
-        .foreachBatch(_append_changes(changes, show_rows))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or AVAILABLE_NOW))
+    return _start_cells(
+        decode_events(messages), changes, checkpoint, trigger, watermark, show_rows, state_partitions
     )
-    if not state_partitions:
-        return writer.start()
-    spark = messages.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def stream_raw_table(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw positions table as a stream of its committed micro-batches.
+
+    The folder is created if it does not exist yet, so a reader can start
+    before the first batch lands; it then follows the writer's commit log.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    reader = spark.readStream.schema(RAW_TABLE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(table)
+
+
+def start_stats_from_raw(
+    spark: SparkSession,
+    raw: str,
+    changes: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Keep link statistics current from the raw positions table as it grows."""
+    return _start_cells(stream_raw_table(spark, raw), changes, checkpoint, trigger, None, 0, state_partitions)
 
 
 def start_ingest(
@@ -142,13 +182,27 @@ def start_ingest(
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Both ingest queries over one message stream."""
-    return [
-        start_raw_ingest(messages, layout.raw_table, layout.checkpoint("raw"), trigger),
-        start_stats_ingest(
-            messages, layout.stats_changes, layout.checkpoint("stats"), trigger, state_partitions=state_partitions
-        ),
-    ]
+    """Start both ingest queries: raw positions from the topic, statistics from the raw table.
+
+    Meant for continuous triggers. To ingest what is available and stop, use
+    ``ingest_available``, which runs the two in order.
+    """
+    spark = messages.sparkSession
+    raw = start_raw_ingest(messages, layout.raw_table, layout.checkpoint("raw"), trigger)
+    stats = start_stats_from_raw(
+        spark, layout.raw_table, layout.stats_changes, layout.checkpoint("stats"), trigger, state_partitions
+    )
+    return [raw, stats]
+
+
+def ingest_available(messages: DataFrame, layout: IngestLayout, state_partitions: int | None = None) -> None:
+    """Ingest every message available now, then stop: raw positions first, statistics from them."""
+    spark = messages.sparkSession
+    await_all([start_raw_ingest(messages, layout.raw_table, layout.checkpoint("raw"), AVAILABLE_NOW)])
+    stats = start_stats_from_raw(
+        spark, layout.raw_table, layout.stats_changes, layout.checkpoint("stats"), AVAILABLE_NOW, state_partitions
+    )
+    await_all([stats])
 
 
 def stats_changes(spark: SparkSession, changes: str) -> DataFrame:
@@ -168,7 +222,7 @@ def current_stats(spark: SparkSession, changes: str) -> DataFrame:
 
 def raw_table(spark: SparkSession, table: str, with_date: bool = True) -> DataFrame:
     """The raw positions written by ``start_raw_ingest``; only committed micro-batches are visible."""
-    columns = [*EVENT_FIELDS, "event_date"] if with_date else EVENT_FIELDS
+    columns = [*EVENT_FIELDS, EVENT_DATE] if with_date else EVENT_FIELDS
     return spark.read.parquet(table).select(*columns)
 
 

@@ -37,7 +37,7 @@ def test_stream_equals_batch_for_any_split(spark, scratch):
     messages = tables.position_topic(spark, data_dir)
     write_topic_files(spark, messages, f"{scratch}/topic", 7, seed=3)
     layout = I.IngestLayout(f"{scratch}/stores")
-    I.await_all(I.start_ingest(stream_messages(spark, f"{scratch}/topic/part-*", 2), layout))
+    I.ingest_available(stream_messages(spark, f"{scratch}/topic/part-*", 2), layout)
     assert spark_rows(I.current_stats(spark, layout.stats_changes)) == spark_rows(
         link_stats(decode_events(messages))
     )
@@ -53,12 +53,12 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
     layout = I.IngestLayout(f"{scratch}/stores")
     queries = I.start_ingest(stream_messages(spark, topic, 1), layout, trigger={"processingTime": "0 seconds"})
     deadline = time.monotonic() + 60
-    while time.monotonic() < deadline and not all(q.lastProgress and q.lastProgress["batchId"] >= 2 for q in queries):
+    while time.monotonic() < deadline and not (queries[0].lastProgress and queries[0].lastProgress["batchId"] >= 2):
         time.sleep(0.05)
     for q in queries:
         q.stop()
-    I.await_all(I.start_ingest(stream_messages(spark, topic, 1), layout))
-    I.await_all(I.start_ingest(stream_messages(spark, topic, 1), layout))
+    I.ingest_available(stream_messages(spark, topic, 1), layout)
+    I.ingest_available(stream_messages(spark, topic, 1), layout)
     assert spark_rows(I.raw_table(spark, layout.raw_table, with_date=False)) == spark_rows(decode_events(messages))
     assert spark_rows(I.current_stats(spark, layout.stats_changes)) == spark_rows(link_stats(decode_events(messages)))
 
@@ -74,7 +74,7 @@ def test_late_event_after_restart_revises_its_cell(spark, scratch):
     for i, rows in enumerate(batches):
         df = spark.createDataFrame([(0, i, None, "t", v) for (v,) in rows], schema)
         df.coalesce(1).write.parquet(f"{topic}/b{i}")
-        I.await_all(I.start_ingest(stream_messages(spark, f"{topic}/b*", 1), layout))
+        I.ingest_available(stream_messages(spark, f"{topic}/b*", 1), layout)
         feed.append({(r["vcount"], r["vspeed"]) for r in I.stats_changes(spark, layout.stats_changes).where(F.col("batch_id") == i).collect()})
     assert feed == [{(1, 10.0)}, {(1, 5.0)}, {(1, 5.0)}, {(2, 15.0)}]
     assert I.raw_table(spark, layout.raw_table).count() == 4
