@@ -21,12 +21,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.functions.codec import nan_to_null
 from linkpulse.functions.timefmt import Period, window_start
 from linkpulse.operators.extremes import at_extreme
+from linkpulse.operators.ranking import rank_descending
 
 FEWEST_VEHICLES = "fewest_vehicles"
 HIGHEST_SPEED = "highest_speed"
@@ -34,8 +35,18 @@ LONGEST_ROUTES = "longest_routes"
 
 
 def in_period(rows: DataFrame, period: Period, time_col: str = "time") -> DataFrame:
-    """Rows with ``start <= time <= end``; null time matches nothing."""
-    return rows.where(period.contains(F.col(time_col)))
+    """Rows with ``start <= time <= end``; null time matches nothing.
+
+    A table split into folders by ``event_date`` (the UTC date of the event
+    time) also gets the matching date range, so whole folders are pruned
+    before any file is opened.
+    """
+    condition = period.contains(F.col(time_col))
+    if "event_date" in rows.columns:
+        condition = condition & F.col("event_date").between(
+            F.lit(period.start.date()), F.lit(period.end.date())
+        )
+    return rows.where(condition)
 
 
 def fewest_vehicles(cells: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -73,13 +84,11 @@ def ranked_by_distance(positions: DataFrame) -> DataFrame:
 
     ``rank`` is 1 plus the number of links with a strictly greater distance
     (ties share a rank); a null distance has a null rank and sorts last. The
-    ranking window runs over one row per link, already reduced by the
-    aggregate, so its size is the number of links, not the number of rows.
+    rank is a distributed prefix count (``rank_descending``), so no task has
+    to hold every link.
     """
-    spread = position_spread(positions)
-    by_distance = Window.orderBy(F.col("distance").desc())
-    rank = F.when(F.col("distance").isNotNull(), F.rank().over(by_distance))
-    return spread.select("link", "distance", rank.cast("bigint").alias("rank")).orderBy(
+    ranked = rank_descending(position_spread(positions), "distance")
+    return ranked.select("link", "distance", "rank").orderBy(
         F.col("distance").desc_nulls_last(), F.col("link").asc_nulls_last()
     )
 

@@ -20,6 +20,7 @@ from linkpulse.sources import tables
 from linkpulse.sources.topic import published_to_messages, stream_messages
 from linkpulse.streaming import ingest as I
 from linkpulse.streaming import replay as R
+from linkpulse.streaming import gatekeeping as G
 from linkpulse.streaming.tail import start_tail, tailed_table
 
 
@@ -144,3 +145,31 @@ def resume_replay_after_stop(
     R.publish_replay(spark, staging, topic, max_chunks=max(1, total // 3))
     R.publish_replay(spark, staging, topic)
     return R.published_messages(spark, topic).select(F.col("timestamp").alias("event_time"), "value")
+
+
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Set aside messages that can yield no statistics cell, with the reason, and ingest the rest.
+
+    One stream writes the bad messages to a quarantine table; the usable
+    messages go on to the raw positions and statistics ingest. Returns the
+    quarantine table.
+    """
+    root = root or run_folder(spark, "quarantine-ingest")
+    quarantine = f"{root}/quarantine"
+    I.await_all([G.start_quarantine(_topic_stream(spark, data_dir), quarantine, f"{root}/_checkpoints/quarantine")])
+    layout = I.IngestLayout(f"{root}/stores")
+    I.ingest_available(G.usable_messages(_topic_stream(spark, data_dir)), layout, _state_partitions(spark))
+    return G.quarantined(spark, quarantine)
+
+
+def topic_consumer_positions(spark: SparkSession, data_dir: str, group: str = "positions", groups_root: str | None = None) -> DataFrame:
+    """Consume the whole topic under a consumer group, recording positions; report where each partition stands.
+
+    The group's checkpoint lets a restart continue after the recorded
+    positions; the result is, per partition, the next offset to read and the
+    messages read.
+    """
+    group_folder = f"{groups_root or run_folder(spark, 'groups')}/{group}"
+    table = f"{group_folder}/positions"
+    I.await_all([G.start_position_tracking(_topic_stream(spark, data_dir), table, f"{group_folder}/_checkpoints/positions")])
+    return G.consumer_positions(spark, table)

@@ -49,12 +49,13 @@ def backfill_link_stats_from_topic(spark: SparkSession, data_dir: str, target: s
     return read_latest(spark, target)
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Set aside messages that can yield no statistics cell, with the reason.
+def quarantine_bad_messages_batch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Set aside messages that can yield no statistics cell, with the reason, in one batch.
 
-    The bad messages are written to a quarantine table at ``target``; the
-    usable ones are what ``linkpulse.operators.topic_audit.split_bad_messages``
-    hands on to ingest.
+    The bad messages are written to a quarantine table at ``target`` (a new
+    snapshot); ``linkpulse.operators.topic_audit.split_bad_messages`` gives
+    the usable rest. The streaming form, which also ingests the rest, is
+    ``linkpulse.plans.stream_jobs.quarantine_bad_messages``.
     """
     target = target or run_folder(spark, "quarantine")
     write_snapshot(A.quarantine(tables.position_topic(spark, data_dir)), target)
@@ -76,10 +77,10 @@ def events_on_unknown_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.unknown_link_counts(tables.position_topic(spark, data_dir), tables.road_links(spark, data_dir))
 
 
-def topic_consumer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per partition, the position a consumer resumes from after the whole topic, and the messages read.
+def topic_positions_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition, the position a consumer resumes from after the whole topic, and the messages in it.
 
-    The streaming jobs keep these positions in their checkpoints; this is the
-    same figure computed from the topic itself.
+    Computed from the topic itself; the consumer that records its positions
+    as it reads is ``linkpulse.plans.stream_jobs.topic_consumer_positions``.
     """
     return A.consumer_positions(tables.position_topic(spark, data_dir))

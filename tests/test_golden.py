@@ -112,3 +112,17 @@ def test_ranked_distances_share_ranks(log):
     rows = [tuple(r) for r in P.ranked_by_distance(events).collect()]
     assert rows[0][2] == 1 and rows[1][2] == 1 and rows[2][2] == 1
     assert rows[3] == ("I6I5", 0.0, 4)
+
+
+def test_distributed_rank_matches_brute_force(spark):
+    import random
+
+    from linkpulse.operators.ranking import rank_descending
+
+    rng = random.Random(7)
+    values = [float(rng.randint(0, 30)) for _ in range(400)] + [None] * 5
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, d double")
+    got = {r["id"]: r["rank"] for r in rank_descending(df, "d", partitions=7).collect()}
+    for i, v in enumerate(values):
+        want = None if v is None else 1 + sum(1 for w in values if w is not None and w > v)
+        assert got[i] == want

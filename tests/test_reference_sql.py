@@ -18,11 +18,11 @@ CASES = [
     (topic_jobs.topic_fewest_vehicles, R.FEWEST_VEHICLES_FROM_TOPIC),
     (topic_jobs.topic_highest_speed, R.HIGHEST_SPEED_FROM_TOPIC),
     (topic_jobs.topic_longest_routes, R.LONGEST_ROUTES_FROM_TOPIC),
-    (topic_jobs.quarantine_bad_messages, R.BAD_MESSAGES),
+    (topic_jobs.quarantine_bad_messages_batch, R.BAD_MESSAGES),
     (topic_jobs.late_arrivals, R.LATE_MESSAGES),
     (topic_jobs.repeated_messages, R.REPEATED_PAYLOADS),
     (topic_jobs.events_on_unknown_links, R.UNKNOWN_LINK_COUNTS),
-    (topic_jobs.topic_consumer_positions, R.CONSUMER_POSITIONS),
+    (topic_jobs.topic_positions_from_messages, R.CONSUMER_POSITIONS),
     (period_jobs.stats_in_period, R.STATS_IN_HOUR),
     (period_jobs.positions_in_period, R.POSITIONS_IN_HOUR),
     (period_jobs.period_fewest_vehicles, R.FEWEST_VEHICLES_IN_HOUR),

@@ -100,6 +100,21 @@ def test_streaming_jobs_match_reference_sql(spark):
     assert_same_rows(stream_jobs.archive_topic_raw(spark, data_dir), data_dir, R.ARCHIVED_TOPIC_ROWS)
     assert_same_rows(stream_jobs.tail_topic(spark, data_dir), data_dir, R.TAILED_TOPIC_ROWS)
     assert_same_rows(stream_jobs.replay_and_ingest(spark, data_dir), data_dir, R.LINK_STATS_FROM_LOG)
+    assert_same_rows(stream_jobs.quarantine_bad_messages(spark, data_dir), data_dir, R.BAD_MESSAGES)
+    assert_same_rows(stream_jobs.topic_consumer_positions(spark, data_dir), data_dir, R.CONSUMER_POSITIONS)
+
+
+def test_positions_continue_after_restart(spark, scratch):
+    from linkpulse.streaming import gatekeeping as G
+
+    data_dir = f"{data_root()}/sf0.001"
+    messages = tables.position_topic(spark, data_dir)
+    topic = f"{scratch}/topic"
+    write_topic_files(spark, messages, topic, 3)
+    table, checkpoint = f"{scratch}/positions", f"{scratch}/ck"
+    I.await_all([G.start_position_tracking(stream_messages(spark, f"{topic}/part-000[01]", 1), table, checkpoint)])
+    I.await_all([G.start_position_tracking(stream_messages(spark, f"{topic}/part-*", 1), table, checkpoint)])
+    assert_same_rows(G.consumer_positions(spark, table), data_dir, R.CONSUMER_POSITIONS)
 
 
 def test_replay_to_topic_publishes_every_sent_row_once(spark):
