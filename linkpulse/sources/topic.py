@@ -82,6 +82,22 @@ def kafka_to_messages(kafka: DataFrame) -> DataFrame:
     )
 
 
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish the ``value`` column as unkeyed messages to a Kafka topic (batch write)."""
+    (
+        messages.select(F.col("value").cast("string").alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .save()
+    )
+
+
+def read_messages_of(spark: SparkSession, *paths: str) -> DataFrame:
+    """Messages from several topic dumps as one frame, in one scan; duplicates kept."""
+    return spark.read.schema(schemas.TOPIC_MESSAGE).parquet(*paths)
+
+
 def stream_kafka_messages(spark: SparkSession, **options: str) -> DataFrame:
     """Stream a Kafka topic as topic messages (see ``kafka_options``)."""
     return kafka_to_messages(spark.readStream.format("kafka").options(**options).load())
