@@ -16,7 +16,9 @@ resumes each exactly where it stopped:
   the cells that changed; they are appended with their batch id to a change
   table, and the current statistics are, per ``(time, link)``, the row of the
   latest batch. A retried batch rewrites identical rows, so the upsert is
-  idempotent without deleting anything.
+  idempotent without deleting anything. ``compact_changes`` folds the change
+  table into one row per cell; readers then combine the newest compaction with
+  only the batch folders after it, so reads stay bounded while the ingest runs.
 
 ``start_stats_ingest`` runs the same aggregate straight off the topic; the live
 display, the watermarked variant and the change feed use it.
@@ -35,10 +37,18 @@ from linkpulse.functions.codec import decode_events
 from linkpulse.functions.timefmt import utc_date
 from linkpulse.operators.stats import CELL_KEY, latest_per_key, link_stats
 from linkpulse.schemas import EVENT_FIELDS, LINK_STATS, POSITION
+from linkpulse.session import new_run_id
+from linkpulse.sources.snapshots import committed, list_folders
 
 BATCH_ID = "batch_id"
+BATCH_BUCKET = "batch_bucket"
+# Micro-batches per folder of the change table; compaction and reads prune
+# whole folders of older batches.
+BATCHES_PER_BUCKET = 1000
 EVENT_DATE = "event_date"
 CHANGE_SCHEMA = T.StructType(LINK_STATS.fields + [T.StructField(BATCH_ID, T.LongType())])
+CHANGE_FILE_SCHEMA = T.StructType(CHANGE_SCHEMA.fields + [T.StructField(BATCH_BUCKET, T.LongType())])
+COMPACTION_PREFIX = "through-"
 RAW_TABLE_SCHEMA = T.StructType(POSITION.fields + [T.StructField(EVENT_DATE, T.DateType())])
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -87,7 +97,8 @@ def _append_changes(table: str, show_rows: int):
         if show_rows:
             cells = cells.persist()
             cells.orderBy("time", "link").show(show_rows, truncate=False)
-        cells.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
+        folder = f"{table}/{BATCH_BUCKET}={batch_id // BATCHES_PER_BUCKET}"
+        cells.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(folder)
         if show_rows:
             cells.unpersist()
 
@@ -205,18 +216,68 @@ def ingest_available(messages: DataFrame, layout: IngestLayout, state_partitions
     await_all([stats])
 
 
+def changes_after(spark: SparkSession, changes: str, after: int | None = None) -> DataFrame:
+    """Rows of the change table from micro-batches after ``after`` (all when None).
+
+    Older batch folders are pruned by the folder name before any file is read.
+    """
+    rows = spark.read.schema(CHANGE_FILE_SCHEMA).parquet(changes)
+    if after is not None:
+        rows = rows.where((F.col(BATCH_BUCKET) >= after // BATCHES_PER_BUCKET) & (F.col(BATCH_ID) > after))
+    return rows.select(*CHANGE_SCHEMA.fieldNames())
+
+
 def stats_changes(spark: SparkSession, changes: str) -> DataFrame:
     """The change feed: every cell emitted by every micro-batch, with its batch id.
 
     A micro-batch that was retried after a failure wrote the same rows again;
     they are collapsed here.
     """
-    return spark.read.schema(CHANGE_SCHEMA).parquet(changes).distinct()
+    return changes_after(spark, changes).distinct()
+
+
+def latest_compaction(spark: SparkSession, compacted: str) -> tuple[str | None, int | None]:
+    """The newest committed compaction under ``compacted`` and the last batch it covers."""
+    for name in reversed(list_folders(spark, compacted, COMPACTION_PREFIX)):
+        folder = f"{compacted.rstrip('/')}/{name}"
+        if committed(spark, folder):
+            return folder, int(name[len(COMPACTION_PREFIX) :].split("-", 1)[0])
+    return None, None
+
+
+def _resolved(spark: SparkSession, changes: str, compacted: str | None) -> tuple[DataFrame, int | None]:
+    base, through = latest_compaction(spark, compacted) if compacted else (None, None)
+    rows = changes_after(spark, changes, through)
+    if base is not None:
+        rows = spark.read.schema(CHANGE_SCHEMA).parquet(base).unionByName(rows)
+    return rows, through
+
+
+def compact_changes(spark: SparkSession, changes: str, compacted: str) -> str | None:
+    """Fold the change table into one row per cell, as a new compaction snapshot.
+
+    The snapshot holds, per ``(time, link)``, the latest cell and its batch id,
+    through the newest batch present when the job started; readers combine it
+    with the batches after that. The ingest may keep running meanwhile. Returns
+    the folder written, or None when there was nothing new.
+    """
+    rows, through = _resolved(spark, changes, compacted)
+    newest = changes_after(spark, changes, through).agg(F.max(BATCH_ID)).first()[0]
+    if newest is None:
+        return None
+    latest = latest_per_key(rows.where(F.col(BATCH_ID) <= newest), CELL_KEY, BATCH_ID, ["vcount", "vspeed", BATCH_ID])
+    folder = f"{compacted.rstrip('/')}/{COMPACTION_PREFIX}{newest:012d}-{new_run_id()}"
+    latest.select(*CHANGE_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(folder)
+    return folder
+
 
+def current_stats(spark: SparkSession, changes: str, compacted: str | None = None) -> DataFrame:
+    """The statistics table: per ``(time, link)``, the cell from the latest micro-batch.
 
-def current_stats(spark: SparkSession, changes: str) -> DataFrame:
-    """The statistics table: per ``(time, link)``, the cell from the latest micro-batch."""
-    rows = spark.read.schema(CHANGE_SCHEMA).parquet(changes)
+    With ``compacted``, the newest compaction is read together with only the
+    batches after it.
+    """
+    rows, _ = _resolved(spark, changes, compacted)
     return latest_per_key(rows, CELL_KEY, BATCH_ID, ["vcount", "vspeed"])
 
 

@@ -127,3 +127,21 @@ def test_replay_to_topic_publishes_every_sent_row_once(spark):
     assert published.count() == log_jobs.replay_messages_of_log(spark, data_dir).count()
     assert spark_rows(published.select(F.unix_seconds("event_time"))) == spark_rows(decoded.select(F.unix_seconds("time")))
     assert spark_rows(expected) == spark_rows(log_jobs.log_link_stats(spark, data_dir))
+
+
+def test_compaction_keeps_the_current_statistics(spark, scratch):
+    data_dir = f"{data_root()}/odd"
+    messages = tables.position_topic(spark, data_dir)
+    write_topic_files(spark, messages, f"{scratch}/topic", 6, seed=5)
+    layout = I.IngestLayout(f"{scratch}/stores")
+    compacted = f"{scratch}/compacted"
+    part = stream_messages(spark, f"{scratch}/topic/part-000[0-2]", 1)
+    I.ingest_available(part, layout)
+    assert I.compact_changes(spark, layout.stats_changes, compacted) is not None
+    assert I.compact_changes(spark, layout.stats_changes, compacted) is None
+    I.ingest_available(stream_messages(spark, f"{scratch}/topic/part-*", 1), layout)
+    expected = spark_rows(link_stats(decode_events(messages)))
+    assert spark_rows(I.current_stats(spark, layout.stats_changes, compacted)) == expected
+    I.compact_changes(spark, layout.stats_changes, compacted)
+    assert spark_rows(I.current_stats(spark, layout.stats_changes, compacted)) == expected
+    assert spark_rows(I.current_stats(spark, layout.stats_changes)) == expected
