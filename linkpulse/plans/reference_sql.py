@@ -283,3 +283,21 @@ SELECT msg_partition, msg_offset,
 FROM (SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS j
       FROM position_topic)
 """
+
+DWELL_TIMES_PER_LINK = """
+SELECT link, count(*) AS vehicles, avg(seconds) AS mean_seconds, max(seconds) AS max_seconds FROM (
+  SELECT name, link, epoch(max(time)) - epoch(min(time)) AS seconds
+  FROM raw_positions WHERE time IS NOT NULL AND name IS NOT NULL AND link IS NOT NULL
+  GROUP BY name, link)
+GROUP BY link
+"""
+
+DENSITY_PER_WINDOW = f"""
+WITH c AS ({_with_window(f"({LINK_STATS_FROM_RAW})")}),
+     w AS (SELECT window_start, link, avg(vcount) AS mean_vehicles FROM c WHERE link IS NOT NULL
+           GROUP BY window_start, link)
+SELECT w.window_start, w.link, w.mean_vehicles,
+       w.mean_vehicles / (r.length * r.lanes) AS density,
+       w.mean_vehicles / (r.length * r.lanes) / r.jam_density AS jam_ratio
+FROM w JOIN road_links r ON w.link = r.link
+"""

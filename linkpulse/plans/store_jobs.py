@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from linkpulse.functions.codec import decode_events, encode_positions
 from linkpulse.operators import store as S
 from linkpulse.operators.stats import link_stats
+from linkpulse.operators.traffic import link_density_each_window as density_each_window
+from linkpulse.operators.traffic import link_dwell_times as dwell_times
+from linkpulse.plans import defaults as D
 from linkpulse.schemas import RAW_POSITION
 from linkpulse.session import new_run_id, run_folder
 from linkpulse.sources import tables
@@ -85,3 +88,20 @@ def publish_stored_events(spark: SparkSession, data_dir: str, target: str | None
     target = target or run_folder(spark, "republished")
     write_snapshot(messages, target)
     return read_latest(spark, target)
+
+
+def link_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per link, how many vehicles were seen and how long they stayed, from the stored raw positions."""
+    return dwell_times(tables.raw_positions(spark, data_dir))
+
+
+def link_density_each_window(
+    spark: SparkSession, data_dir: str, seconds: int = D.WINDOW_SECONDS, origin=D.WINDOW_ORIGIN
+) -> DataFrame:
+    """Per window and network link, vehicle density and its ratio to jam density.
+
+    The cells are rebuilt from the stored raw positions (every stored row
+    counts), so every link and tick with traffic is measured.
+    """
+    cells = link_stats(tables.raw_positions(spark, data_dir))
+    return density_each_window(cells, tables.road_links(spark, data_dir), origin, seconds)

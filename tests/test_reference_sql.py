@@ -40,6 +40,8 @@ CASES = [
     (store_jobs.rebuild_stats_from_raw, R.LINK_STATS_FROM_RAW),
     (store_jobs.stats_store_drift, R.STORE_DRIFT),
     (store_jobs.upsert_link_stats, R.MERGED_LINK_STATS),
+    (store_jobs.link_dwell_times, R.DWELL_TIMES_PER_LINK),
+    (store_jobs.link_density_each_window, R.DENSITY_PER_WINDOW),
 ]
 
 
