@@ -2,6 +2,8 @@
 
 import random
 import time
+
+import pytest
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -94,8 +96,9 @@ def test_replay_resumes_after_last_published_chunk(spark, scratch):
     assert spark_rows(published) == spark_rows(replay_messages(log, START))
 
 
-def test_streaming_jobs_match_reference_sql(spark):
-    data_dir = f"{data_root()}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_streaming_jobs_match_reference_sql(spark, folder):
+    data_dir = f"{data_root()}/{folder}"
     assert_same_rows(stream_jobs.ingest_topic_to_stores(spark, data_dir), data_dir, R.LINK_STATS_FROM_TOPIC)
     assert_same_rows(stream_jobs.archive_topic_raw(spark, data_dir), data_dir, R.ARCHIVED_TOPIC_ROWS)
     assert_same_rows(stream_jobs.tail_topic(spark, data_dir), data_dir, R.TAILED_TOPIC_ROWS)
