@@ -24,11 +24,15 @@ from pyspark.sql import functions as F
 
 
 def rank_descending(rows: DataFrame, value: str, partitions: int | None = None) -> DataFrame:
-    """``rows`` with a ``rank`` column: 1 + rows with a strictly greater ``value``; null for null."""
-    spark = rows.sparkSession
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """``rows`` with a ``rank`` column: 1 + rows with a strictly greater ``value``; null for null.
+
+    Without ``partitions`` the range shuffle is sized by AQE from the measured
+    data; coalescing merges neighbouring ranges, so the order still holds.
+    """
     counts = rows.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(partitions, F.col(value).desc()).withColumn("_part", F.spark_partition_id())
+    order = F.col(value).desc()
+    spread = counts.repartitionByRange(partitions, order) if partitions else counts.repartitionByRange(order)
+    ranged = spread.withColumn("_part", F.spark_partition_id())
     greater_here = Window.partitionBy("_part").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_above_here", F.coalesce(F.sum("_n").over(greater_here), F.lit(0)))
     totals = local.groupBy("_part").agg(F.sum("_n").alias("_total"))

@@ -51,8 +51,8 @@ def stage_replay(
     """Compute the replay's messages once and stage them by chunk of ticks.
 
     Returns ``staging``. If a committed staging table is already there it is
-    reused unchanged, so restarts publish the same messages. ``partitions``
-    defaults to ``spark.sql.shuffle.partitions``.
+    reused unchanged, so restarts publish the same messages. Without
+    ``partitions`` AQE sizes the range shuffle from the measured data.
     """
     spark = log.sparkSession
     if committed(spark, staging):
@@ -63,10 +63,10 @@ def stage_replay(
         F.col("event_time").alias("timestamp"),
         "value",
     )
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = ("chunk", "timestamp", "value")
+    ranged = chunked.repartitionByRange(partitions, *keys) if partitions else chunked.repartitionByRange(*keys)
     (
-        chunked.repartitionByRange(partitions, "chunk", "timestamp", "value")
-        .sortWithinPartitions("chunk", "timestamp")
+        ranged.sortWithinPartitions("chunk", "timestamp")
         .write.mode("errorifexists")
         .partitionBy("chunk")
         .parquet(staging)
