@@ -37,7 +37,7 @@ def test_nan_and_missing_speed_are_null_and_unknown_keys_ignored(spark):
 
 
 @pytest.mark.parametrize("text", ["garbage", "31/02/2024 10:00:00", "1/6/2024 10:00:00", "2024-06-01 10:00:00", "01/06/2024 10:00:00 "])
-def test_time_parse_is_strict(spark, text):
+def test_time_parse_is_strict(spark, text, ansi):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(parse_wire_time(F.col("t"))).first()[0] is None
 
@@ -57,7 +57,15 @@ def test_time_round_trips_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
 
 
-def test_bad_messages_count_rules(spark):
+@pytest.fixture(params=["true", "false"], ids=["ansi", "no-ansi"])
+def ansi(spark, request):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_bad_messages_count_rules(spark, ansi):
     rows = [
         (f'{{"name":"7","link":"L","speed":8,"time":"{GOOD_TIME}"}}',),
         (f'{{"name":1,"link":"L","time":"{GOOD_TIME}"}}',),
@@ -70,7 +78,7 @@ def test_bad_messages_count_rules(spark):
     assert cells[0]["link"] == "L" and cells[0]["vcount"] == 2 and cells[0]["vspeed"] == 8.0
 
 
-def test_quarantine_reasons(spark):
+def test_quarantine_reasons(spark, ansi):
     rows = [
         (0, 1, None), (0, 2, ""), (0, 3, "{trunc"), (0, 4, '{"name":1}'), (0, 5, '{"time":"2/3/2026 7:0:5"}'),
         (0, 6, '{"time":5}'), (0, 7, '{"time":"02/03/2026 07:00:05","speed":NaN,"link":null}'),

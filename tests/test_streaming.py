@@ -148,3 +148,18 @@ def test_compaction_keeps_the_current_statistics(spark, scratch):
     I.compact_changes(spark, layout.stats_changes, compacted)
     assert spark_rows(I.current_stats(spark, layout.stats_changes, compacted)) == expected
     assert spark_rows(I.current_stats(spark, layout.stats_changes)) == expected
+
+
+def test_a_retried_micro_batch_changes_nothing(spark, scratch):
+    from linkpulse.streaming.ingest import _append_changes
+
+    cells = spark.createDataFrame(
+        [(START.replace(tzinfo=None), "L1", 2, 4.5), (START.replace(tzinfo=None), None, 1, None)],
+        "time timestamp, link string, vcount long, vspeed double",
+    )
+    write = _append_changes(f"{scratch}/changes", 0)
+    write(cells, 3)
+    once = spark_rows(I.current_stats(spark, f"{scratch}/changes"))
+    write(cells, 3)
+    assert spark_rows(I.current_stats(spark, f"{scratch}/changes")) == once
+    assert I.stats_changes(spark, f"{scratch}/changes").count() == 2
