@@ -26,7 +26,10 @@ def build_session(
 
     AQE re-plans joins and coalesces small shuffle partitions at run time;
     timestamps are written as INT64 microseconds so Parquet min/max statistics
-    let period filters skip row groups; the UI stays off for batch runs.
+    let period filters skip row groups; streaming state lives in RocksDB (off
+    the JVM heap, with changelog checkpoints), since link statistics keep a
+    cell per (time, link) for as long as the ingest runs; the UI stays off.
+    A checkpoint keeps the state store it was started with.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -39,6 +42,10 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
