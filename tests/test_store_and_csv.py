@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from linkpulse.operators.store import compact_stats, merge_stats
 from linkpulse.sources.csvlog import read_log_csv, read_log_csv_latest, write_log_csv
