@@ -3,7 +3,9 @@
 * dwell time: how long a vehicle stays on a link, from its first to its last
   observed position there, summarised per link;
 * density: mean vehicles per cell on a link over a window, per metre of road
-  and per lane, and its ratio to the link's jam density (1 means jammed).
+  and per lane, and its ratio to the link's jam density (1 means jammed);
+* trips: per vehicle, when it was first and last observed and over how many
+  observations and distinct links.
 """
 
 from __future__ import annotations
@@ -57,3 +59,21 @@ def link_density_each_window(cells: DataFrame, network: DataFrame, origin: datet
         density.alias("density"),
         (density / F.col("jam_density")).alias("jam_ratio"),
     )
+
+
+def vehicle_trips(positions: DataFrame) -> DataFrame:
+    """Per vehicle: first and last observed time, seconds between, observations and distinct links.
+
+    Rows without a time or a vehicle are left out; a null link counts as no
+    link. The distinct count is planned as a two-stage aggregate (first per
+    vehicle and link, then per vehicle), so a vehicle with very many
+    observations is still combined map-side.
+    """
+    usable = positions.where(F.col("time").isNotNull() & F.col("name").isNotNull())
+    return usable.groupBy("name").agg(
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+        ((F.unix_micros(F.max("time")) - F.unix_micros(F.min("time"))) / F.lit(1e6)).alias("seconds"),
+        F.count(F.lit(1)).alias("observations"),
+        F.countDistinct("link").alias("links"),
+    )

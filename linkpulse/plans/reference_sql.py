@@ -301,3 +301,11 @@ SELECT w.window_start, w.link, w.mean_vehicles,
        w.mean_vehicles / (r.length * r.lanes) / r.jam_density AS jam_ratio
 FROM w JOIN road_links r ON w.link = r.link
 """
+
+TRIPS_PER_VEHICLE = """
+SELECT name, min(time) AS first_time, max(time) AS last_time,
+       epoch(max(time)) - epoch(min(time)) AS seconds, count(*) AS observations,
+       count(DISTINCT link) AS links
+FROM raw_positions WHERE time IS NOT NULL AND name IS NOT NULL
+GROUP BY name
+"""

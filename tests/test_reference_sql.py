@@ -42,6 +42,7 @@ CASES = [
     (store_jobs.upsert_link_stats, R.MERGED_LINK_STATS),
     (store_jobs.link_dwell_times, R.DWELL_TIMES_PER_LINK),
     (store_jobs.link_density_each_window, R.DENSITY_PER_WINDOW),
+    (store_jobs.vehicle_trips, R.TRIPS_PER_VEHICLE),
 ]
 
 
