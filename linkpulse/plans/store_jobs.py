@@ -55,7 +55,7 @@ def upsert_link_stats(spark: SparkSession, data_dir: str, target: str | None = N
     Fresh cells replace every stored row with their key; all other stored rows
     stay as they are. Running the same merge again changes nothing.
     """
-    fresh = link_stats(decode_events(tables.position_topic(spark, data_dir)))
+    fresh = link_stats(decode_events(tables.spread_thin_scan(tables.position_topic(spark, data_dir))))
     merged = S.merge_stats(tables.link_stats_store(spark, data_dir), fresh)
     return _replace(spark, merged, target or run_folder(spark, "link-stats-merged"))
 

@@ -17,7 +17,12 @@ from linkpulse.sources.snapshots import read_latest, write_snapshot
 
 def topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message decoded, time parsed (null when it is not valid wire time)."""
-    return decode_events(tables.position_topic(spark, data_dir))
+    return decode_events(_messages(spark, data_dir))
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's messages, spread over the cluster before JSON decoding."""
+    return tables.spread_thin_scan(tables.position_topic(spark, data_dir))
 
 
 def topic_fewest_vehicles(spark: SparkSession, data_dir: str, period: Period | tuple = D.WHOLE_HOUR) -> DataFrame:
@@ -58,13 +63,13 @@ def quarantine_bad_messages_batch(spark: SparkSession, data_dir: str, target: st
     ``linkpulse.plans.stream_jobs.quarantine_bad_messages``.
     """
     target = target or run_folder(spark, "quarantine")
-    write_snapshot(A.quarantine(tables.position_topic(spark, data_dir)), target)
+    write_snapshot(A.quarantine(_messages(spark, data_dir)), target)
     return read_latest(spark, target)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose event time is earlier than a message received before them in their partition."""
-    return A.late_arrivals(tables.position_topic(spark, data_dir))
+    return A.late_arrivals(_messages(spark, data_dir))
 
 
 def repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +79,7 @@ def repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_on_unknown_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per link name that is not a link of the road network."""
-    return A.unknown_link_counts(tables.position_topic(spark, data_dir), tables.road_links(spark, data_dir))
+    return A.unknown_link_counts(_messages(spark, data_dir), tables.road_links(spark, data_dir))
 
 
 def topic_positions_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:

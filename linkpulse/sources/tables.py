@@ -57,3 +57,18 @@ def link_stats_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ROAD_LINKS)
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in fewer partitions than the cluster has task slots.
+
+    A small or unsplittable input (one Parquet row group, one compressed
+    file) is read by one task; before CPU-heavy per-row work such as JSON
+    decoding, a round-robin repartition lets every slot share it. Inputs that
+    already arrive in enough partitions are returned unchanged, so large scans
+    pay no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
