@@ -46,3 +46,36 @@ def test_ties_use_a_broadcast_semi_join(spark):
 def test_scans_read_only_needed_columns(spark):
     text = plan_text(period_jobs.period_fewest_vehicles(spark, f"{data_root()}/sf0.001"))
     assert "ReadSchema: struct<time:timestamp,link:string,vcount:bigint>" in text
+
+
+def test_period_filter_prunes_date_folders(spark, scratch):
+    from datetime import date
+
+    from linkpulse.functions.timefmt import Period
+    from linkpulse.operators.period import in_period
+
+    rows = spark.createDataFrame(
+        [(1, "2026-03-02 07:00:05", date(2026, 3, 2)), (2, "2026-03-03 07:00:05", date(2026, 3, 3))],
+        "name int, time string, event_date date",
+    ).selectExpr("name", "cast(time as timestamp) as time", "event_date")
+    rows.write.partitionBy("event_date").parquet(f"{scratch}/raw")
+    table = spark.read.parquet(f"{scratch}/raw")
+    picked = in_period(table, Period.of("02/03/2026 07:00:00", "02/03/2026 08:00:00"))
+    text = plan_text(picked)
+    assert "PartitionFilters: [isnotnull(event_date" in text
+    assert [r["name"] for r in picked.collect()] == [1]
+
+
+def test_a_busy_replay_chunk_is_split_over_files(spark, scratch):
+    import os
+    from datetime import datetime, timezone
+
+    from linkpulse.schemas import LOG
+    from linkpulse.streaming.replay import stage_replay
+
+    # every row in the same five-minute chunk, as on a jammed network
+    rows = [(i, 1, "O", "D", float(5 * (i % 60)), "L", 1.0, -1.0, 2.0) for i in range(4000)]
+    log = spark.createDataFrame(rows, LOG)
+    staging = stage_replay(log, f"{scratch}/staging", datetime(2026, 3, 2, 7, tzinfo=timezone.utc), partitions=8)
+    files = [f for f in os.listdir(f"{staging}/chunk=0") if f.endswith(".parquet")]
+    assert len(files) >= 4
