@@ -67,15 +67,27 @@ def decode_events(
     return staged.select(*keep, *fields)
 
 
-def is_unparseable(value: Column) -> Column:
-    """True when a message value is null, empty or not a complete JSON object."""
-    probe = F.from_json(value, _SYNTAX_PROBE, {"columnNameOfCorruptRecord": _CORRUPT})
+def syntax_probe(value: Column) -> Column:
+    """Every event key of a message as raw text, plus the corrupt-record marker.
+
+    One parse answers both ``probe_unparseable`` and ``probe_time_text``.
+    """
+    return F.from_json(value, _SYNTAX_PROBE, {"columnNameOfCorruptRecord": _CORRUPT})
+
+
+def probe_unparseable(value: Column, probe: Column) -> Column:
+    """True when the value is null, empty or not a complete JSON object."""
     return value.isNull() | (value == "") | probe.isNull() | probe[_CORRUPT].isNotNull()
 
 
-def raw_time_text(value: Column) -> Column:
-    """The ``time`` key of a message as raw text (non-strings as their JSON text)."""
-    return F.from_json(value, _SYNTAX_PROBE)["time"]
+def probe_time_text(probe: Column) -> Column:
+    """The ``time`` key as raw text (non-strings as their JSON text)."""
+    return probe["time"]
+
+
+def is_unparseable(value: Column) -> Column:
+    """True when a message value is null, empty or not a complete JSON object."""
+    return probe_unparseable(value, syntax_probe(value))
 
 
 def encode_event(

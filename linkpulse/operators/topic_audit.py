@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkpulse.functions.codec import decode_events, is_unparseable, raw_time_text
+from linkpulse.functions.codec import decode_events, probe_time_text, probe_unparseable, syntax_probe
 from linkpulse.functions.timefmt import parse_wire_time
 
 UNPARSEABLE = "unparseable"
@@ -23,11 +23,16 @@ LATE_SCAN_BLOCK = 1 << 20
 
 
 def bad_message_reason(messages: DataFrame) -> DataFrame:
-    """Every message with ``reason``: unparseable, bad_time, or null when it is usable."""
-    reason = F.when(is_unparseable(F.col("value")), F.lit(UNPARSEABLE)).when(
-        parse_wire_time(raw_time_text(F.col("value"))).isNull(), F.lit(BAD_TIME)
+    """Every message with ``reason``: unparseable, bad_time, or null when it is usable.
+
+    The payload is parsed once; the probe is dropped again before returning.
+    """
+    probed = messages.withColumn("_probe", syntax_probe(F.col("value")))
+    probe = F.col("_probe")
+    reason = F.when(probe_unparseable(F.col("value"), probe), F.lit(UNPARSEABLE)).when(
+        parse_wire_time(probe_time_text(probe)).isNull(), F.lit(BAD_TIME)
     )
-    return messages.withColumn("reason", reason)
+    return probed.withColumn("reason", reason).drop("_probe")
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
