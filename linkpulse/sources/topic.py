@@ -30,8 +30,11 @@ def _stream_glob(path: str) -> str:
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """All messages of a topic stored as Parquet message records (batch)."""
-    return spark.read.schema(schemas.TOPIC_MESSAGE).parquet(path)
+    """All messages of a topic stored as Parquet message records (batch).
+
+    Files in sub-folders (such as published chunks) are found too.
+    """
+    return spark.read.schema(schemas.TOPIC_MESSAGE).option("recursiveFileLookup", "true").parquet(path)
 
 
 def stream_messages(
@@ -39,8 +42,12 @@ def stream_messages(
     path: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The same records as a stream, picked up file by file as they appear."""
-    reader = spark.readStream.schema(schemas.TOPIC_MESSAGE)
+    """The same records as a stream, picked up file by file as they appear.
+
+    A folder is watched with its sub-folders, so a topic published as chunk
+    folders streams as it grows.
+    """
+    reader = spark.readStream.schema(schemas.TOPIC_MESSAGE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(_stream_glob(path))

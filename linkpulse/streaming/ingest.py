@@ -26,6 +26,8 @@ display, the watermarked variant and the change feed use it.
 
 from __future__ import annotations
 
+import signal
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -295,12 +297,26 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def run_until_interrupted(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until a query fails or the process is interrupted, then stop every query."""
+def run_until_interrupted(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Run until interrupted (SIGINT or SIGTERM) or until a query stops, then stop every query.
+
+    The signal only sets a flag; the queries are stopped from this loop, never
+    from inside a call into the JVM. A query that failed has its error raised
+    after all queries are stopped.
+    """
+    requested = threading.Event()
+    handlers = {}
+    if threading.current_thread() is threading.main_thread():
+        for sig in (signal.SIGINT, signal.SIGTERM):
+            handlers[sig] = signal.signal(sig, lambda signum, frame: requested.set())
     try:
-        spark.streams.awaitAnyTermination()
-    except KeyboardInterrupt:
-        pass
+        while not requested.is_set() and all(q.isActive for q in queries):
+            requested.wait(poll_seconds)
     finally:
         for q in queries:
             q.stop()
+        for sig, handler in handlers.items():
+            signal.signal(sig, handler)
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
