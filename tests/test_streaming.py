@@ -163,3 +163,20 @@ def test_a_retried_micro_batch_changes_nothing(spark, scratch):
     write(cells, 3)
     assert spark_rows(I.current_stats(spark, f"{scratch}/changes")) == once
     assert I.stats_changes(spark, f"{scratch}/changes").count() == 2
+
+
+def test_interrupt_stops_every_query_cleanly(spark, scratch):
+    import os
+    import signal
+    import threading
+
+    data_dir = f"{data_root()}/sf0.001"
+    messages = tables.position_topic(spark, data_dir)
+    write_topic_files(spark, messages, f"{scratch}/topic", 3)
+    layout = I.IngestLayout(f"{scratch}/stores")
+    queries = I.start_ingest(stream_messages(spark, f"{scratch}/topic", 1), layout, trigger={"processingTime": "1 second"})
+    threading.Timer(8.0, lambda: os.kill(os.getpid(), signal.SIGINT)).start()
+    I.run_until_interrupted(spark, queries, poll_seconds=0.2)
+    assert not any(q.isActive for q in queries)
+    I.ingest_available(stream_messages(spark, f"{scratch}/topic", 1), layout)
+    assert spark_rows(I.raw_table(spark, layout.raw_table, with_date=False)) == spark_rows(decode_events(messages))
