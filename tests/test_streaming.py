@@ -180,3 +180,17 @@ def test_interrupt_stops_every_query_cleanly(spark, scratch):
     assert not any(q.isActive for q in queries)
     I.ingest_available(stream_messages(spark, f"{scratch}/topic", 1), layout)
     assert spark_rows(I.raw_table(spark, layout.raw_table, with_date=False)) == spark_rows(decode_events(messages))
+
+
+def test_tail_resumes_after_the_groups_position(spark, scratch):
+    from linkpulse.streaming.tail import start_tail, tailed, tailed_table
+
+    data_dir = f"{data_root()}/odd"
+    messages = tables.position_topic(spark, data_dir)
+    write_topic_files(spark, messages, f"{scratch}/topic", 4)
+    group = f"{scratch}/groups/dashboard"
+    I.await_all(start_tail(stream_messages(spark, f"{scratch}/topic/part-000[01]"), group, show_rows=0))
+    first = tailed_table(spark, group).count()
+    I.await_all(start_tail(stream_messages(spark, f"{scratch}/topic/part-*"), group, show_rows=0))
+    assert 0 < first < messages.count()
+    assert spark_rows(tailed_table(spark, group)) == spark_rows(tailed(messages))
