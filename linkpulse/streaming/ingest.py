@@ -40,7 +40,7 @@ from linkpulse.functions.timefmt import utc_date
 from linkpulse.operators.stats import CELL_KEY, latest_per_key, link_stats
 from linkpulse.schemas import EVENT_FIELDS, LINK_STATS, POSITION
 from linkpulse.session import new_run_id
-from linkpulse.sources.snapshots import committed, list_folders
+from linkpulse.sources.snapshots import committed, list_folders, path_exists
 
 BATCH_ID = "batch_id"
 BATCH_BUCKET = "batch_bucket"
@@ -223,6 +223,8 @@ def changes_after(spark: SparkSession, changes: str, after: int | None = None) -
 
     Older batch folders are pruned by the folder name before any file is read.
     """
+    if not path_exists(spark, changes):
+        return spark.createDataFrame([], CHANGE_SCHEMA)
     rows = spark.read.schema(CHANGE_FILE_SCHEMA).parquet(changes)
     if after is not None:
         rows = rows.where((F.col(BATCH_BUCKET) >= after // BATCHES_PER_BUCKET) & (F.col(BATCH_ID) > after))
@@ -284,9 +286,14 @@ def current_stats(spark: SparkSession, changes: str, compacted: str | None = Non
 
 
 def raw_table(spark: SparkSession, table: str, with_date: bool = True) -> DataFrame:
-    """The raw positions written by ``start_raw_ingest``; only committed micro-batches are visible."""
+    """The raw positions written by ``start_raw_ingest``; only committed micro-batches are visible.
+
+    Before the first micro-batch lands the table is empty.
+    """
     columns = [*EVENT_FIELDS, EVENT_DATE] if with_date else EVENT_FIELDS
-    return spark.read.parquet(table).select(*columns)
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], RAW_TABLE_SCHEMA).select(*columns)
+    return spark.read.schema(RAW_TABLE_SCHEMA).parquet(table).select(*columns)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

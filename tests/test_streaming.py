@@ -194,3 +194,9 @@ def test_tail_resumes_after_the_groups_position(spark, scratch):
     I.await_all(start_tail(stream_messages(spark, f"{scratch}/topic/part-*"), group, show_rows=0))
     assert 0 < first < messages.count()
     assert spark_rows(tailed_table(spark, group)) == spark_rows(tailed(messages))
+
+
+def test_tables_read_empty_before_the_first_batch(spark, scratch):
+    layout = I.IngestLayout(f"{scratch}/never-started")
+    assert I.current_stats(spark, layout.stats_changes).count() == 0
+    assert I.raw_table(spark, layout.raw_table).count() == 0
