@@ -22,7 +22,8 @@ from linkpulse.sources.snapshots import read_latest, write_snapshot
 
 
 def _replace(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
-    write_snapshot(df, target)
+    """Write a time-keyed table as a new snapshot, each file sorted by time so period reads skip row groups."""
+    write_snapshot(df, target, cluster_by=["time", "link"])
     return read_latest(spark, target)
 
 

@@ -50,7 +50,7 @@ def backfill_link_stats_from_topic(spark: SparkSession, data_dir: str, target: s
     of them. The result replaces the table at ``target`` as a new snapshot.
     """
     target = target or run_folder(spark, "link-stats")
-    write_snapshot(link_stats(topic_events(spark, data_dir)), target)
+    write_snapshot(link_stats(topic_events(spark, data_dir)), target, cluster_by=["time", "link"])
     return read_latest(spark, target)
 
 

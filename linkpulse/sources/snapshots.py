@@ -61,9 +61,17 @@ def write_snapshot(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     partition_by: list[str] | None = None,
+    cluster_by: list[str] | None = None,
 ) -> str:
-    """Write ``df`` as a new snapshot of the table at ``root``; return its folder."""
+    """Write ``df`` as a new snapshot of the table at ``root``; return its folder.
+
+    ``cluster_by`` sorts each output file by those columns (no extra shuffle),
+    so Parquet row groups cover narrow ranges and filters on them skip most
+    row groups.
+    """
     folder = f"{root.rstrip('/')}/{SNAPSHOT_PREFIX}{new_run_id()}"
+    if cluster_by:
+        df = df.sortWithinPartitions(*cluster_by)
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
