@@ -16,7 +16,7 @@ from linkpulse.operators.traffic import link_dwell_times as dwell_times
 from linkpulse.operators.traffic import vehicle_trips as trips
 from linkpulse.plans import defaults as D
 from linkpulse.schemas import RAW_POSITION
-from linkpulse.session import new_run_id, run_folder
+from linkpulse.session import PARQUET_TIMESTAMPS, new_run_id, run_folder, session_conf
 from linkpulse.sources import tables
 from linkpulse.sources.snapshots import read_latest, write_snapshot
 
@@ -76,7 +76,8 @@ def append_raw_positions(
     run_id = run_id or new_run_id()
     decoded = decode_events(messages, keep=("msg_partition", "msg_offset"))
     rows = S.with_new_doc_ids(decoded, run_id, "msg_partition", "msg_offset").select(*RAW_POSITION.fieldNames())
-    rows.write.mode("append").parquet(table)
+    with session_conf(spark, PARQUET_TIMESTAMPS):
+        rows.write.mode("append").parquet(table)
     return spark.read.schema(RAW_POSITION).parquet(table)
 
 

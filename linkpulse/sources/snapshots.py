@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linkpulse.session import new_run_id
+from linkpulse.session import PARQUET_TIMESTAMPS, new_run_id, session_conf
 
 SNAPSHOT_PREFIX = "snapshot-"
 
@@ -75,7 +75,8 @@ def write_snapshot(
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(folder)
+    with session_conf(df.sparkSession, PARQUET_TIMESTAMPS):
+        writer.save(folder)
     return folder
 
 

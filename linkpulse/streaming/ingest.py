@@ -39,7 +39,7 @@ from linkpulse.functions.codec import decode_events
 from linkpulse.functions.timefmt import utc_date
 from linkpulse.operators.stats import CELL_KEY, latest_per_key, link_stats
 from linkpulse.schemas import EVENT_FIELDS, LINK_STATS, POSITION
-from linkpulse.session import new_run_id
+from linkpulse.session import PARQUET_TIMESTAMPS, new_run_id, session_conf
 from linkpulse.sources.snapshots import committed, list_folders, path_exists
 
 BATCH_ID = "batch_id"
@@ -91,7 +91,8 @@ def start_raw_ingest(
     stream = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     if by_event_date:
         stream = stream.partitionBy(EVENT_DATE)
-    return stream.trigger(**(trigger or AVAILABLE_NOW)).start(table)
+    with session_conf(messages.sparkSession, PARQUET_TIMESTAMPS):
+        return stream.trigger(**(trigger or AVAILABLE_NOW)).start(table)
 
 
 def _append_changes(table: str, show_rows: int):
@@ -126,15 +127,11 @@ def _start_cells(
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
     )
-    if not state_partitions:
+    settings = dict(PARQUET_TIMESTAMPS)
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with session_conf(events.sparkSession, settings):
         return writer.start()
-    spark = events.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_stats_ingest(
