@@ -150,15 +150,20 @@ def resume_replay_after_stop(
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Set aside messages that can yield no statistics cell, with the reason, and ingest the rest.
 
-    One stream writes the bad messages to a quarantine table; the usable
-    messages go on to the raw positions and statistics ingest. Returns the
-    quarantine table.
+    One stream writes the bad messages to a quarantine table while another
+    appends the usable messages to the raw positions table; the statistics
+    then follow from the raw table. Returns the quarantine table.
     """
     root = root or run_folder(spark, "quarantine-ingest")
     quarantine = f"{root}/quarantine"
-    I.await_all([G.start_quarantine(_topic_stream(spark, data_dir), quarantine, f"{root}/_checkpoints/quarantine")])
     layout = I.IngestLayout(f"{root}/stores")
-    I.ingest_available(G.usable_messages(_topic_stream(spark, data_dir)), layout, _state_partitions(spark))
+    aside = G.start_quarantine(_topic_stream(spark, data_dir), quarantine, f"{root}/_checkpoints/quarantine")
+    raw = I.start_raw_ingest(G.usable_messages(_topic_stream(spark, data_dir)), layout.raw_table, layout.checkpoint("raw"))
+    I.await_all([aside, raw])
+    stats = I.start_stats_from_raw(
+        spark, layout.raw_table, layout.stats_changes, layout.checkpoint("stats"), state_partitions=_state_partitions(spark)
+    )
+    I.await_all([stats])
     return G.quarantined(spark, quarantine)
 
 
