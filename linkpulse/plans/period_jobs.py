@@ -15,6 +15,7 @@ from linkpulse.functions.timefmt import Period, as_period
 from linkpulse.operators import period as P
 from linkpulse.plans import defaults as D
 from linkpulse.sources import tables
+from linkpulse.streaming.ingest import IngestLayout, current_stats, raw_table
 
 
 def _cells(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
@@ -106,3 +107,16 @@ def longest_routes_each_window(
     positions = P.with_window(tables.raw_positions(spark, data_dir), origin, seconds)
     return P.longest_routes(positions, group_cols=["window_start"])
 
+
+
+def period_report_on_ingest(spark: SparkSession, ingest_root: str, period: Period | tuple = D.WHOLE_HOUR) -> DataFrame:
+    """The three period answers over the tables a streaming ingest keeps under ``ingest_root``.
+
+    Statistics are the ingest's current cells (one per key); positions come
+    from its raw table, whose date folders the period prunes.
+    """
+    p = as_period(period)
+    layout = IngestLayout(ingest_root)
+    cells = P.in_period(current_stats(spark, layout.stats_changes), p)
+    positions = P.in_period(raw_table(spark, layout.raw_table), p)
+    return P.period_report(cells, positions)

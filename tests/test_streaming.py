@@ -200,3 +200,21 @@ def test_tables_read_empty_before_the_first_batch(spark, scratch):
     layout = I.IngestLayout(f"{scratch}/never-started")
     assert I.current_stats(spark, layout.stats_changes).count() == 0
     assert I.raw_table(spark, layout.raw_table).count() == 0
+
+
+def test_period_report_on_ingested_tables_matches_the_topic_questions(spark, scratch):
+    from linkpulse.plans import period_jobs, topic_jobs
+
+    data_dir = f"{data_root()}/odd"
+    period = ("02/03/2026 07:10:00", "02/03/2026 07:25:00")
+    layout = I.IngestLayout(f"{scratch}/ingest")
+    I.ingest_available(stream_messages(spark, tables.table_path(data_dir, "position_topic")), layout)
+    report = period_jobs.period_report_on_ingest(spark, layout.root, period)
+    expected = {
+        "fewest_vehicles": topic_jobs.topic_fewest_vehicles(spark, data_dir, period),
+        "highest_speed": topic_jobs.topic_highest_speed(spark, data_dir, period),
+        "longest_routes": topic_jobs.topic_longest_routes(spark, data_dir, period),
+    }
+    for question, frame in expected.items():
+        got = report.where(F.col("question") == question).select("link", "value")
+        assert spark_rows(got) == spark_rows(frame.select("link", F.col(frame.columns[1]).cast("double")))
