@@ -2,8 +2,9 @@
 
 Commands:
 
-* ``report``  the three period answers (and optionally the per-link summary)
-  for a period, printed or written as Parquet;
+* ``report``  the three period answers (or the per-link summary) for a
+  period, over stored tables or a streaming ingest's tables, printed or
+  written as Parquet;
 * ``ingest``  stream a topic folder (or Kafka topic) into the raw positions and
   link statistics tables until interrupted;
 * ``replay``  stage the trajectory log and publish it to a topic folder,
@@ -31,9 +32,12 @@ from linkpulse.streaming import replay as R
 
 def _report(spark, args) -> None:
     period = Period.of(args.start, args.end)
-    result = period_jobs.period_report(spark, args.data, period)
-    if args.summary:
+    if args.ingest_root:
+        result = period_jobs.period_report_on_ingest(spark, args.ingest_root, period)
+    elif args.summary:
         result = period_jobs.period_link_summary(spark, args.data, period)
+    else:
+        result = period_jobs.period_report(spark, args.data, period)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
@@ -72,7 +76,9 @@ def main(argv: list[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="command", required=True)
 
     report = commands.add_parser("report", help="the three period answers for a period")
-    report.add_argument("--data", required=True, help="folder holding the stored tables as <name>.parquet")
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder holding the stored tables as <name>.parquet")
+    source.add_argument("--ingest-root", help="folder of a streaming ingest's tables")
     report.add_argument("--start", required=True, help="dd/MM/yyyy HH:mm:ss, inclusive")
     report.add_argument("--end", required=True, help="dd/MM/yyyy HH:mm:ss, inclusive")
     report.add_argument("--summary", action="store_true", help="per-link summary instead of the answers")
