@@ -51,13 +51,14 @@ def archive_topic_raw(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def live_link_stats_display(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Show the changed statistics after each micro-batch; return the statistics over everything received."""
+    return live_stats_of(spark, _topic_stream(spark, data_dir), root)
+
+
+def live_stats_of(spark: SparkSession, messages: DataFrame, root: str | None = None) -> DataFrame:
+    """The live display over any message stream (see ``live_link_stats_display``)."""
     layout = I.IngestLayout(root or run_folder(spark, "live-stats"))
     query = I.start_stats_ingest(
-        _topic_stream(spark, data_dir),
-        layout.stats_changes,
-        layout.checkpoint("stats"),
-        show_rows=20,
-        state_partitions=_state_partitions(spark),
+        messages, layout.stats_changes, layout.checkpoint("stats"), show_rows=20, state_partitions=_state_partitions(spark)
     )
     I.await_all([query])
     return I.current_stats(spark, layout.stats_changes)
@@ -65,12 +66,14 @@ def live_link_stats_display(spark: SparkSession, data_dir: str, root: str | None
 
 def stats_change_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The cells each micro-batch of the statistics ingest changed, as a feed for downstream stores."""
+    return change_feed_of(spark, _topic_stream(spark, data_dir), root)
+
+
+def change_feed_of(spark: SparkSession, messages: DataFrame, root: str | None = None) -> DataFrame:
+    """The change feed over any message stream: ``(time, link, vcount, vspeed, batch_id)``."""
     layout = I.IngestLayout(root or run_folder(spark, "change-feed"))
     query = I.start_stats_ingest(
-        _topic_stream(spark, data_dir),
-        layout.stats_changes,
-        layout.checkpoint("stats"),
-        state_partitions=_state_partitions(spark),
+        messages, layout.stats_changes, layout.checkpoint("stats"), state_partitions=_state_partitions(spark)
     )
     I.await_all([query])
     return I.stats_changes(spark, layout.stats_changes)
@@ -80,13 +83,21 @@ def watermarked_link_stats(
     spark: SparkSession, data_dir: str, delay: str = "10 minutes", root: str | None = None
 ) -> DataFrame:
     """Running statistics with bounded state: events later than ``delay`` behind the newest are dropped."""
+    return watermarked_stats_of(spark, _topic_stream(spark, data_dir), delay, root)
+
+
+def watermarked_stats_of(
+    spark: SparkSession, messages: DataFrame, delay: str = "10 minutes", root: str | None = None
+) -> DataFrame:
+    """Watermarked statistics over any message stream (see ``watermarked_link_stats``).
+
+    The watermark trails the newest event time seen by ``delay``; cells older
+    than it leave the state store, and an event arriving for such a cell in a
+    later micro-batch is dropped instead of revising it.
+    """
     layout = I.IngestLayout(root or run_folder(spark, "watermarked-stats"))
     query = I.start_stats_ingest(
-        _topic_stream(spark, data_dir),
-        layout.stats_changes,
-        layout.checkpoint("stats"),
-        watermark=delay,
-        state_partitions=_state_partitions(spark),
+        messages, layout.stats_changes, layout.checkpoint("stats"), watermark=delay, state_partitions=_state_partitions(spark)
     )
     I.await_all([query])
     return I.current_stats(spark, layout.stats_changes)
