@@ -57,7 +57,7 @@ def test_replay_keeps_twelve_events(log):
 
 
 def test_first_wire_message(spark, log):
-    first = replay_messages(log, START).orderBy("event_time").first()
+    first = replay_messages(log, START).orderBy("event_time", "value").first()
     decoded = spark.createDataFrame([(first["value"],)], "value string").select(
         F.from_json("value", "map<string,string>").alias("m")
     ).first()["m"]
