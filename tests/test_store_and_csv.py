@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
 
 from linkpulse.operators.store import compact_stats, merge_stats
 from linkpulse.sources.csvlog import read_log_csv, read_log_csv_latest, write_log_csv
@@ -66,3 +67,21 @@ def test_kafka_options_and_column_mapping(spark):
     )
     row = kafka_to_messages(fake).first()
     assert (row["msg_partition"], row["msg_offset"], row["value"]) == (3, 42, '{"name":1}')
+
+
+def test_republished_events_decode_back_to_the_stored_rows(spark):
+    from linkpulse.functions.codec import decode_events, nan_to_null
+    from linkpulse.plans.store_jobs import publish_stored_events
+    from linkpulse.sources import tables
+    from tests.conftest import data_root
+
+    data_dir = f"{data_root()}/odd"
+    published = publish_stored_events(spark, data_dir)
+    stored = tables.raw_positions(spark, data_dir)
+    back = decode_events(published, keep=("doc_id",))
+    expected = stored.select(
+        "doc_id", "name", "origin", "destination", "time", "link",
+        *(nan_to_null(F.col(c)).alias(c) for c in ("position", "spacing", "speed")),
+    )
+    assert published.count() == stored.count()
+    assert spark_rows(back) == spark_rows(expected)
