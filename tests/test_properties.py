@@ -74,3 +74,38 @@ def test_outcomes_add_up_and_sent_rows_are_the_events(spark, rows):
     counts = {r["outcome"]: r["rows"] for r in drop_counts(log).collect()}
     assert sum(counts.values()) == len(rows)
     assert counts.get("sent", 0) == log_events(log, START).count()
+
+
+messages_strategy = st.lists(
+    st.tuples(
+        st.integers(min_value=0, max_value=2),
+        st.one_of(st.none(), st.integers(min_value=0, max_value=40)),
+    ),
+    min_size=1,
+    max_size=80,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(messages_strategy, st.sampled_from([1, 3, 7, 1000]))
+def test_late_arrivals_match_a_brute_force_scan_for_any_block_size(spark, rows, block):
+    from linkpulse.operators.topic_audit import late_arrivals
+
+    next_offset: dict[int, int] = {}
+    located = []
+    for partition, minute in rows:
+        offset = next_offset.get(partition, 100)
+        next_offset[partition] = offset + 1
+        located.append((partition, offset, minute))
+    records = [
+        (p, o, None, "t", '{"name":1,"time":"%s"}' % ("garbage" if m is None else f"02/03/2026 07:{m:02d}:00"))
+        for p, o, m in located
+    ]
+    df = spark.createDataFrame(records, "msg_partition int, msg_offset long, msg_time timestamp, topic string, value string")
+    got = {(r["msg_partition"], r["msg_offset"]): r["lateness_seconds"] for r in late_arrivals(df, block=block).collect()}
+    want = {}
+    for partition, offset, minute in located:
+        earlier = [m for p, o, m in located if p == partition and o < offset and m is not None]
+        if minute is not None and earlier and max(earlier) > minute:
+            want[(partition, offset)] = 60.0 * (max(earlier) - minute)
+    assert got == want
