@@ -1,5 +1,6 @@
 """Streaming jobs: stream equals batch, restarts, late events and the replay publisher."""
 
+import os
 import random
 import time
 
@@ -218,3 +219,24 @@ def test_period_report_on_ingested_tables_matches_the_topic_questions(spark, scr
     for question, frame in expected.items():
         got = report.where(F.col("question") == question).select("link", "value")
         assert spark_rows(got) == spark_rows(frame.select("link", F.col(frame.columns[1]).cast("double")))
+
+
+def test_compaction_across_batch_buckets(spark, scratch, monkeypatch):
+    from linkpulse.streaming.ingest import _append_changes
+
+    monkeypatch.setattr(I, "BATCHES_PER_BUCKET", 2)
+    changes, compacted = f"{scratch}/changes", f"{scratch}/compacted"
+    write = _append_changes(changes, 0)
+    t0 = START.replace(tzinfo=None)
+    schema = "time timestamp, link string, vcount long, vspeed double"
+    latest = {}
+    for batch in range(7):
+        rows = [(t0, f"L{batch % 3}", batch + 1, float(batch)), (t0, None, batch + 10, None)]
+        write(spark.createDataFrame(rows, schema), batch)
+        latest.update({(link, t0): (n, v) for _, link, n, v in rows})
+        if batch in (2, 4):
+            assert I.compact_changes(spark, changes, compacted) is not None
+    assert len(os.listdir(changes)) == 4
+    want = {(r[0], r[1]) for r in [(link, n) for (link, _), (n, _) in latest.items()]}
+    for view in (I.current_stats(spark, changes, compacted), I.current_stats(spark, changes)):
+        assert {(r["link"], r["vcount"]) for r in view.collect()} == want
