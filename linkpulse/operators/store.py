@@ -1,8 +1,9 @@
 """Maintenance of the two stores: compaction, merges, de-duplication and drift.
 
-Keys are compared exactly and two null links are the same key; joins on keys
+Keys are compared exactly and two null links are the same key. Joins on keys
 use null-safe equality, which Spark still plans as an equi-join (hash or sort
-merge) rather than a nested loop.
+merge) rather than a nested loop; where both sides are aggregates, the key is
+spelled as plain columns instead so the join reuses their partitioning.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.functions.codec import nan_to_null
-from linkpulse.operators.stats import CELL_KEY, latest_per_key, link_stats
+from linkpulse.operators.stats import CELL_KEY, latest_per_key
 from linkpulse.schemas import EVENT_FIELDS
 
 RELATIVE_TOLERANCE = 1e-9
@@ -55,26 +56,46 @@ def dedupe_positions(raw: DataFrame) -> DataFrame:
     ).select("first_doc_id", *EVENT_FIELDS, "copies")
 
 
+def _null_safe_key(rows: DataFrame) -> DataFrame:
+    """Add an exact, null-safe cell key made of plain columns: ``(time, _no_link, _link_key)``.
+
+    Grouping and joining on these with ordinary equality keeps a null link as
+    one key of its own, and lets a join reuse the partitioning of the
+    aggregates that produced them instead of shuffling both sides again.
+    """
+    return rows.withColumn("_no_link", F.col("link").isNull()).withColumn(
+        "_link_key", F.coalesce(F.col("link"), F.lit(""))
+    )
+
+
+_DRIFT_KEY = ["time", "_no_link", "_link_key"]
+
+
 def stats_drift(store: DataFrame, raw: DataFrame) -> DataFrame:
     """Cells where the store disagrees with statistics rebuilt from raw positions.
 
     The store side is its latest row per key (NaN as null); the raw side is the
     link statistics over raw rows with a time. A key missing on one side, a
     different count, or speeds that differ (one null, or relative difference
-    above 1e-9) make a row.
+    above 1e-9) make a row. Both sides are aggregated by the same key columns
+    the full outer join uses, so the join adds no shuffle of its own.
     """
-    s = compact_stats(store).select(
-        "time", "link", F.col("vcount").alias("store_vcount"), nan_to_null(F.col("vspeed")).alias("store_vspeed")
+    latest = latest_per_key(_null_safe_key(store), _DRIFT_KEY, "doc_id", ["vcount", "vspeed"])
+    s = latest.select(
+        *_DRIFT_KEY, F.col("vcount").alias("store_vcount"), nan_to_null(F.col("vspeed")).alias("store_vspeed")
     )
-    r = link_stats(raw).select(
-        F.col("time").alias("_time"),
-        F.col("link").alias("_link"),
-        F.col("vcount").alias("raw_vcount"),
-        F.col("vspeed").alias("raw_vspeed"),
+    r = (
+        _null_safe_key(raw.where(F.col("time").isNotNull()))
+        .groupBy(*_DRIFT_KEY)
+        .agg(
+            F.count("name").alias("raw_vcount"),
+            F.avg(nan_to_null(F.col("speed"))).alias("raw_vspeed"),
+        )
+        .withColumn("_on_raw", F.lit(True))
     )
-    joined = s.join(r, (s["time"] == r["_time"]) & s["link"].eqNullSafe(r["_link"]), "full_outer")
-    on_store = F.col("time").isNotNull()
-    on_raw = F.col("_time").isNotNull()
+    joined = s.withColumn("_on_store", F.lit(True)).join(r, on=_DRIFT_KEY, how="full_outer")
+    on_store = F.col("_on_store").isNotNull()
+    on_raw = F.col("_on_raw").isNotNull()
     a, b = F.col("store_vspeed"), F.col("raw_vspeed")
     speed_differs = (a.isNull() != b.isNull()) | (
         a.isNotNull()
@@ -83,8 +104,8 @@ def stats_drift(store: DataFrame, raw: DataFrame) -> DataFrame:
     )
     differs = (~on_store) | (~on_raw) | (F.col("store_vcount") != F.col("raw_vcount")) | speed_differs
     return joined.where(differs).select(
-        F.when(on_store, F.col("time")).otherwise(F.col("_time")).alias("time"),
-        F.when(on_store, F.col("link")).otherwise(F.col("_link")).alias("link"),
+        "time",
+        F.when(~F.col("_no_link"), F.col("_link_key")).alias("link"),
         "store_vcount",
         "store_vspeed",
         "raw_vcount",
