@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from linkpulse.functions.codec import nan_to_null
 from linkpulse.functions.timefmt import Period, window_start
 from linkpulse.operators.extremes import at_extreme
+from linkpulse.operators.stats import LINK_KEY, NO_LINK, link_from_key, with_link_key
 from linkpulse.operators.ranking import rank_descending
 
 FEWEST_VEHICLES = "fewest_vehicles"
@@ -118,18 +119,21 @@ def period_report(cells: DataFrame, positions: DataFrame) -> DataFrame:
 def link_summary(cells: DataFrame, positions: DataFrame) -> DataFrame:
     """Per link: stored cells, least count, best mean speed and position spread.
 
-    Links come from either side; the two per-link aggregates meet in a
-    null-safe full outer join, so a null link summarises as one link.
+    Links come from either side. Both per-link aggregates are keyed by the same
+    plain, null-safe link columns the full outer join uses, so a null link
+    summarises as one link and the join adds no shuffle of its own.
     """
-    stats = cells.groupBy("link").agg(
+    key = [NO_LINK, LINK_KEY]
+    stats = with_link_key(cells).groupBy(*key).agg(
         F.count(F.lit(1)).alias("cells"),
         F.min("vcount").alias("min_vcount"),
         F.max(nan_to_null(F.col("vspeed"))).alias("max_vspeed"),
     )
-    spread = position_spread(positions).withColumnRenamed("link", "_link")
-    joined = stats.join(spread, stats["link"].eqNullSafe(spread["_link"]), "full_outer")
+    pos = nan_to_null(F.col("position").cast("double"))
+    spread = with_link_key(positions).groupBy(*key).agg((F.max(pos) - F.min(pos)).alias("distance"))
+    joined = stats.join(spread, on=key, how="full_outer")
     return joined.select(
-        F.when(F.col("cells").isNotNull(), F.col("link")).otherwise(F.col("_link")).alias("link"),
+        link_from_key().alias("link"),
         F.coalesce(F.col("cells"), F.lit(0)).cast("bigint").alias("cells"),
         "min_vcount",
         "max_vspeed",

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.functions.codec import nan_to_null
@@ -49,3 +49,23 @@ def latest_per_key(
         .agg(F.max_by(packed, F.col(order_by)).alias("_latest"))
         .select(*key, *[F.col("_latest." + v).alias(v) for v in values])
     )
+
+
+NO_LINK = "_no_link"
+LINK_KEY = "_link_key"
+
+
+def with_link_key(rows: DataFrame) -> DataFrame:
+    """Add an exact, null-safe link key made of plain columns: ``(_no_link, _link_key)``.
+
+    Grouping and joining on these with ordinary equality keeps a null link as
+    one key of its own, and lets a join of two aggregates reuse the
+    partitioning the aggregates produced instead of shuffling both sides again
+    (a null-safe join condition is planned on derived keys and re-shuffles).
+    """
+    return rows.withColumn(NO_LINK, F.col("link").isNull()).withColumn(LINK_KEY, F.coalesce(F.col("link"), F.lit("")))
+
+
+def link_from_key() -> Column:
+    """The link back from ``with_link_key`` columns."""
+    return F.when(~F.col(NO_LINK), F.col(LINK_KEY))

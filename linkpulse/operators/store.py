@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.functions.codec import nan_to_null
-from linkpulse.operators.stats import CELL_KEY, latest_per_key
+from linkpulse.operators.stats import CELL_KEY, LINK_KEY, NO_LINK, latest_per_key, link_from_key, with_link_key
 from linkpulse.schemas import EVENT_FIELDS
 
 RELATIVE_TOLERANCE = 1e-9
@@ -56,19 +56,7 @@ def dedupe_positions(raw: DataFrame) -> DataFrame:
     ).select("first_doc_id", *EVENT_FIELDS, "copies")
 
 
-def _null_safe_key(rows: DataFrame) -> DataFrame:
-    """Add an exact, null-safe cell key made of plain columns: ``(time, _no_link, _link_key)``.
-
-    Grouping and joining on these with ordinary equality keeps a null link as
-    one key of its own, and lets a join reuse the partitioning of the
-    aggregates that produced them instead of shuffling both sides again.
-    """
-    return rows.withColumn("_no_link", F.col("link").isNull()).withColumn(
-        "_link_key", F.coalesce(F.col("link"), F.lit(""))
-    )
-
-
-_DRIFT_KEY = ["time", "_no_link", "_link_key"]
+_DRIFT_KEY = ["time", NO_LINK, LINK_KEY]
 
 
 def stats_drift(store: DataFrame, raw: DataFrame) -> DataFrame:
@@ -80,12 +68,12 @@ def stats_drift(store: DataFrame, raw: DataFrame) -> DataFrame:
     above 1e-9) make a row. Both sides are aggregated by the same key columns
     the full outer join uses, so the join adds no shuffle of its own.
     """
-    latest = latest_per_key(_null_safe_key(store), _DRIFT_KEY, "doc_id", ["vcount", "vspeed"])
+    latest = latest_per_key(with_link_key(store), _DRIFT_KEY, "doc_id", ["vcount", "vspeed"])
     s = latest.select(
         *_DRIFT_KEY, F.col("vcount").alias("store_vcount"), nan_to_null(F.col("vspeed")).alias("store_vspeed")
     )
     r = (
-        _null_safe_key(raw.where(F.col("time").isNotNull()))
+        with_link_key(raw.where(F.col("time").isNotNull()))
         .groupBy(*_DRIFT_KEY)
         .agg(
             F.count("name").alias("raw_vcount"),
@@ -105,7 +93,7 @@ def stats_drift(store: DataFrame, raw: DataFrame) -> DataFrame:
     differs = (~on_store) | (~on_raw) | (F.col("store_vcount") != F.col("raw_vcount")) | speed_differs
     return joined.where(differs).select(
         "time",
-        F.when(~F.col("_no_link"), F.col("_link_key")).alias("link"),
+        link_from_key().alias("link"),
         "store_vcount",
         "store_vspeed",
         "raw_vcount",
