@@ -5,7 +5,9 @@
 * density: mean vehicles per cell on a link over a window, per metre of road
   and per lane, and its ratio to the link's jam density (1 means jammed);
 * trips: per vehicle, when it was first and last observed and over how many
-  observations and distinct links.
+  observations and distinct links;
+* speed index: mean cell speed on a link over a window divided by its
+  free-flow speed (1 means free flow, near 0 means standstill).
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkpulse.functions.codec import nan_to_null
 from linkpulse.operators.period import with_window
 
 
@@ -77,3 +80,25 @@ def vehicle_trips(positions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("observations"),
         F.countDistinct("link").alias("links"),
     )
+
+
+def link_speed_index_each_window(cells: DataFrame, network: DataFrame, origin: datetime, seconds: int) -> DataFrame:
+    """Per window and network link: mean of the cells' mean speeds, and its ratio to free-flow speed.
+
+    Cells without a mean speed (no usable speed) are left out; the per-window
+    aggregate runs before the join with the network.
+    """
+    per_window = (
+        with_window(cells, origin, seconds)
+        .where(F.col("link").isNotNull())
+        .groupBy("window_start", "link")
+        .agg(F.avg(nan_to_null(F.col("vspeed"))).alias("mean_speed"))
+        .where(F.col("mean_speed").isNotNull())
+    )
+    road = network.select("link", "free_flow_speed")
+    return per_window.join(road, on="link").select(
+        "window_start",
+        "link",
+        "mean_speed",
+        (F.col("mean_speed") / F.col("free_flow_speed")).alias("speed_index"),
+    )

@@ -309,3 +309,12 @@ SELECT name, min(time) AS first_time, max(time) AS last_time,
 FROM raw_positions WHERE time IS NOT NULL AND name IS NOT NULL
 GROUP BY name
 """
+
+SPEED_INDEX_PER_WINDOW = f"""
+WITH c AS ({_with_window(f"({LINK_STATS_FROM_RAW})")}),
+     w AS (SELECT window_start, link, avg({_nan_null('vspeed')}) AS mean_speed FROM c WHERE link IS NOT NULL
+           GROUP BY window_start, link)
+SELECT w.window_start, w.link, w.mean_speed, w.mean_speed / r.free_flow_speed AS speed_index
+FROM w JOIN road_links r ON w.link = r.link
+WHERE w.mean_speed IS NOT NULL
+"""

@@ -13,6 +13,7 @@ from linkpulse.operators import store as S
 from linkpulse.operators.stats import link_stats
 from linkpulse.operators.traffic import link_density_each_window as density_each_window
 from linkpulse.operators.traffic import link_dwell_times as dwell_times
+from linkpulse.operators.traffic import link_speed_index_each_window as speed_index_each_window
 from linkpulse.operators.traffic import vehicle_trips as trips
 from linkpulse.plans import defaults as D
 from linkpulse.schemas import RAW_POSITION
@@ -113,3 +114,14 @@ def link_density_each_window(
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle, its first and last observation, the time between, and how many links it used."""
     return trips(tables.raw_positions(spark, data_dir))
+
+
+def link_speed_index_each_window(
+    spark: SparkSession, data_dir: str, seconds: int = D.WINDOW_SECONDS, origin=D.WINDOW_ORIGIN
+) -> DataFrame:
+    """Per window and network link, mean speed and its ratio to free-flow speed.
+
+    The cells are rebuilt from the stored raw positions, as for the density.
+    """
+    cells = link_stats(tables.raw_positions(spark, data_dir))
+    return speed_index_each_window(cells, tables.road_links(spark, data_dir), origin, seconds)

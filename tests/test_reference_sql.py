@@ -43,6 +43,7 @@ CASES = [
     (store_jobs.link_dwell_times, R.DWELL_TIMES_PER_LINK),
     (store_jobs.link_density_each_window, R.DENSITY_PER_WINDOW),
     (store_jobs.vehicle_trips, R.TRIPS_PER_VEHICLE),
+    (store_jobs.link_speed_index_each_window, R.SPEED_INDEX_PER_WINDOW),
 ]
 
 
