@@ -30,3 +30,19 @@ def test_replay_publishes_then_resumes_with_nothing_left(spark, scratch, capsys)
     assert published.count() > 0
     assert published.where(F.col("value").isNull()).count() == 0
     assert os.path.isdir(f"{scratch}/topic")
+
+
+def test_compact_command_folds_the_change_table(spark, scratch, capsys):
+    from linkpulse.functions.codec import decode_events
+    from linkpulse.operators.stats import link_stats
+    from linkpulse.sources import tables
+    from linkpulse.sources.topic import stream_messages
+    from linkpulse.streaming import ingest as I
+
+    data_dir = f"{data_root()}/sf0.001"
+    layout = I.IngestLayout(f"{scratch}/ingest")
+    I.ingest_available(stream_messages(spark, tables.table_path(data_dir, "position_topic")), layout)
+    main(["compact", "--root", layout.root, "--compacted", f"{scratch}/compacted"])
+    assert "through-" in capsys.readouterr().out
+    expected = link_stats(decode_events(tables.position_topic(spark, data_dir)))
+    assert spark_rows(I.current_stats(spark, layout.stats_changes, f"{scratch}/compacted")) == spark_rows(expected)
