@@ -13,7 +13,7 @@ from linkpulse.schemas import LOG
 
 START = datetime(2024, 6, 1, 10, 0, 0, tzinfo=timezone.utc)
 
-# name, dn, orig, dest, t, link, x, s, v
+# A small made-up log for the test: name, dn, orig, dest, t, link, x, s, v
 GOLDEN = [
     (1, 1, "E1", "W1", 0.0, "E1I6", 0.0, 100.0, 50.0),
     (2, 1, "E1", "W1", 0.0, "E1I6", 100.0, -1.0, 30.0),

@@ -73,7 +73,7 @@ def test_a_busy_replay_chunk_is_split_over_files(spark, scratch):
     from linkpulse.schemas import LOG
     from linkpulse.streaming.replay import stage_replay
 
-    # every row in the same five-minute chunk, as on a jammed network
+    # made-up log for the test: every row in the same five-minute chunk, as on a jammed network
     rows = [(i, 1, "O", "D", float(5 * (i % 60)), "L", 1.0, -1.0, 2.0) for i in range(4000)]
     log = spark.createDataFrame(rows, LOG)
     staging = stage_replay(log, f"{scratch}/staging", datetime(2026, 3, 2, 7, tzinfo=timezone.utc), partitions=8)

@@ -91,6 +91,7 @@ messages_strategy = st.lists(
 def test_late_arrivals_match_a_brute_force_scan_for_any_block_size(spark, rows, block):
     from linkpulse.operators.topic_audit import late_arrivals
 
+    # made-up topic for the test: partitions, offsets and event minutes from the strategy
     next_offset: dict[int, int] = {}
     located = []
     for partition, minute in rows:

@@ -67,6 +67,7 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
 
 
 def test_late_event_after_restart_revises_its_cell(spark, scratch):
+    # made-up messages for the test: one link, one vehicle, one late event
     def event(t, speed):
         return (f'{{"name":1,"link":"L","speed":{speed},"time":"02/03/2026 {t}"}}',)
 
