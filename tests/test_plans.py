@@ -54,6 +54,7 @@ def test_period_filter_prunes_date_folders(spark, scratch):
     from linkpulse.functions.timefmt import Period
     from linkpulse.operators.period import in_period
 
+    # made-up rows for the test on two event dates
     rows = spark.createDataFrame(
         [(1, "2026-03-02 07:00:05", date(2026, 3, 2)), (2, "2026-03-03 07:00:05", date(2026, 3, 3))],
         "name int, time string, event_date date",

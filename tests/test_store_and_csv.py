@@ -17,6 +17,7 @@ CELLS_SCHEMA = "time timestamp, link string, vcount long, vspeed double"
 
 
 def test_merge_replaces_every_row_of_a_key_and_is_idempotent(spark):
+    # made-up store for the test: a repeated key, a null link with NaN, an untouched key
     store = spark.createDataFrame(
         [("a", T0, "L1", 1, 5.0), ("b", T0, "L1", 2, 6.0), ("c", T0, None, 3, float("nan")), ("d", T1, "L2", 4, None)],
         STORE_SCHEMA,

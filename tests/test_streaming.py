@@ -155,6 +155,7 @@ def test_compaction_keeps_the_current_statistics(spark, scratch):
 def test_a_retried_micro_batch_changes_nothing(spark, scratch):
     from linkpulse.streaming.ingest import _append_changes
 
+    # made-up cells for the test, one with a null link
     cells = spark.createDataFrame(
         [(START.replace(tzinfo=None), "L1", 2, 4.5), (START.replace(tzinfo=None), None, 1, None)],
         "time timestamp, link string, vcount long, vspeed double",
@@ -231,6 +232,7 @@ def test_compaction_across_batch_buckets(spark, scratch, monkeypatch):
     t0 = START.replace(tzinfo=None)
     schema = "time timestamp, link string, vcount long, vspeed double"
     latest = {}
+    # made-up cells for the test: each batch revises a few links and the null link
     for batch in range(7):
         rows = [(t0, f"L{batch % 3}", batch + 1, float(batch)), (t0, None, batch + 10, None)]
         write(spark.createDataFrame(rows, schema), batch)
