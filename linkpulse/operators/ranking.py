@@ -5,16 +5,18 @@ value. That is an exclusive prefix sum over the distinct values in descending
 order, done in two levels:
 
 1. count rows per distinct value (an aggregate that combines map-side);
-2. range-partition the distinct values in descending order, so partition
-   ``p`` holds a contiguous stretch of values and every value in partition
-   ``p`` is greater than every value in partition ``p + 1``;
-3. inside each range partition, a window gives the count of greater values
-   in the same partition;
-4. the per-partition totals (one row per partition, so their number is the
-   partition count, not the data size) give, by a tiny window, the count of
-   values in all earlier partitions; that table is broadcast back.
-
-No task ever holds more than one range partition of distinct values.
+2. cut the distinct values into buckets at approximate quantiles, so bucket
+   ``k`` holds a contiguous stretch of values, every value in bucket ``k``
+   greater than every value in bucket ``k + 1``, and buckets are of similar
+   size; only the cut points (one per bucket) reach the driver;
+3. inside each bucket, a window partitioned by bucket gives the count of
+   greater values in the same bucket;
+4. the per-bucket totals (one number per bucket, so their size is the bucket
+   count, not the data size) are summed up in order on the driver, as Spark's
+   own ``zipWithIndex`` does with per-partition counts, and broadcast back.
+
+Bucket membership depends only on the values and the cut points, so a retried
+or recomputed task lands every value in the same bucket.
 """
 
 from __future__ import annotations
@@ -22,23 +24,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+QUANTILE_ERROR = 0.001
 
-def rank_descending(rows: DataFrame, value: str, partitions: int | None = None) -> DataFrame:
+
+def rank_descending(rows: DataFrame, value: str, buckets: int | None = None) -> DataFrame:
     """``rows`` with a ``rank`` column: 1 + rows with a strictly greater ``value``; null for null.
 
-    Without ``partitions`` the range shuffle is sized by AQE from the measured
-    data; coalescing merges neighbouring ranges, so the order still holds.
+    ``buckets`` defaults to ``spark.sql.shuffle.partitions``. Two small jobs
+    run while the plan is built: the quantile cut points and the per-bucket
+    totals.
     """
+    spark = rows.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    order = F.col(value).desc()
-    spread = counts.repartitionByRange(partitions, order) if partitions else counts.repartitionByRange(order)
-    ranged = spread.withColumn("_part", F.spark_partition_id())
-    greater_here = Window.partitionBy("_part").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_above_here", F.coalesce(F.sum("_n").over(greater_here), F.lit(0)))
-    totals = local.groupBy("_part").agg(F.sum("_n").alias("_total"))
-    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(earlier_parts), F.lit(0)).alias("_above_parts"))
-    ranks = local.join(F.broadcast(offsets), on="_part").select(
-        F.col(value).alias("_value"), (F.lit(1) + F.col("_above_parts") + F.col("_above_here")).cast("bigint").alias("rank")
+    probabilities = [i / buckets for i in range(1, buckets)]
+    cuts = sorted({c for c in counts.approxQuantile(value, probabilities, QUANTILE_ERROR)}, reverse=True)
+    # Bucket = how many cut points lie strictly above the value: larger values
+    # get smaller buckets, equal values the same bucket.
+    cut_array = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
+    bucketed = counts.withColumn("_bucket", F.size(F.filter(cut_array, lambda c: c > F.col(value))))
+    greater_here = Window.partitionBy("_bucket").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    local = bucketed.withColumn("_above_here", F.coalesce(F.sum("_n").over(greater_here), F.lit(0)))
+    totals = sorted((r["_bucket"], r["_total"]) for r in local.groupBy("_bucket").agg(F.sum("_n").alias("_total")).collect())
+    offsets, running = [], 0
+    for bucket, total in totals:
+        offsets.append((bucket, running))
+        running += total
+    offsets_df = spark.createDataFrame(offsets, "_bucket int, _above_buckets long")
+    ranks = local.join(F.broadcast(offsets_df), on="_bucket").select(
+        F.col(value).alias("_value"),
+        (F.lit(1) + F.col("_above_buckets") + F.col("_above_here")).cast("bigint").alias("rank"),
     )
     return rows.join(ranks, rows[value] == ranks["_value"], "left").drop("_value")

@@ -122,7 +122,20 @@ def test_distributed_rank_matches_brute_force(spark):
     rng = random.Random(7)
     values = [float(rng.randint(0, 30)) for _ in range(400)] + [None] * 5
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, d double")
-    got = {r["id"]: r["rank"] for r in rank_descending(df, "d", partitions=7).collect()}
+    got = {r["id"]: r["rank"] for r in rank_descending(df, "d", buckets=7).collect()}
     for i, v in enumerate(values):
         want = None if v is None else 1 + sum(1 for w in values if w is not None and w > v)
         assert got[i] == want
+
+
+def test_rank_edge_cases(spark):
+    from linkpulse.operators.ranking import rank_descending
+
+    def ranks(values, buckets):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, d double")
+        return [r["rank"] for r in rank_descending(df, "d", buckets=buckets).orderBy("id").collect()]
+
+    assert ranks([], 4) == []
+    assert ranks([None, None], 4) == [None, None]
+    assert ranks([2.0, 2.0, 2.0], 8) == [1, 1, 1]
+    assert ranks([1.0, 3.0, 2.0, 3.0], 50) == [4, 1, 3, 1]
