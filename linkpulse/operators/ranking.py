@@ -25,17 +25,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 QUANTILE_ERROR = 0.001
+# Buckets of distinct values: each value is checked against every cut point,
+# and each bucket is one sorted window task, so a few dozen keep both cheap
+# for millions of distinct values.
+DEFAULT_BUCKETS = 64
 
 
 def rank_descending(rows: DataFrame, value: str, buckets: int | None = None) -> DataFrame:
     """``rows`` with a ``rank`` column: 1 + rows with a strictly greater ``value``; null for null.
 
-    ``buckets`` defaults to ``spark.sql.shuffle.partitions``. Two small jobs
-    run while the plan is built: the quantile cut points and the per-bucket
-    totals.
+    Two small jobs run while the plan is built: the quantile cut points and
+    the per-bucket totals.
     """
     spark = rows.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or DEFAULT_BUCKETS
     counts = rows.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     probabilities = [i / buckets for i in range(1, buckets)]
     cuts = sorted({c for c in counts.approxQuantile(value, probabilities, QUANTILE_ERROR)}, reverse=True)
