@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkpulse.session import workspace
+
 QUANTILE_ERROR = 0.001
 # Buckets of distinct values: each value is checked against every cut point,
 # and each bucket is one sorted window task, so a few dozen keep both cheap
@@ -35,9 +37,13 @@ def rank_descending(rows: DataFrame, value: str, buckets: int | None = None) ->
     """``rows`` with a ``rank`` column: 1 + rows with a strictly greater ``value``; null for null.
 
     Two small jobs run while the plan is built: the quantile cut points and
-    the per-bucket totals.
+    the per-bucket totals. ``rows`` is checkpointed first to the shared
+    checkpoint folder, so those jobs and the final one read it instead of
+    recomputing whatever produced it (such as a scan of every raw position).
     """
     spark = rows.sparkSession
+    workspace(spark)
+    rows = rows.checkpoint()
     buckets = buckets or DEFAULT_BUCKETS
     counts = rows.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     probabilities = [i / buckets for i in range(1, buckets)]
