@@ -5,11 +5,12 @@ Publishing runs in two steps.
 1. ``stage_replay`` computes every message once, in one distributed pass over
    the log, and writes it to a staging table split into chunks of
    ``ticks_per_chunk`` consecutive ticks (by default 60, five minutes of
-   traffic). The messages are range-partitioned on ``(chunk, event time,
-   payload)``, so a busy chunk is split over as many tasks as its size needs,
-   every task writes files of consecutive ticks, and a quiet chunk stays in a
-   few files. The staging table fixes the start instant: a restarted replay
-   reuses it and republishes the same messages.
+   traffic). The messages are hash-partitioned on the chunk and a salt whose
+   range gives every chunk its share of the tasks (the number of chunks
+   follows from the horizon, step and chunk size), so a busy chunk is split
+   over many tasks without a sampling pass over the log; each file is sorted
+   by event time. The staging table fixes the start instant: a restarted
+   replay reuses it and republishes the same messages.
 2. ``publish_replay`` walks the chunks in tick order and writes each as a
    folder ``chunk-<n>`` of the topic folder, sorted by event time. A chunk is
    published when Spark committed its write (``_SUCCESS``); a restart skips
@@ -23,6 +24,7 @@ published.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Sequence
 from datetime import datetime
@@ -51,22 +53,27 @@ def stage_replay(
     """Compute the replay's messages once and stage them by chunk of ticks.
 
     Returns ``staging``. If a committed staging table is already there it is
-    reused unchanged, so restarts publish the same messages. Without
-    ``partitions`` AQE sizes the range shuffle from the measured data.
+    reused unchanged, so restarts publish the same messages. ``partitions``
+    (default ``spark.sql.shuffle.partitions``) sets how many tasks the chunks
+    share; AQE merges them back down when the log is small.
     """
     spark = log.sparkSession
     if committed(spark, staging):
         return staging
     messages = replay_messages(log, start, step, horizon, markers, keep_tick=True)
+    tasks = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunks = max(1, math.ceil(horizon / step / ticks_per_chunk))
+    salts = max(1, tasks // chunks)
     chunked = messages.select(
         F.floor(F.col("tick") / F.lit(ticks_per_chunk)).cast("int").alias("chunk"),
         F.col("event_time").alias("timestamp"),
         "value",
+        F.pmod(F.xxhash64("value", "event_time"), F.lit(salts)).alias("_salt"),
     )
-    keys = ("chunk", "timestamp", "value")
-    ranged = chunked.repartitionByRange(partitions, *keys) if partitions else chunked.repartitionByRange(*keys)
+    spread = chunked.repartition(tasks, "chunk", "_salt") if partitions else chunked.repartition("chunk", "_salt")
     (
-        ranged.sortWithinPartitions("chunk", "timestamp")
+        spread.drop("_salt")
+        .sortWithinPartitions("chunk", "timestamp")
         .write.mode("errorifexists")
         .partitionBy("chunk")
         .parquet(staging)
