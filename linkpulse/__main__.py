@@ -71,7 +71,9 @@ def _compact(spark, args) -> None:
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="linkpulse", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(
+        prog="linkpulse", description="Road-traffic telemetry jobs on Spark: period reports, replay, ingest, compaction."
+    )
     parser.add_argument("--master", help="Spark master for local runs, such as local[8]")
     commands = parser.add_subparsers(dest="command", required=True)
 
