@@ -97,22 +97,30 @@ def ranked_by_distance(positions: DataFrame) -> DataFrame:
 def period_report(cells: DataFrame, positions: DataFrame) -> DataFrame:
     """All three answers in one frame: ``(question, link, value)``.
 
-    Both statistics questions start from one per-link aggregate (least count,
-    best mean speed), so the cells are scanned and shuffled once for both.
+    Both statistics questions come from one per-link aggregate (least count,
+    best mean speed), so the cells are scanned and shuffled once: the
+    aggregate is unpivoted into ``(question, score)`` rows, the count negated
+    so that both questions look for the largest score, and the best score per
+    question (two rows) is broadcast into a left-semi join.
     """
     per_link = cells.groupBy("link").agg(
         F.min("vcount").alias("vcount"), F.max(nan_to_null(F.col("vspeed"))).alias("vspeed")
     )
-    fewest = at_extreme(per_link.select("link", "vcount"), "vcount", "min", per_entity=True)
-    highest = at_extreme(per_link.select("link", "vspeed"), "vspeed", "max", per_entity=True)
-    return (
-        fewest.select(F.lit(FEWEST_VEHICLES).alias("question"), "link", F.col("vcount").cast("double").alias("value"))
-        .unionByName(highest.select(F.lit(HIGHEST_SPEED).alias("question"), "link", F.col("vspeed").alias("value")))
-        .unionByName(
-            longest_routes(positions).select(
-                F.lit(LONGEST_ROUTES).alias("question"), "link", F.col("distance").alias("value")
-            )
-        )
+    scored = per_link.select(
+        "link",
+        F.expr(
+            f"stack(2, '{FEWEST_VEHICLES}', -cast(vcount AS double), '{HIGHEST_SPEED}', vspeed) AS (question, score)"
+        ),
+    ).where(F.col("score").isNotNull())
+    best = scored.groupBy("question").agg(F.max("score").alias("score"))
+    winners = scored.join(F.broadcast(best), on=["question", "score"], how="left_semi")
+    statistics = winners.select(
+        "question",
+        "link",
+        F.when(F.col("question") == FEWEST_VEHICLES, -F.col("score")).otherwise(F.col("score")).alias("value"),
+    )
+    return statistics.unionByName(
+        longest_routes(positions).select(F.lit(LONGEST_ROUTES).alias("question"), "link", F.col("distance").alias("value"))
     )
 
 
