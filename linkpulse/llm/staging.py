@@ -1,0 +1,20 @@
+"""Intermediate tables in the shared checkpoint folder.
+
+A job that reads an intermediate result more than once writes it as Parquet
+where every executor can read it, so a lost executor costs no recomputation of
+what came before.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from linkpulse.session import run_folder
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared workspace and read back."""
+    spark = df.sparkSession
+    folder = run_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
