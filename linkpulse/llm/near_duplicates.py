@@ -6,10 +6,12 @@ shift by the coordinate's number. Bands of coordinates bring likely pairs
 together, and every link is confirmed on the full shingle sets.
 
 No bucket is expanded into all its pairs. Texts with equal shingle sets count
-as one. Each bucket first compares its members with one of them; only buckets
-that then still hold several components compare the members outside the
-largest one with the rest, so no pair of a bucket that could join two
-components goes unchecked.
+as one. For every text in a shared bucket, the shingles that no other such text
+has are counted: they limit how similar it can be to any text, and pairs beyond
+the limit are never formed. Each bucket first compares its members with the one
+that has the fewest shingles of its own. Only buckets that then still hold
+several components compare the members outside the largest one with the rest,
+so no pair of a bucket that could join two components goes unchecked.
 
 Two texts with a similarity of exactly the threshold 0.8 share no bucket with
 a probability of 3 in a million; more similar texts with less.
@@ -75,17 +77,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")),
         "near-duplicates",
     )
-    members = stage(
-        texts.select(F.col("first_id").alias("id"), "n_shingles", F.explode("bands").alias("bucket")), "near-duplicates"
-    )
-    buckets = members.groupBy("bucket").agg(F.min_by(F.struct("id", "n_shingles"), "id").alias("first"), F.count("*").alias("n"))
-    starred = members.join(buckets.where("n > 1"), "bucket").select(
-        F.col("first.id").alias("a"), F.col("first.n_shingles").alias("size_a"), F.col("id").alias("b"), F.col("n_shingles").alias("size_b")
-    )
-    wordings = _texts_in_shared_buckets(docs, members, buckets)
-    links = _confirmed(starred, wordings, shingle_words, percent)
-    links = stage(links, "near-duplicates")
-    links = links.union(stage(_confirmed(_left_over(members, links), wordings, shingle_words, percent), "near-duplicates"))
+    members = texts.select(F.col("first_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
+    members = stage(members, "near-duplicates")
+    shared = stage(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "near-duplicates")
+    members = stage(members.join(shared, "bucket"), "near-duplicates")
+    wordings = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id").distinct(), "id", "left_semi")
+    wordings = stage(wordings.dropDuplicates(["id"]), "near-duplicates")
+    members = members.join(_shingles_of_their_own(wordings, shingle_words), "id", "left").fillna(0, ["own"])
+    members = stage(members.where(f"100 * (size - own) >= {percent} * size"), "near-duplicates")
+
+    central = members.groupBy("bucket").agg(F.min(F.struct("own", "id", "size")).alias("a"))
+    starred = members.select("bucket", F.struct("own", "id", "size").alias("b")).join(central, "bucket")
+    links = stage(_confirmed(starred, wordings, shingle_words, percent), "near-duplicates")
+    left_over = _confirmed(_left_over(members, links), wordings, shingle_words, percent)
+    links = links.union(stage(left_over, "near-duplicates"))
     found = connected_components(links)
     classes = texts.join(found, texts.first_id == found.id, "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "first_id").alias("component_id")
@@ -113,40 +118,48 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterat
         )
 
 
-def _texts_in_shared_buckets(docs: DataFrame, members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The texts that share a bucket with another: all that comparisons will read."""
-    shared = members.join(buckets.where("n > 1").select("bucket"), "bucket", "left_semi").select("id").distinct()
-    return stage(
-        docs.select(F.col("doc_id").alias("id"), "text").join(shared, "id", "left_semi").dropDuplicates(["id"]), "near-duplicates"
-    )
+def _shingles_of_their_own(wordings: DataFrame, shingle_words: int) -> DataFrame:
+    """``id, own``: how many shingles of a text no other text of ``wordings`` has."""
+    shingles = wordings.mapInArrow(lambda batches: _shingles(batches, shingle_words), "id long, shingle long")
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+    return holders.where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
+
+
+def _shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column("id").to_numpy(zero_copy_only=False)
+        for words in words_of(batch.column("text"), lower=True):
+            sets = [shingle_set(hashes, shingle_words) for _, hashes in words.each_row()]
+            owners = np.repeat(ids[words.first_row : words.first_row + len(sets)], [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(signed(np.concatenate(sets)))], names=["id", "shingle"])
 
 
 def _left_over(members: DataFrame, links: DataFrame) -> DataFrame:
     """Pairs in one bucket but not yet in one component, leaving out pairs inside the bucket's largest component."""
     found = connected_components(links)
-    placed = stage(
-        members.join(found, "id", "left").select("bucket", "id", "n_shingles", F.coalesce("component", "id").alias("component")),
-        "near-duplicates",
-    )
+    member = F.struct("own", "id", "size")
+    placed = members.join(found, "id", "left").select("bucket", member.alias("b"), F.coalesce("component", "id").alias("component"))
+    placed = stage(placed, "near-duplicates")
     largest = (
         placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
         .groupBy("bucket").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("components"))
         .where("components > 1").drop("components")
     )
     split = stage(placed.join(largest, "bucket"), "near-duplicates")
-    rest = split.where("component <> largest").select(
-        "bucket", F.col("id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("component").alias("component_a")
-    )
-    return rest.join(split, "bucket").where("component <> component_a and (component = largest or id < a)").select(
-        "a", "size_a", F.col("id").alias("b"), F.col("n_shingles").alias("size_b")
-    )
+    rest = split.where("component <> largest").select("bucket", F.col("b").alias("a"), F.col("component").alias("component_a"))
+    return rest.join(split, "bucket").where("component <> component_a and (component = largest or b.id < a.id)")
 
 
 def _confirmed(pairs: DataFrame, wordings: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    pairs = pairs.where(
-        f"a <> b and 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
-    ).select("a", "b").distinct()
+    """Those of ``pairs(a, b)`` whose full shingle sets are similar enough, as ids.
+
+    A shingle that only one of all texts has is never common to a pair, but adds
+    to the pair's union; pairs that this alone rules out are not compared.
+    """
+    pairs = pairs.where("a.id <> b.id").where(
+        f"100 * (a.size - a.own) >= {percent} * (a.size + b.own) and 100 * (b.size - b.own) >= {percent} * (b.size + a.own)"
+    )
+    pairs = pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
     sides = pairs.join(wordings.toDF("a", "text_a"), "a").join(wordings.toDF("b", "text_b"), "b")
     return sides.mapInArrow(lambda batches: _similar(batches, shingle_words, percent), "a long, b long")
 
