@@ -107,7 +107,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 4 * partitions  # several to a partition, so that their sizes even out
     width = max(1, -(-((high or 0) - (low or 0) + 1) // ranges))
     docs = docs.withColumn("range", F.expr(f"cast((doc_id - {low or 0}) div {width} as int)"))
     firsts = sorted(docs.groupBy("range").agg(F.max("doc_id")).collect())
@@ -121,7 +122,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         )).alias("to"))
         .select("doc_id", "text", "to.range", "to.guest")
     )
-    ordered = spread.repartition(ranges, "range").sortWithinPartitions("range", "guest", F.desc("doc_id"), "text")
+    ordered = spread.repartition(partitions, "range").sortWithinPartitions("range", "guest", F.desc("doc_id"), "text")
     return ordered.mapInArrow(
         _compared,
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",

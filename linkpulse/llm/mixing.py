@@ -112,4 +112,4 @@ def _time_when_supplied(share):
     (1 - drift) * t + drift * t^2; the root is written so that drift may be 0.
     """
     start = 1 - F.col("drift")
-    return 2 * share / (start + F.sqrt(start * start + 4 * F.col("drift") * share))
+    return F.least(2 * share / (start + F.sqrt(start * start + 4 * F.col("drift") * share)), F.lit(1.0))

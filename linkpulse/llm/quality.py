@@ -8,7 +8,9 @@ weight and the k highest sums are taken. The noise comes from a hash of
 ``doc_id``, so reruns agree.
 
 How many to take follows from the labels: as many as lie above the weight that
-best separates good from bad labelled documents. With the default temperature
+best separates good from bad labelled documents. Half of the labelled documents
+teach the model and the other half place that border, since a model rates its
+own examples too high. With the default temperature
 the noise decides only close to that border.
 """
 
@@ -27,6 +29,8 @@ from linkpulse.llm.tokens import PUNCTUATED, mix, words_of
 _U = np.uint64
 BUCKETS = 1 << 16
 HISTOGRAM_BINS = 4096
+#: Added to seen and expected counts, so words too rare to judge stay neutral.
+PRIOR = 2.0
 
 
 def quality_sample(
@@ -47,9 +51,12 @@ def quality_sample(
         .agg((F.min("quality") == 1).alias("fine"), (F.coalesce(F.max("toxic"), F.lit(0)) == 0).alias("civil"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
     )
-    examples = stage(examples.select("doc_id", "fine", (F.col("fine") & F.col("civil")).alias("good")), "quality")
+    examples = stage(
+        examples.select("doc_id", "fine", (F.col("fine") & F.col("civil")).alias("good"), (F.xxhash64("doc_id", F.lit("part")) % 2 == 0).alias("taught")),
+        "quality",
+    )
     counted = (
-        docs.select("doc_id", "text").join(F.broadcast(examples.select("doc_id", "good")), "doc_id", "left")
+        docs.select("doc_id", "text").join(F.broadcast(examples.where("taught").select("doc_id", "good")), "doc_id", "left")
         .select("text", F.coalesce("good", F.lit(False)).alias("good"))
         .mapInArrow(_counts, "bucket int, everywhere long, good long")
         .groupBy("bucket").agg(F.sum("everywhere").alias("everywhere"), F.sum("good").alias("good")).toPandas()
@@ -59,7 +66,7 @@ def quality_sample(
     uniform = (F.xxhash64(F.lit("gumbel"), "doc_id").bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
     weighed = stage(weighed.withColumn("drawn", F.col("weight") - temperature * F.log(-F.log(uniform))), "quality")
 
-    known = weighed.join(F.broadcast(examples), "doc_id").select("weight", "fine", "good").toPandas()
+    known = weighed.join(F.broadcast(examples.where("not taught")), "doc_id").select("weight", "fine", "good").toPandas()
     border = _border(known["weight"][known["good"]].to_numpy(), known["weight"][~known["fine"]].to_numpy())
     wanted = weighed.where(F.col("weight") >= border).count()
     lowest = nth_largest(weighed, "drawn", wanted)
@@ -131,9 +138,8 @@ def _log_ratios(counted) -> np.ndarray:
     everywhere[counted["bucket"]], good[counted["bucket"]] = counted["everywhere"], counted["good"]
     if not good.sum():
         return np.zeros(BUCKETS)
-    everywhere = (everywhere + 1) / (everywhere.sum() + BUCKETS)
-    prior = BUCKETS  # as many features as there are buckets, spread as in the whole table
-    return np.log((good + prior * everywhere * 0.01) / (good.sum() + prior * 0.01)) - np.log(everywhere)
+    expected = everywhere * good.sum() / everywhere.sum()
+    return np.log(good + PRIOR) - np.log(expected + PRIOR)
 
 
 def _weights(batches: Iterator[pa.RecordBatch], ratios: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -94,16 +94,17 @@ def without_repeated_lines(
         .groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("dropped"))
     )
 
-    joined = docs.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left")
-    gone = F.coalesce("dropped", F.array().cast("array<int>"))
-    split = F.split(F.coalesce("row.text", F.lit("")), "\n", -1)
-    result = joined.select(
-        *[F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "n_lines", "n_dropped")],
-        F.when(F.size(gone) == 0, F.coalesce("row.text", F.lit(""))).otherwise(F.array_join(_without(split, gone), "\n")).alias("text"),
-        F.size(split).cast("long").alias("n_lines"),
-        F.size(gone).cast("long").alias("n_dropped"),
-    )
-    return result.select(*docs.columns, *[c for c in ("n_lines", "n_dropped") if c not in docs.columns])
+    joined = docs.alias("docs").join(dropped.alias("lines"), F.col("docs.doc_id") == F.col("lines.doc_id"), "left")
+    gone = F.coalesce("lines.dropped", F.array().cast("array<int>"))
+    text = F.coalesce("docs.text", F.lit(""))
+    split = F.split(text, "\n", -1)
+    changed = {
+        "text": F.when(F.size(gone) == 0, text).otherwise(F.array_join(_without(split, gone), "\n")),
+        "n_lines": F.size(split).cast("long"),
+        "n_dropped": F.size(gone).cast("long"),
+    }
+    names = list(dict.fromkeys([*docs.columns, *changed]))
+    return joined.select(*[changed.get(name, F.col(f"docs.`{name}`")).alias(name) for name in names])
 
 
 def _without(items: Column, places: Column) -> Column:
