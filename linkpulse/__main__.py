@@ -41,7 +41,9 @@ def _report(spark, args) -> None:
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
-        result.orderBy("link").show(args.rows, truncate=False)
+        print(*result.columns, sep="\t")
+        for row in result.orderBy("link").toLocalIterator():
+            print(*row, sep="\t")
 
 
 def _ingest(spark, args) -> None:
@@ -85,7 +87,6 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("--end", required=True, help="dd/MM/yyyy HH:mm:ss, inclusive")
     report.add_argument("--summary", action="store_true", help="per-link summary instead of the answers")
     report.add_argument("--out", help="write Parquet here instead of printing")
-    report.add_argument("--rows", type=int, default=50)
     report.set_defaults(run=_report)
 
     ingest = commands.add_parser("ingest", help="stream a topic into the two tables until interrupted")
@@ -105,7 +106,7 @@ def main(argv: list[str] | None = None) -> None:
     replay.add_argument("--topic", required=True, help="topic folder to publish to")
     replay.add_argument("--start", help="event time of t = 0 as dd/MM/yyyy HH:mm:ss (default: now)")
     replay.add_argument("--speedup", type=float, help="seconds of traffic per second of wall time")
-    replay.add_argument("--ticks-per-chunk", type=int, default=60)
+    replay.add_argument("--ticks-per-chunk", type=int, default=1)
     replay.set_defaults(run=_replay)
 
     compact = commands.add_parser("compact", help="fold the statistics change table into a compaction")

@@ -8,7 +8,8 @@ gives all fields null. The rules:
   fraction or a larger number give null);
 * ``origin``, ``destination``, ``time`` and ``link`` as strings;
 * ``position``, ``spacing`` and ``speed`` as JSON numbers narrowed to 32-bit
-  floats, integers accepted, ``NaN`` turned into null;
+  floats, integers accepted, ``NaN`` and infinite values turned into null;
+* single-quoted text is not JSON;
 * unknown keys ignored; ``time`` parsed with the strict wire pattern.
 
 Encoding writes exactly the eight event keys and keeps a key whose value is
@@ -27,6 +28,7 @@ from linkpulse.functions.timefmt import format_wire_time, parse_wire_time
 from linkpulse.schemas import EVENT_FIELDS, WIRE_EVENT
 
 FLOAT_FIELDS = ("position", "spacing", "speed")
+STRICT_JSON = {"allowSingleQuotes": "false"}
 _CORRUPT = "_corrupt_record"
 
 # Every event key read as raw text, plus Spark's corrupt-record column: with no
@@ -55,12 +57,12 @@ def decode_events(
     timestamp (null unless it is valid ``dd/MM/yyyy HH:mm:ss``); without it the
     text is kept as sent.
     """
-    staged = messages.select(*keep, F.from_json(F.col(value_col), WIRE_EVENT).alias("_msg"))
+    staged = messages.select(*keep, F.from_json(F.col(value_col), WIRE_EVENT, STRICT_JSON).alias("_msg"))
     fields = []
     for name in EVENT_FIELDS:
         c = F.col("_msg." + name)
         if name in FLOAT_FIELDS:
-            c = nan_to_null(c)
+            c = F.when(F.abs(c) < F.lit(float("inf")), c)
         elif name == "time" and parse_time:
             c = parse_wire_time(c)
         fields.append(c.alias(name))
@@ -72,7 +74,7 @@ def syntax_probe(value: Column) -> Column:
 
     One parse answers both ``probe_unparseable`` and ``probe_time_text``.
     """
-    return F.from_json(value, _SYNTAX_PROBE, {"columnNameOfCorruptRecord": _CORRUPT})
+    return F.from_json(value, _SYNTAX_PROBE, {**STRICT_JSON, "columnNameOfCorruptRecord": _CORRUPT})
 
 
 def probe_unparseable(value: Column, probe: Column) -> Column:

@@ -2,8 +2,8 @@
 
 Wire times are naive day-first text that denotes UTC wall-clock time. Every
 expression here is independent of ``spark.sql.session.timeZone``: parsing
-appends an explicit ``+0000`` offset, and formatting renders the UTC wall
-clock whatever the session zone is.
+appends an explicit ``+0000`` offset, and formatting counts days and seconds
+from the epoch, so clock changes in the session's zone never shift a time.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 WIRE_TIME_PATTERN = "dd/MM/yyyy HH:mm:ss"
 # Period bounds as typed by a person; Python's strptime also takes unpadded fields.
 PERIOD_BOUND_FORMAT = "%d/%m/%Y %H:%M:%S"
+SECONDS_PER_DAY = 86_400
 
 
 def parse_wire_time(text: Column) -> Column:
@@ -31,13 +32,15 @@ def parse_wire_time(text: Column) -> Column:
 
 def format_wire_time(ts: Column) -> Column:
     """Write a timestamp as zero-padded ``dd/MM/yyyy HH:mm:ss`` UTC text, fraction dropped."""
-    utc_wall = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.date_format(utc_wall, WIRE_TIME_PATTERN)
+    second = F.pmod(F.unix_seconds(ts), F.lit(SECONDS_PER_DAY))
+    parts = [F.floor(second / 3600), F.floor(second / 60) % 60, second % 60]
+    clock = F.concat_ws(":", *[F.lpad(part.cast("string"), 2, "0") for part in parts])
+    return F.concat(F.date_format(utc_date(ts), "dd/MM/yyyy"), F.lit(" "), clock)
 
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp; null for null."""
-    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
 def seconds_after(start: datetime, seconds: Column) -> Column:

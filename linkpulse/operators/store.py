@@ -8,6 +8,8 @@ spelled as plain columns instead so the join reuses their partitioning.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +37,24 @@ def compact_stats(store: DataFrame) -> DataFrame:
 def merge_stats(store: DataFrame, fresh: DataFrame) -> DataFrame:
     """Upsert: fresh cells replace every stored row with their key; other rows stay as stored.
 
-    Applying the same fresh cells twice gives the same table.
+    Applying the same fresh cells twice gives the same table. Document ids are
+    kept when both sides have them.
     """
-    fresh = fresh.select("time", "link", "vcount", "vspeed")
+    columns = [c for c in ("doc_id", "time", "link", "vcount", "vspeed") if c in store.columns and c in fresh.columns]
+    fresh = fresh.select(*columns)
     untouched = store.alias("s").join(fresh.alias("f"), _same_key(store.alias("s"), fresh.alias("f")), "left_anti")
-    return untouched.select("time", "link", "vcount", "vspeed").unionByName(fresh)
+    return untouched.select(*columns).unionByName(fresh)
+
+
+def with_stats_ids(cells: DataFrame) -> DataFrame:
+    """Give statistics cells document ids that sort after all earlier ones: the time in hex, then a hash of the key."""
+    key = F.lpad(F.lower(F.hex(F.xxhash64("time", "link"))), 16, "0")
+    return cells.withColumn("doc_id", F.concat(F.lit(id_prefix()), key))
+
+
+def id_prefix() -> str:
+    """The current second as eight hex digits, as document ids start."""
+    return f"{int(time.time()):08x}"
 
 
 def dedupe_positions(raw: DataFrame) -> DataFrame:

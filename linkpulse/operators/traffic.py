@@ -2,7 +2,7 @@
 
 * dwell time: how long a vehicle stays on a link, from its first to its last
   observed position there, summarised per link;
-* density: mean vehicles per cell on a link over a window, per metre of road
+* density: mean vehicles on a link over all ticks of a window, per metre of road
   and per lane, and its ratio to the link's jam density (1 means jammed);
 * trips: per vehicle, when it was first and last observed and over how many
   observations and distinct links;
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.functions.codec import nan_to_null
 from linkpulse.operators.period import with_window
+from linkpulse.schemas import EVENT_FIELDS
 
 
 def link_dwell_times(positions: DataFrame) -> DataFrame:
@@ -40,8 +41,13 @@ def link_dwell_times(positions: DataFrame) -> DataFrame:
     )
 
 
-def link_density_each_window(cells: DataFrame, network: DataFrame, origin: datetime, seconds: int) -> DataFrame:
-    """Per window and network link: mean vehicles per cell, density per metre and lane, and jam ratio.
+def link_density_each_window(
+    cells: DataFrame, network: DataFrame, origin: datetime, seconds: int, step: float
+) -> DataFrame:
+    """Per window and network link: mean vehicles, density per metre and lane, and jam ratio.
+
+    Vehicles are counted every ``step`` seconds; a tick without a cell counts
+    as one without vehicles.
 
     Only links of the network are measured (their length, lanes and jam
     density are needed); the per-window aggregate runs first, so the join
@@ -51,7 +57,7 @@ def link_density_each_window(cells: DataFrame, network: DataFrame, origin: datet
         with_window(cells, origin, seconds)
         .where(F.col("link").isNotNull())
         .groupBy("window_start", "link")
-        .agg(F.avg("vcount").alias("mean_vehicles"))
+        .agg((F.sum("vcount") / F.lit(seconds / step)).alias("mean_vehicles"))
     )
     road = network.select("link", "length", "lanes", "jam_density")
     density = F.col("mean_vehicles") / (F.col("length") * F.col("lanes"))
@@ -68,11 +74,11 @@ def vehicle_trips(positions: DataFrame) -> DataFrame:
     """Per vehicle: first and last observed time, seconds between, observations and distinct links.
 
     Rows without a time or a vehicle are left out; a null link counts as no
-    link. The distinct count is planned as a two-stage aggregate (first per
+    link; an event stored several times is one observation. The distinct count is planned as a two-stage aggregate (first per
     vehicle and link, then per vehicle), so a vehicle with very many
     observations is still combined map-side.
     """
-    usable = positions.where(F.col("time").isNotNull() & F.col("name").isNotNull())
+    usable = positions.select(*EVENT_FIELDS).distinct().where(F.col("time").isNotNull() & F.col("name").isNotNull())
     return usable.groupBy("name").agg(
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),

@@ -109,14 +109,18 @@ def longest_routes_each_window(
 
 
 
-def period_report_on_ingest(spark: SparkSession, ingest_root: str, period: Period | tuple = D.WHOLE_HOUR) -> DataFrame:
+def period_report_on_ingest(
+    spark: SparkSession, ingest_root: str, period: Period | tuple = D.WHOLE_HOUR, compacted: str | None = None
+) -> DataFrame:
     """The three period answers over the tables a streaming ingest keeps under ``ingest_root``.
 
-    Statistics are the ingest's current cells (one per key); positions come
+    Statistics are the ingest's current cells (one per key), read from the
+    newest compaction in ``compacted`` (by default the folder of that name
+    under the ingest's) and the batches after it; positions come
     from its raw table, whose date folders the period prunes.
     """
     p = as_period(period)
     layout = IngestLayout(ingest_root)
-    cells = P.in_period(current_stats(spark, layout.stats_changes), p)
+    cells = P.in_period(current_stats(spark, layout.stats_changes, compacted or f"{ingest_root}/compacted"), p)
     positions = P.in_period(raw_table(spark, layout.raw_table), p)
     return P.period_report(cells, positions)

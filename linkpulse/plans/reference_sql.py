@@ -239,6 +239,7 @@ GROUP BY name, origin, destination, time, link, position, spacing, speed
 """
 
 LINK_STATS_FROM_RAW = _cells("SELECT * FROM raw_positions")
+LINK_STATS_FROM_DISTINCT_RAW = _cells("SELECT DISTINCT * EXCLUDE (doc_id) FROM raw_positions")
 
 STORE_DRIFT = f"""
 WITH s AS (SELECT time, link, vcount AS store_vcount, {_nan_null('vspeed')} AS store_vspeed
@@ -292,9 +293,10 @@ SELECT link, count(*) AS vehicles, avg(seconds) AS mean_seconds, max(seconds) AS
 GROUP BY link
 """
 
+# A window of 300 seconds has 60 ticks.
 DENSITY_PER_WINDOW = f"""
-WITH c AS ({_with_window(f"({LINK_STATS_FROM_RAW})")}),
-     w AS (SELECT window_start, link, avg(vcount) AS mean_vehicles FROM c WHERE link IS NOT NULL
+WITH c AS ({_with_window(f"({LINK_STATS_FROM_DISTINCT_RAW})")}),
+     w AS (SELECT window_start, link, sum(vcount) / 60.0 AS mean_vehicles FROM c WHERE link IS NOT NULL
            GROUP BY window_start, link)
 SELECT w.window_start, w.link, w.mean_vehicles,
        w.mean_vehicles / (r.length * r.lanes) AS density,
@@ -306,7 +308,7 @@ TRIPS_PER_VEHICLE = """
 SELECT name, min(time) AS first_time, max(time) AS last_time,
        epoch(max(time)) - epoch(min(time)) AS seconds, count(*) AS observations,
        count(DISTINCT link) AS links
-FROM raw_positions WHERE time IS NOT NULL AND name IS NOT NULL
+FROM (SELECT DISTINCT * EXCLUDE (doc_id) FROM raw_positions) WHERE time IS NOT NULL AND name IS NOT NULL
 GROUP BY name
 """
 

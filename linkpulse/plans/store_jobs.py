@@ -16,7 +16,7 @@ from linkpulse.operators.traffic import link_dwell_times as dwell_times
 from linkpulse.operators.traffic import link_speed_index_each_window as speed_index_each_window
 from linkpulse.operators.traffic import vehicle_trips as trips
 from linkpulse.plans import defaults as D
-from linkpulse.schemas import RAW_POSITION
+from linkpulse.schemas import EVENT_FIELDS, RAW_POSITION
 from linkpulse.session import PARQUET_TIMESTAMPS, new_run_id, run_folder, session_conf
 from linkpulse.sources import tables
 from linkpulse.sources.snapshots import read_latest, write_snapshot
@@ -28,6 +28,12 @@ def _replace(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
     return read_latest(spark, target)
 
 
+def replace_stats(spark: SparkSession, cells: DataFrame, target: str) -> DataFrame:
+    """Replace a statistics table; cells without a document id get one that marks them as the latest."""
+    stored = cells if "doc_id" in cells.columns else S.with_stats_ids(cells)
+    return _replace(spark, stored.select("doc_id", "time", "link", "vcount", "vspeed"), target).drop("doc_id")
+
+
 def compact_stats_store(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the statistics store with one row per (time, link), the latest stored row winning."""
     compacted = S.compact_stats(tables.link_stats_store(spark, data_dir))
@@ -43,7 +49,7 @@ def dedupe_raw_positions(spark: SparkSession, data_dir: str, target: str | None
 def rebuild_stats_from_raw(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Recompute the link statistics table from the stored raw positions and replace the old one."""
     rebuilt = link_stats(tables.raw_positions(spark, data_dir))
-    return _replace(spark, rebuilt, target or run_folder(spark, "link-stats-rebuilt"))
+    return replace_stats(spark, rebuilt, target or run_folder(spark, "link-stats-rebuilt"))
 
 
 def stats_store_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +63,9 @@ def upsert_link_stats(spark: SparkSession, data_dir: str, target: str | None = N
     Fresh cells replace every stored row with their key; all other stored rows
     stay as they are. Running the same merge again changes nothing.
     """
-    fresh = link_stats(decode_events(tables.spread_thin_scan(tables.position_topic(spark, data_dir))))
-    merged = S.merge_stats(tables.link_stats_store(spark, data_dir), fresh)
-    return _replace(spark, merged, target or run_folder(spark, "link-stats-merged"))
+    fresh = link_stats(decode_events(tables.position_topic(spark, data_dir)))
+    merged = S.merge_stats(tables.link_stats_store(spark, data_dir), S.with_stats_ids(fresh))
+    return replace_stats(spark, merged, target or run_folder(spark, "link-stats-merged"))
 
 
 def append_raw_positions(
@@ -74,7 +80,7 @@ def append_raw_positions(
     append save mode). Each new row gets a fresh ``doc_id`` made of this run's
     id and the message's partition and offset. Returns the whole table.
     """
-    run_id = run_id or new_run_id()
+    run_id = run_id or f"{S.id_prefix()}-{new_run_id()}"
     decoded = decode_events(messages, keep=("msg_partition", "msg_offset"))
     rows = S.with_new_doc_ids(decoded, run_id, "msg_partition", "msg_offset").select(*RAW_POSITION.fieldNames())
     with session_conf(spark, PARQUET_TIMESTAMPS):
@@ -104,11 +110,11 @@ def link_density_each_window(
 ) -> DataFrame:
     """Per window and network link, vehicle density and its ratio to jam density.
 
-    The cells are rebuilt from the stored raw positions (every stored row
-    counts), so every link and tick with traffic is measured.
+    The cells are rebuilt from the stored raw positions, each event counted
+    once, so every link and tick with traffic is measured.
     """
-    cells = link_stats(tables.raw_positions(spark, data_dir))
-    return density_each_window(cells, tables.road_links(spark, data_dir), origin, seconds)
+    cells = link_stats(tables.raw_positions(spark, data_dir).select(*EVENT_FIELDS).distinct())
+    return density_each_window(cells, tables.road_links(spark, data_dir), origin, seconds, D.STEP)
 
 
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:

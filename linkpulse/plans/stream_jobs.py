@@ -50,15 +50,17 @@ def archive_topic_raw(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def live_link_stats_display(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Show the changed statistics after each micro-batch; return the statistics over everything received."""
+    """Keep the statistics over everything received readable after each micro-batch, and return them."""
     return live_stats_of(spark, _topic_stream(spark, data_dir), root)
 
 
-def live_stats_of(spark: SparkSession, messages: DataFrame, root: str | None = None) -> DataFrame:
-    """The live display over any message stream (see ``live_link_stats_display``)."""
+def live_stats_of(
+    spark: SparkSession, messages: DataFrame, root: str | None = None, display: I.Display | None = None
+) -> DataFrame:
+    """The live display over any message stream; ``display`` gets the whole statistics after each micro-batch."""
     layout = I.IngestLayout(root or run_folder(spark, "live-stats"))
     query = I.start_stats_ingest(
-        messages, layout.stats_changes, layout.checkpoint("stats"), show_rows=20, state_partitions=_state_partitions(spark)
+        messages, layout.stats_changes, layout.checkpoint("stats"), display=display, state_partitions=_state_partitions(spark)
     )
     I.await_all([query])
     return I.current_stats(spark, layout.stats_changes)
@@ -106,7 +108,7 @@ def watermarked_stats_of(
 def tail_topic(spark: SparkSession, data_dir: str, group: str = "tail", groups_root: str | None = None) -> DataFrame:
     """Read every message from the earliest offset under a consumer group and show its decoded fields."""
     group_folder = f"{groups_root or run_folder(spark, 'groups')}/{group}"
-    I.await_all(start_tail(_topic_stream(spark, data_dir), group_folder, show_rows=20))
+    I.await_all([start_tail(_topic_stream(spark, data_dir), group_folder)])
     return tailed_table(spark, group_folder)
 
 
@@ -129,7 +131,7 @@ def replay_and_ingest(
     staging = _stage(spark, data_dir, root, start)
     first = R.publish_replay(spark, staging, topic, max_chunks=1)
     layout = I.IngestLayout(f"{root}/stores")
-    messages = published_to_messages(R.stream_published(spark, topic, max_files_per_trigger=16))
+    messages = published_to_messages(R.stream_published(spark, topic))
     queries = I.start_ingest(
         messages, layout, trigger={"processingTime": "0 seconds"}, state_partitions=_state_partitions(spark)
     )

@@ -12,6 +12,7 @@ from linkpulse.operators.stats import link_stats
 from linkpulse.plans import defaults as D
 from linkpulse.session import run_folder
 from linkpulse.sources import tables
+from linkpulse.plans.store_jobs import replace_stats
 from linkpulse.sources.snapshots import read_latest, write_snapshot
 
 
@@ -22,7 +23,7 @@ def topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages, spread over the cluster before JSON decoding."""
-    return tables.spread_thin_scan(tables.position_topic(spark, data_dir))
+    return tables.position_topic(spark, data_dir)
 
 
 def topic_fewest_vehicles(spark: SparkSession, data_dir: str, period: Period | tuple = D.WHOLE_HOUR) -> DataFrame:
@@ -50,8 +51,7 @@ def backfill_link_stats_from_topic(spark: SparkSession, data_dir: str, target: s
     of them. The result replaces the table at ``target`` as a new snapshot.
     """
     target = target or run_folder(spark, "link-stats")
-    write_snapshot(link_stats(topic_events(spark, data_dir)), target, cluster_by=["time", "link"])
-    return read_latest(spark, target)
+    return replace_stats(spark, link_stats(topic_events(spark, data_dir)), target)
 
 
 def quarantine_bad_messages_batch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -3,7 +3,10 @@
 Columns are bound by header name, never by position: a log may carry extra
 columns in any order, and the known ones are selected by name and cast. Text is
 kept byte for byte (no whitespace trimming), quotes are escaped by doubling as
-most CSV tools expect, and an empty unquoted field reads as null.
+most CSV tools expect, an empty unquoted field reads as null and a quoted one as
+empty text. Text may hold line breaks; since such files cannot be split when
+read, written files are limited in rows. Files of one folder whose headers
+differ in order raise an error instead of mixing up columns.
 """
 
 from __future__ import annotations
@@ -23,6 +26,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+MAX_ROWS_PER_FILE = 1_000_000
+# Stands for quoted empty text while reading, which Spark would otherwise turn into null.
+_EMPTY = "\u0001"
+READ_OPTIONS = {**CSV_OPTIONS, "inferSchema": "false", "multiLine": "true", "enforceSchema": "false", "emptyValue": _EMPTY}
 
 
 def bind_by_header(raw: DataFrame, schema: StructType = schemas.LOG) -> DataFrame:
@@ -34,7 +41,8 @@ def bind_by_header(raw: DataFrame, schema: StructType = schemas.LOG) -> DataFram
     cols = []
     for field in schema.fields:
         if field.name in present:
-            cols.append(F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name))
+            text = F.col(f"`{field.name}`")
+            cols.append(F.when(text == _EMPTY, "").otherwise(text).try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return raw.select(*cols)
@@ -42,7 +50,7 @@ def bind_by_header(raw: DataFrame, schema: StructType = schemas.LOG) -> DataFram
 
 def read_log_csv(spark: SparkSession, path: str, schema: StructType = schemas.LOG) -> DataFrame:
     """Read a trajectory log CSV (file, folder or glob) by header name."""
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**READ_OPTIONS).csv(path)
     return bind_by_header(raw, schema)
 
 
@@ -52,10 +60,10 @@ def write_log_csv(log: DataFrame, root: str) -> str:
     The snapshot replaces earlier output for every reader of ``root``; returns
     the folder written.
     """
-    return write_snapshot(log, root, fmt="csv", options=CSV_OPTIONS)
+    return write_snapshot(log, root, fmt="csv", options={**CSV_OPTIONS, "maxRecordsPerFile": str(MAX_ROWS_PER_FILE)})
 
 
 def read_log_csv_latest(spark: SparkSession, root: str, schema: StructType = schemas.LOG) -> DataFrame:
     """Read back the newest log written under ``root``."""
-    raw = read_latest(spark, root, fmt="csv", options={**CSV_OPTIONS, "inferSchema": "false"})
+    raw = read_latest(spark, root, fmt="csv", options=READ_OPTIONS)
     return bind_by_header(raw, schema)

@@ -46,6 +46,19 @@ def list_folders(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
     return sorted(names)
 
 
+def publish_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished folder to ``target`` in one rename, its files dated now so stream readers take them in this order."""
+    jvm = spark.sparkContext._jvm
+    source_path, fs = _fs(spark, source)
+    target_path = jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(target_path.getParent())
+    now = jvm.java.lang.System.currentTimeMillis()
+    for file in fs.listStatus(source_path):
+        fs.setTimes(file.getPath(), now, -1)
+    if fs.exists(target_path) or not fs.rename(source_path, target_path):
+        raise FileExistsError(f"cannot publish {source} as {target}")
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed snapshot under ``root``, or None."""
     root = root.rstrip("/")

@@ -1,7 +1,8 @@
 """Reading the stored tables by name.
 
 Each table is Parquet, at ``<data_dir>/<name>.parquet`` (a file or a folder of
-files). Reads pin the declared schema, so no schema inference or merging runs
+files). A table that a job replaced is read from its newest finished snapshot.
+Reads pin the declared schema, so no schema inference or merging runs
 over thousands of files, and Catalyst prunes unused columns and pushes filters
 into the scan.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpulse import schemas
+from linkpulse.sources.snapshots import latest_snapshot
 
 ROAD_LINKS = "road_links"
 VEHICLE_LOG = "vehicle_log"
@@ -36,7 +38,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return reader.parquet(latest_snapshot(spark, path) or path)
 
 
 def vehicle_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +61,3 @@ def link_stats_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ROAD_LINKS)
 
-
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrived in fewer partitions than the cluster has task slots.
-
-    A small or unsplittable input (one Parquet row group, one compressed
-    file) is read by one task; before CPU-heavy per-row work such as JSON
-    decoding, a round-robin repartition lets every slot share it. Inputs that
-    already arrive in enough partitions are returned unchanged, so large scans
-    pay no extra shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)

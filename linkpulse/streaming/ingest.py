@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import signal
 import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,7 @@ CHANGE_FILE_SCHEMA = T.StructType(CHANGE_SCHEMA.fields + [T.StructField(BATCH_BU
 COMPACTION_PREFIX = "through-"
 RAW_TABLE_SCHEMA = T.StructType(POSITION.fields + [T.StructField(EVENT_DATE, T.DateType())])
 AVAILABLE_NOW = {"availableNow": True}
+Display = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -95,15 +97,12 @@ def start_raw_ingest(
         return stream.trigger(**(trigger or AVAILABLE_NOW)).start(table)
 
 
-def _append_changes(table: str, show_rows: int):
+def _append_changes(table: str, display: Display | None):
     def write_batch(cells: DataFrame, batch_id: int) -> None:
-        if show_rows:
-            cells = cells.persist()
-            cells.orderBy("time", "link").show(show_rows, truncate=False)
         folder = f"{table}/{BATCH_BUCKET}={batch_id // BATCHES_PER_BUCKET}"
         cells.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(folder)
-        if show_rows:
-            cells.unpersist()
+        if display:
+            display(current_stats(cells.sparkSession, table), batch_id)
 
     return write_batch
 
@@ -114,7 +113,7 @@ def _start_cells(
     checkpoint: str,
     trigger: dict | None,
     watermark: str | None,
-    show_rows: int,
+    display: Display | None,
     state_partitions: int | None,
 ) -> StreamingQuery:
     events = events.where(F.col("time").isNotNull())
@@ -123,7 +122,7 @@ def _start_cells(
     writer = (
         link_stats(events)
         .writeStream.outputMode("update")
-        .foreachBatch(_append_changes(changes, show_rows))
+        .foreachBatch(_append_changes(changes, display))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
     )
@@ -140,22 +139,23 @@ def start_stats_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     watermark: str | None = None,
-    show_rows: int = 0,
+    display: Display | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep link statistics current straight from the message stream.
 
     ``watermark`` (such as ``"10 minutes"``) bounds the state: cells older than
     the watermark are dropped from state and later events for them are
-    ignored. Without it every late event still revises its cell. With
-    ``show_rows`` each micro-batch prints the cells it changed.
+    ignored. Without it every late event still revises its cell. ``display`` is
+    called after each micro-batch with the statistics over everything received
+    so far and the batch id.
 
     ``state_partitions`` sets how many state-store partitions the aggregate
     uses (default: the session's shuffle partitions). It only matters at the
     first start: the checkpoint fixes it for every restart.
     """
     return _start_cells(
-        decode_events(messages), changes, checkpoint, trigger, watermark, show_rows, state_partitions
+        decode_events(messages), changes, checkpoint, trigger, watermark, display, state_partitions
     )
 
 
@@ -183,7 +183,7 @@ def start_stats_from_raw(
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep link statistics current from the raw positions table as it grows."""
-    return _start_cells(stream_raw_table(spark, raw), changes, checkpoint, trigger, None, 0, state_partitions)
+    return _start_cells(stream_raw_table(spark, raw), changes, checkpoint, trigger, None, None, state_partitions)
 
 
 def start_ingest(

@@ -3,20 +3,19 @@
 Publishing runs in two steps.
 
 1. ``stage_replay`` computes every message once, in one distributed pass over
-   the log, and writes it to a staging table split into chunks of
-   ``ticks_per_chunk`` consecutive ticks (by default 60, five minutes of
-   traffic). The messages are hash-partitioned on the chunk and a salt whose
-   range gives every chunk its share of the tasks (the number of chunks
-   follows from the horizon, step and chunk size), so a busy chunk is split
-   over many tasks without a sampling pass over the log; each file is sorted
-   by event time. The staging table fixes the start instant: a restarted
-   replay reuses it and republishes the same messages.
-2. ``publish_replay`` walks the chunks in tick order and writes each as a
-   folder ``chunk-<n>`` of the topic folder, sorted by event time. A chunk is
-   published when Spark committed its write (``_SUCCESS``); a restart skips
-   published chunks and continues after the last one, so every message is
-   published once. ``speedup`` limits the rate: a chunk covering 300 seconds of
-   traffic takes at least ``300 / speedup`` seconds of wall time.
+   the log, and writes it to a staging table with one folder per chunk of
+   ``ticks_per_chunk`` ticks (by default a single tick). Messages are
+   hash-partitioned on the chunk and a salt whose range gives every chunk its
+   share of the tasks, so a busy chunk is split over many tasks without a
+   sampling pass over the log. Every attempt writes a fresh snapshot; one that
+   was interrupted is ignored, a finished one is reused by restarts, which
+   therefore publish the same messages with the same start instant.
+2. ``publish_replay`` moves the chunk folders into the topic folder in tick
+   order, one rename each. A chunk is either still staged or published as a
+   whole, so wherever a replay stops, a restart publishes every message exactly
+   once. This needs a file system that renames folders in one step. ``speedup``
+   limits the rate: a chunk covering 5 seconds of traffic takes at least
+   ``5 / speedup`` seconds of wall time.
 
 A file-stream reader of ``<topic>/chunk-*`` sees chunks in the order they were
 published.
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkpulse.operators.replay import DEFAULT_HORIZON, DEFAULT_STEP, WAITING_MARKER, replay_messages
-from linkpulse.sources.snapshots import committed, list_folders
+from linkpulse.sources.snapshots import latest_snapshot, list_folders, publish_folder, write_snapshot
 
 CHUNK_PREFIX = "chunk-"
 PUBLISHED = T.StructType([T.StructField("timestamp", T.TimestampType()), T.StructField("value", T.StringType())])
@@ -47,19 +46,20 @@ def stage_replay(
     step: float = DEFAULT_STEP,
     horizon: float = DEFAULT_HORIZON,
     markers: Sequence[str] = (WAITING_MARKER,),
-    ticks_per_chunk: int = 60,
+    ticks_per_chunk: int = 1,
     partitions: int | None = None,
 ) -> str:
     """Compute the replay's messages once and stage them by chunk of ticks.
 
-    Returns ``staging``. If a committed staging table is already there it is
+    Returns the snapshot folder. If a finished one is already there it is
     reused unchanged, so restarts publish the same messages. ``partitions``
     (default ``spark.sql.shuffle.partitions``) sets how many tasks the chunks
     share; AQE merges them back down when the log is small.
     """
     spark = log.sparkSession
-    if committed(spark, staging):
-        return staging
+    finished = latest_snapshot(spark, staging)
+    if finished:
+        return finished
     messages = replay_messages(log, start, step, horizon, markers, keep_tick=True)
     tasks = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunks = max(1, math.ceil(horizon / step / ticks_per_chunk))
@@ -71,18 +71,11 @@ def stage_replay(
         F.pmod(F.xxhash64("value", "event_time"), F.lit(salts)).alias("_salt"),
     )
     spread = chunked.repartition(tasks, "chunk", "_salt") if partitions else chunked.repartition("chunk", "_salt")
-    (
-        spread.drop("_salt")
-        .sortWithinPartitions("chunk", "timestamp")
-        .write.mode("errorifexists")
-        .partitionBy("chunk")
-        .parquet(staging)
-    )
-    return staging
+    return write_snapshot(spread.drop("_salt"), staging, partition_by=["chunk"], cluster_by=["chunk", "timestamp"])
 
 
 def staged_chunks(spark: SparkSession, staging: str) -> list[int]:
-    """Chunk numbers present in a staging table, ascending (a folder listing, no data read)."""
+    """Chunks still to be published from a staging snapshot, ascending (a folder listing, no data read)."""
     return sorted(int(name.split("=", 1)[1]) for name in list_folders(spark, staging, "chunk="))
 
 
@@ -95,24 +88,18 @@ def publish_replay(
     staging: str,
     topic: str,
     speedup: float | None = None,
-    chunk_seconds: float = DEFAULT_STEP * 60,
+    chunk_seconds: float = DEFAULT_STEP,
     max_chunks: int | None = None,
 ) -> int:
     """Publish staged chunks to the topic folder in tick order; return how many were published now.
 
-    Chunks already published are skipped. ``max_chunks`` bounds one call (a
-    later call continues after it).
+    ``staging`` is the snapshot that ``stage_replay`` returned. ``max_chunks``
+    bounds one call (a later call continues after it).
     """
     published = 0
-    for chunk in staged_chunks(spark, staging):
-        target = chunk_folder(topic, chunk)
-        if committed(spark, target):
-            continue
-        if max_chunks is not None and published >= max_chunks:
-            break
+    for chunk in staged_chunks(spark, staging)[:max_chunks]:
         began = time.monotonic()
-        rows = spark.read.schema(PUBLISHED).parquet(f"{staging}/chunk={chunk}")
-        rows.sortWithinPartitions("timestamp").write.mode("append").parquet(target)
+        publish_folder(spark, f"{staging}/chunk={chunk}", chunk_folder(topic, chunk))
         published += 1
         if speedup:
             time.sleep(max(0.0, chunk_seconds / speedup - (time.monotonic() - began)))

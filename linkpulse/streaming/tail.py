@@ -23,30 +23,14 @@ def tailed(messages: DataFrame) -> DataFrame:
     return decode_events(messages, parse_time=False, keep=TAIL_KEEP)
 
 
-def start_tail(
-    messages: DataFrame,
-    group_folder: str,
-    trigger: dict | None = None,
-    show_rows: int = 20,
-) -> list[StreamingQuery]:
-    """Start the tail for one consumer group: a table sink and, with ``show_rows``, a console display."""
-    rows = tailed(messages)
-    queries = [
-        rows.writeStream.format("parquet")
+def start_tail(messages: DataFrame, group_folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the tail for one consumer group; every message is shown in the group's table."""
+    return (
+        tailed(messages).writeStream.format("parquet")
         .option("checkpointLocation", f"{group_folder}/_checkpoints/table")
         .trigger(**(trigger or AVAILABLE_NOW))
         .start(f"{group_folder}/messages")
-    ]
-    if show_rows:
-        queries.append(
-            rows.writeStream.format("console")
-            .option("numRows", str(show_rows))
-            .option("truncate", "false")
-            .option("checkpointLocation", f"{group_folder}/_checkpoints/console")
-            .trigger(**(trigger or AVAILABLE_NOW))
-            .start()
-        )
-    return queries
+    )
 
 
 def tailed_table(spark: SparkSession, group_folder: str) -> DataFrame:

@@ -77,16 +77,6 @@ def test_a_busy_replay_chunk_is_split_over_files(spark, scratch):
     # made-up log for the test: every row in the same five-minute chunk, as on a jammed network
     rows = [(i, 1, "O", "D", float(5 * (i % 60)), "L", 1.0, -1.0, 2.0) for i in range(4000)]
     log = spark.createDataFrame(rows, LOG)
-    staging = stage_replay(log, f"{scratch}/staging", datetime(2026, 3, 2, 7, tzinfo=timezone.utc), partitions=96)
+    staging = stage_replay(log, f"{scratch}/staging", datetime(2026, 3, 2, 7, tzinfo=timezone.utc), ticks_per_chunk=60, partitions=96)
     files = [f for f in os.listdir(f"{staging}/chunk=0") if f.endswith(".parquet")]
     assert len(files) >= 4
-
-
-def test_thin_scans_are_spread_and_wide_ones_left_alone(spark):
-    from linkpulse.sources.tables import spread_thin_scan
-
-    slots = spark.sparkContext.defaultParallelism
-    thin = spark.range(100).coalesce(1)
-    assert spread_thin_scan(thin).rdd.getNumPartitions() == slots
-    wide = spark.range(100).repartition(slots * 2)
-    assert spread_thin_scan(wide) is wide

@@ -192,9 +192,9 @@ def test_tail_resumes_after_the_groups_position(spark, scratch):
     messages = tables.position_topic(spark, data_dir)
     write_topic_files(spark, messages, f"{scratch}/topic", 4)
     group = f"{scratch}/groups/dashboard"
-    I.await_all(start_tail(stream_messages(spark, f"{scratch}/topic/part-000[01]"), group, show_rows=0))
+    I.await_all([start_tail(stream_messages(spark, f"{scratch}/topic/part-000[01]"), group)])
     first = tailed_table(spark, group).count()
-    I.await_all(start_tail(stream_messages(spark, f"{scratch}/topic/part-*"), group, show_rows=0))
+    I.await_all([start_tail(stream_messages(spark, f"{scratch}/topic/part-*"), group)])
     assert 0 < first < messages.count()
     assert spark_rows(tailed_table(spark, group)) == spark_rows(tailed(messages))
 
