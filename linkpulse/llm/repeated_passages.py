@@ -57,7 +57,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         "passages",
     )
     first = anchored.where(f"n_words >= {window}").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copies = anchored.select("doc_id", "n_words", "digest").join(first, "digest").where("doc_id <> first_id").select("doc_id")
+    copies = anchored.select("doc_id", "n_words", "digest").join(stage(first, "passages"), "digest").where("doc_id <> first_id").select("doc_id")
     halves = stage(
         anchored.where(f"n_words >= {window}").select("doc_id", "anchors").join(copies, "doc_id", "left_anti")
         .select("doc_id", F.explode("anchors").alias("anchor")),
