@@ -155,6 +155,12 @@ def links_without_vehicles(network: DataFrame, cells: DataFrame) -> DataFrame:
     return network.select("link").join(busy, on="link", how="left_anti")
 
 
+def stale_links(network: DataFrame, cells: DataFrame, instant: datetime) -> DataFrame:
+    """Network links whose newest cell is older than ``instant``; links without cells are not listed."""
+    newest = cells.where(F.col("link").isNotNull()).groupBy("link").agg(F.max("time").alias("newest_time"))
+    return newest.where(F.col("newest_time") < F.lit(instant)).join(network.select("link"), "link", "left_semi")
+
+
 def with_window(rows: DataFrame, origin: datetime, seconds: int, time_col: str = "time") -> DataFrame:
     """Add ``window_start`` for consecutive windows of ``seconds`` from ``origin``; drop null times."""
     return rows.where(F.col(time_col).isNotNull()).withColumn(

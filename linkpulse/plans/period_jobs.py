@@ -75,6 +75,11 @@ def links_without_vehicles(spark: SparkSession, data_dir: str, period: Period |
     return P.links_without_vehicles(tables.road_links(spark, data_dir), _cells(spark, data_dir, as_period(period)))
 
 
+def stale_links_in_store(spark: SparkSession, data_dir: str, instant: datetime = D.STALE_BEFORE) -> DataFrame:
+    """Network links whose newest stored statistics are older than an instant."""
+    return P.stale_links(tables.road_links(spark, data_dir), tables.link_stats_store(spark, data_dir), instant)
+
+
 def fewest_vehicles_each_window(
     spark: SparkSession,
     data_dir: str,

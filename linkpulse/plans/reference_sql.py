@@ -202,6 +202,11 @@ SELECT link FROM road_links
 WHERE link NOT IN (SELECT link FROM ({STORE_IN_HOUR}) WHERE vcount > 0 AND link IS NOT NULL)
 """
 
+STALE_LINKS = """
+SELECT link, max(time) AS newest_time FROM link_stats_store WHERE link IN (SELECT link FROM road_links)
+GROUP BY link HAVING max(time) < TIMESTAMPTZ '2026-03-02 07:59:50+00'
+"""
+
 FEWEST_VEHICLES_PER_WINDOW = f"""
 WITH c AS ({_with_window('link_stats_store')}),
      m AS (SELECT window_start, min(vcount) AS m FROM c GROUP BY window_start)

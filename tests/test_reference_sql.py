@@ -31,6 +31,7 @@ CASES = [
     (period_jobs.links_ranked_by_distance, R.LINKS_RANKED_BY_DISTANCE),
     (period_jobs.period_report, R.PERIOD_REPORT),
     (period_jobs.period_link_summary, R.LINK_SUMMARY_IN_HOUR),
+    (period_jobs.stale_links_in_store, R.STALE_LINKS),
     (period_jobs.links_without_vehicles, R.LINKS_WITHOUT_VEHICLES_IN_HOUR),
     (period_jobs.fewest_vehicles_each_window, R.FEWEST_VEHICLES_PER_WINDOW),
     (period_jobs.highest_speed_each_window, R.HIGHEST_SPEED_PER_WINDOW),
