@@ -11,7 +11,10 @@ has are counted: they limit how similar it can be to any text, and pairs beyond
 the limit are never formed. Each bucket first compares its members with the one
 that has the fewest shingles of its own. Only buckets that then still hold
 several components compare the members outside the largest one with the rest,
-so no pair of a bucket that could join two components goes unchecked.
+so no pair of a bucket that could join two components goes unchecked. That join
+compares short sketches of the sets first. A sketch holds, for each of 1,024
+groups of shingles, whether the text has an odd number of them; two sketches
+never differ in more places than the sets do, so no link is lost.
 
 Two texts with a similarity of exactly the threshold 0.8 share no bucket with
 a probability of 3 in a million; more similar texts with less.
@@ -32,10 +35,11 @@ from linkpulse.llm.tokens import list_column, mix, shingle_set, signed, windows,
 
 BANDS = 24
 ROWS_PER_BAND = 4
+SKETCH_BITS = 1024
 _BLOCK = 2048
 _U = np.uint64
 _SHIFTS = np.arange(BANDS * ROWS_PER_BAND, dtype=_U)[:, None]
-_SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+_SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -56,6 +60,12 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return mix(windows(bands.ravel(), ROWS_PER_BAND)[::ROWS_PER_BAND] + np.arange(BANDS, dtype=_U))
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity of the number of shingles in each of ``SKETCH_BITS`` groups, as 64-bit numbers."""
+    odd = np.bincount((shingles % _U(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
 
@@ -74,7 +84,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = stage(
         signed_docs.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_a", "set_b", "n_shingles")
-        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")),
+        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
         "near-duplicates",
     )
     members = texts.select(F.col("first_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
@@ -89,7 +99,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     central = members.groupBy("bucket").agg(F.min(F.struct("own", "id", "size")).alias("a"))
     starred = members.select("bucket", F.struct("own", "id", "size").alias("b")).join(central, "bucket")
     links = stage(_confirmed(starred, wordings, shingle_words, percent), "near-duplicates")
-    left_over = _confirmed(_left_over(members, links), wordings, shingle_words, percent)
+    sketches = texts.select(F.col("first_id").alias("id"), "sketch")
+    left_over = _confirmed(_left_over(members, links, sketches, percent), wordings, shingle_words, percent)
     links = links.union(stage(left_over, "near-duplicates"))
     found = connected_components(links)
     classes = texts.join(found, texts.first_id == found.id, "left").select(
@@ -104,17 +115,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 def _signatures(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, bands = [], [], []
+        sizes, keys, bands, sketches = [], [], [], []
         for words in words_of(batch.column("text"), lower=True):
             for _, hashes in words.each_row():
                 shingles = shingle_set(hashes, shingle_words)
                 sizes.append(len(shingles))
                 keys.append((shingles.sum(dtype=_U), mix(shingles ^ _U(0x5BD1E995)).sum(dtype=_U)))
                 bands.append(signed(band_keys(shingles)) if len(shingles) else np.empty(0, np.int64))
+                sketches.append(sketch(shingles))
         keys = signed(np.array(keys, _U).reshape(-1, 2))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]), list_column(bands)],
-            names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+            [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1])]
+            + [list_column(bands), list_column(sketches)],
+            names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"],
         )
 
 
@@ -134,8 +147,13 @@ def _shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator
             yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(signed(np.concatenate(sets)))], names=["id", "shingle"])
 
 
-def _left_over(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs in one bucket but not yet in one component, leaving out pairs inside the bucket's largest component."""
+def _left_over(members: DataFrame, links: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs in one bucket but not yet in one component, leaving out pairs inside the bucket's largest component.
+
+    Sets of sizes m and n that are similar enough differ in at most
+    ``(100 - percent) / (100 + percent) * (m + n)`` shingles; pairs whose
+    sketches differ in more places are not formed.
+    """
     found = connected_components(links)
     member = F.struct("own", "id", "size")
     placed = members.join(found, "id", "left").select("bucket", member.alias("b"), F.coalesce("component", "id").alias("component"))
@@ -145,9 +163,16 @@ def _left_over(members: DataFrame, links: DataFrame) -> DataFrame:
         .groupBy("bucket").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("components"))
         .where("components > 1").drop("components")
     )
-    split = stage(placed.join(largest, "bucket"), "near-duplicates")
-    rest = split.where("component <> largest").select("bucket", F.col("b").alias("a"), F.col("component").alias("component_a"))
-    return rest.join(split, "bucket").where("component <> component_a and (component = largest or b.id < a.id)")
+    split = placed.join(largest, "bucket").join(sketches, F.col("b.id") == sketches.id).drop("id")
+    split = stage(split, "near-duplicates")
+    rest = split.where("component <> largest").select(
+        "bucket", F.col("b").alias("a"), F.col("component").alias("component_a"), F.col("sketch").alias("sketch_a")
+    )
+    differing = " + ".join(f"bit_count(sketch[{i}] ^ sketch_a[{i}])" for i in range(SKETCH_BITS // 64))
+    return rest.join(split, "bucket").where(
+        "component <> component_a and (component = largest or b.id < a.id)"
+        f" and {100 + percent} * ({differing}) <= {100 - percent} * (a.size + b.size)"
+    )
 
 
 def _confirmed(pairs: DataFrame, wordings: DataFrame, shingle_words: int, percent: int) -> DataFrame:

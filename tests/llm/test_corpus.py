@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from linkpulse.llm.fingerprints import compare_with_next, fingerprint, likeness,
 from linkpulse.llm.language import identify_languages
 from linkpulse.llm.main_text import main_text
 from linkpulse.llm.mixing import mix_sources, source_targets, training_order
-from linkpulse.llm.near_duplicates import near_duplicates
+from linkpulse.llm.near_duplicates import near_duplicates, sketch
 from linkpulse.llm.quality import nth_largest, quality_sample
 from linkpulse.llm.repeated_lines import without_repeated_lines
 from linkpulse.llm.repeated_passages import without_repeated_passages
@@ -249,3 +250,14 @@ def test_nth_largest(spark):
     ordered = sorted(values, reverse=True)
     for n in (1, 17, 5000, 10_003, len(values) - 1):
         assert nth_largest(table, "v", n) == ordered[n - 1]
+
+
+def test_sketches_never_differ_in_more_places_than_the_sets():
+    pick = np.random.default_rng(5)
+    for size in (1, 60, 3000):
+        one = np.unique(pick.integers(0, 1 << 63, size, dtype=np.uint64))
+        other = np.union1d(one[size // 5 :], pick.integers(0, 1 << 63, size // 8, dtype=np.uint64))
+        differing = sum(int(x).bit_count() for x in (sketch(one) ^ sketch(other)).view(np.uint64))
+        apart = len(np.setxor1d(one, other))
+        assert differing <= apart and (apart - differing) % 2 == 0
+    assert not sketch(one[:0]).any()
