@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.functions.timefmt import Period, as_period
 from linkpulse.operators import period as P
+from linkpulse.operators.journeys import travel_demand
 from linkpulse.operators.replay import drop_counts, log_events, replay_messages
 from linkpulse.operators.stats import link_stats
 from linkpulse.plans import defaults as D
@@ -70,6 +71,11 @@ def replay_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_counts(tables.vehicle_log(spark, data_dir), D.STEP, D.HORIZON, D.MARKERS)
 
 
+def demand_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travel demand per origin, destination and 30-second interval, recovered from the log."""
+    return travel_demand(tables.vehicle_log(spark, data_dir))
+
+
 def replay_messages_of_log(spark: SparkSession, data_dir: str, start: datetime = D.REPLAY_START) -> DataFrame:
     """The replay's messages, ``(event_time, value)``, one per sent log row, without publishing."""
     return replay_messages(tables.vehicle_log(spark, data_dir), start, D.STEP, D.HORIZON, D.MARKERS)

@@ -325,3 +325,19 @@ SELECT w.window_start, w.link, w.mean_speed, w.mean_speed / r.free_flow_speed AS
 FROM w JOIN road_links r ON w.link = r.link
 WHERE w.mean_speed IS NOT NULL
 """
+
+DEMAND_PER_INTERVAL = """
+SELECT orig, dest, t_start, t_start + 30 AS t_end, CAST(sum(dn) AS BIGINT) AS vehicles, sum(dn) / 30.0 AS demand
+FROM (SELECT DISTINCT name, orig, dest, dn, CAST(floor(t / 30) AS BIGINT) * 30 AS t_start FROM vehicle_log l
+      WHERE t = (SELECT min(t) FROM vehicle_log e WHERE e.name = l.name))
+GROUP BY orig, dest, t_start
+"""
+
+DRIVEN_ROUTES = """
+WITH o AS (SELECT DISTINCT name, time, p.link, length FROM raw_positions p JOIN road_links r ON p.link = r.link
+           WHERE name IS NOT NULL AND time IS NOT NULL),
+     c AS (SELECT *, lag(link) OVER (PARTITION BY name ORDER BY time, link) AS before FROM o),
+     v AS (SELECT name, list(link ORDER BY time, link) AS route, sum(length) AS route_length
+           FROM c WHERE before IS DISTINCT FROM link GROUP BY name)
+SELECT route, count(*) AS vehicles, min(route_length) AS route_length FROM v GROUP BY route
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpulse.functions.codec import decode_events, encode_positions
+from linkpulse.operators import journeys
 from linkpulse.operators import store as S
 from linkpulse.operators.stats import link_stats
 from linkpulse.operators.traffic import link_density_each_window as density_each_window
@@ -131,3 +132,8 @@ def link_speed_index_each_window(
     """
     cells = link_stats(tables.raw_positions(spark, data_dir))
     return speed_index_each_window(cells, tables.road_links(spark, data_dir), origin, seconds)
+
+
+def driven_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes vehicles really drove, with their full length, from the stored raw positions."""
+    return journeys.driven_routes(tables.raw_positions(spark, data_dir), tables.road_links(spark, data_dir))

@@ -25,6 +25,8 @@ def _norm(value):
         if math.isnan(value):
             return "NaN"
         return float(f"{value:.9g}")
+    if isinstance(value, list):
+        return tuple(_norm(v) for v in value)
     return value
 
 

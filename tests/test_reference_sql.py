@@ -13,6 +13,7 @@ CASES = [
     (log_jobs.log_highest_speed, R.HIGHEST_SPEED_FROM_LOG),
     (log_jobs.log_longest_routes, R.LONGEST_ROUTES_FROM_LOG),
     (log_jobs.replay_drop_counts, R.REPLAY_OUTCOME_COUNTS),
+    (log_jobs.demand_from_log, R.DEMAND_PER_INTERVAL),
     (log_jobs.export_log_csv, R.LOG_AS_CSV_ROWS),
     (topic_jobs.backfill_link_stats_from_topic, R.LINK_STATS_FROM_TOPIC),
     (topic_jobs.topic_fewest_vehicles, R.FEWEST_VEHICLES_FROM_TOPIC),
@@ -45,6 +46,7 @@ CASES = [
     (store_jobs.link_density_each_window, R.DENSITY_PER_WINDOW),
     (store_jobs.vehicle_trips, R.TRIPS_PER_VEHICLE),
     (store_jobs.link_speed_index_each_window, R.SPEED_INDEX_PER_WINDOW),
+    (store_jobs.driven_routes, R.DRIVEN_ROUTES),
 ]
 
 
