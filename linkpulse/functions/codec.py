@@ -6,10 +6,10 @@ gives all fields null. The rules:
 
 * ``name`` only when it is a JSON integer in signed 32-bit range (text, a
   fraction or a larger number give null);
-* ``origin``, ``destination``, ``time`` and ``link`` as strings;
+* ``origin``, ``destination``, ``time`` and ``link`` only when they are JSON strings;
 * ``position``, ``spacing`` and ``speed`` as JSON numbers narrowed to 32-bit
   floats, integers accepted, ``NaN`` and infinite values turned into null;
-* single-quoted text is not JSON;
+* single-quoted text is not JSON, nor is an object followed by other text;
 * unknown keys ignored; ``time`` parsed with the strict wire pattern.
 
 Encoding writes exactly the eight event keys and keeps a key whose value is
@@ -28,9 +28,15 @@ from linkpulse.functions.timefmt import format_wire_time, parse_wire_time
 from linkpulse.schemas import EVENT_FIELDS, WIRE_EVENT
 
 FLOAT_FIELDS = ("position", "spacing", "speed")
+TEXT_FIELDS = ("origin", "destination", "time", "link")
 STRICT_JSON = {"allowSingleQuotes": "false"}
 _CORRUPT = "_corrupt_record"
 
+# Text fields are read as variants, which remember the JSON type they had.
+_TYPED_EVENT = T.StructType(
+    [T.StructField(f.name, T.VariantType() if f.name in TEXT_FIELDS else f.dataType) for f in WIRE_EVENT]
+)
+
 # Every event key read as raw text, plus Spark's corrupt-record column: with no
 # typed field nothing can fail to convert, so only broken JSON is flagged.
 _SYNTAX_PROBE = T.StructType(
@@ -43,6 +49,26 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def stands_alone(value: Column) -> Column:
+    """False when other text follows the JSON object in ``value``, which Spark's parser would ignore.
+
+    A value whose only closing brace is its last character has nothing after
+    the object. Any other value is read again as the only element of an array
+    and as the value of a key: no text after the object suits both.
+    """
+    last_is_only_brace = F.instr(value, "}") == F.length(F.rtrim(value, F.lit(" \t\r\n")))
+    elements = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", STRICT_JSON)
+    under_key = F.from_json(F.concat(F.lit('{"key":'), value, F.lit("}")), "key string", STRICT_JSON)
+    return F.when(last_is_only_brace, True).otherwise(
+        F.coalesce((F.size(elements) == 1) & under_key["key"].isNotNull(), F.lit(False))
+    )
+
+
+def _json_string(c: Column) -> Column:
+    """The text of a variant that holds a JSON string, else null."""
+    return F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
+
+
 def decode_events(
     messages: DataFrame,
     value_col: str = "value",
@@ -57,13 +83,16 @@ def decode_events(
     timestamp (null unless it is valid ``dd/MM/yyyy HH:mm:ss``); without it the
     text is kept as sent.
     """
-    staged = messages.select(*keep, F.from_json(F.col(value_col), WIRE_EVENT, STRICT_JSON).alias("_msg"))
+    value = F.when(stands_alone(F.col(value_col)), F.col(value_col))
+    staged = messages.select(*keep, F.from_json(value, _TYPED_EVENT, STRICT_JSON).alias("_msg"))
     fields = []
     for name in EVENT_FIELDS:
         c = F.col("_msg." + name)
         if name in FLOAT_FIELDS:
             c = F.when(F.abs(c) < F.lit(float("inf")), c)
-        elif name == "time" and parse_time:
+        elif name in TEXT_FIELDS:
+            c = _json_string(c)
+        if name == "time" and parse_time:
             c = parse_wire_time(c)
         fields.append(c.alias(name))
     return staged.select(*keep, *fields)
@@ -79,7 +108,7 @@ def syntax_probe(value: Column) -> Column:
 
 def probe_unparseable(value: Column, probe: Column) -> Column:
     """True when the value is null, empty or not a complete JSON object."""
-    return value.isNull() | (value == "") | probe.isNull() | probe[_CORRUPT].isNotNull()
+    return value.isNull() | (value == "") | probe.isNull() | probe[_CORRUPT].isNotNull() | ~stands_alone(value)
 
 
 def probe_time_text(probe: Column) -> Column:

@@ -90,6 +90,28 @@ def test_quarantine_reasons(spark, ansi):
     assert df.where(is_unparseable(F.col("value"))).count() == 3
 
 
+@pytest.mark.parametrize("rest", [" tail", '{"link":"M"}', " ]", " }", ',{"link":"M"}', ',"key":{}', "]]}"])
+def test_an_object_followed_by_other_text_is_unusable(spark, rest, ansi):
+    value = '{"name":1,"link":"L"}' + rest
+    assert all(v is None for v in decode_one(spark, value))
+    assert spark.createDataFrame([(value,)], "value string").select(is_unparseable(F.col("value"))).first()[0]
+
+
+def test_braces_inside_an_object_and_space_after_it_are_fine(spark, ansi):
+    for value in ('{"link":"L}","name":1}', '{"more":{"link":"M"},"name":1,"link":"L}"} \n\t', '{"name":1,"link":"L}","speed":NaN,"x":[{}]}'):
+        row = decode_one(spark, value)
+        assert (row["name"], row["link"]) == (1, "L}")
+        assert not spark.createDataFrame([(value,)], "value string").select(is_unparseable(F.col("value"))).first()[0]
+
+
+def test_text_fields_only_from_json_strings(spark, ansi):
+    value = '{"name":1,"link":5,"origin":true,"destination":{"x":"A"},"time":7,"speed":"Infinity","position":2}'
+    row = decode_events(spark.createDataFrame([(value,)], "value string"), parse_time=False).first()
+    assert row.asDict() == dict(
+        name=1, link=None, origin=None, destination=None, time=None, speed=None, position=2.0, spacing=None
+    )
+
+
 def test_encode_keeps_null_keys_and_float_values(spark):
     row = spark.createDataFrame(
         [("d1", None, "A", None, datetime(2024, 6, 1, 10, 0, 7, 500000), "L", 86.858, float("nan"), 0.1)],
