@@ -244,6 +244,22 @@ def test_quality_keeps_what_reads_like_good_examples(spark, no_docs):
     assert quality_sample(no_docs, labels).count() == 0
 
 
+def test_quality_drops_good_prose_with_a_few_abusive_words(spark):
+    pick = random.Random(4)
+    prose, abuse = [f"word{i}" for i in range(300)], ["grobian", "lumpenkerl", "mistfink"]  # invented prose and insults
+    rows = []
+    for i in range(600):
+        words = pick.choices(prose, k=200)
+        for at in pick.sample(range(200), 3 if i % 10 == 0 else 0):
+            words[at] = pick.choice(abuse)
+        rows.append((i, " ".join(words)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 10 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    found = {r["doc_id"]: r["kept"] for r in quality_sample(table, labels).collect()}
+    assert not any(found[i] for i in range(0, 600, 10))
+    assert sum(found.values()) > 100
+
+
 def test_nth_largest(spark):
     values = [float((i * 7919) % 10_007) for i in range(10_007)] + [5.0] * 20
     table = spark.createDataFrame([(v,) for v in values], "v double")
