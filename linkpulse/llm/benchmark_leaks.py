@@ -6,7 +6,9 @@ name. Windows of template words are hash-joined between documents and benchmark.
 A stretch of matching windows counts only if its slots are consistent: each
 value of the item always corresponds to the same value in the document and the
 other way round. Windows with placeholders are joined once more by their plain
-words, which finds copies in another case.
+words, which finds copies in another case, and once more with each number such as
+1,500.50 and each run of names as a single placeholder, which finds copies whose
+new numbers and names have more or fewer parts.
 
 Only windows that the benchmark may hold leave a task. They are recognised by a
 bit table of fixed size, whatever the number of items; the join then decides.
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.llm.staging import stage
-from linkpulse.llm.tokens import PUNCTUATED, Words, list_column, signed, windows, words_of
+from linkpulse.llm.tokens import PUNCTUATED, Words, list_column, mix, signed, windows, words_of
 
 _U = np.uint64
 FILTER_BITS = 1 << 24
@@ -39,7 +41,13 @@ UNITS = (
 _LETTERS = np.where(PUNCTUATED == 2, 0, PUNCTUATED).astype(np.uint8)
 _DIGIT = np.isin(np.arange(256), np.arange(48, 58))
 _CAPITAL = np.isin(np.arange(256), np.arange(65, 91))
-_WINDOW = "id long, at int, length int, template long, slots array<long>"
+#: What may stand between the digits of one number.
+_IN_NUMBER = np.isin(np.arange(256), [ord(c) for c in ".,':/"])
+#: What may stand between the words of one name.
+_IN_NAME = np.isin(np.arange(256), [ord(c) for c in " -'"])
+#: Keeps windows over whole runs from meeting windows over single words.
+_RUNS = _U(0xC2B2AE3D27D4EB4F)
+_WINDOW = "id long, runs boolean, at int, first int, last int, length int, template long, slots array<long>"
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, share: float = 0.8) -> DataFrame:
@@ -61,13 +69,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, shar
         lambda batches: _template_windows(batches, window, known.value), _WINDOW
     )
     matches = seen.select(F.col("id").alias("doc_id"), F.col("at").alias("doc_at"), "template", F.col("slots").alias("doc_slots")).join(
-        items.select(F.col("id").alias("item_id"), "at", "length", "template", "slots"), "template"
+        items.select(F.col("id").alias("item_id"), "runs", "at", "first", "last", "length", "template", "slots"), "template"
     )
     pairs = F.arrays_zip(F.col("slots").alias("item"), F.col("doc_slots").alias("doc"))
-    stretches = matches.groupBy("doc_id", "item_id", "length", (F.col("doc_at") - F.col("at")).alias("shift")).agg(
-        F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
+    stretches = matches.groupBy("doc_id", "item_id", "length", "runs", (F.col("doc_at") - F.col("at")).alias("shift")).agg(
+        F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
     )
     one_to_one = " and ".join(f"size(array_distinct(pairs.{side})) = size(pairs)" for side in ("item", "doc"))
+    stretches = stretches.withColumn("pairs", F.filter("pairs", lambda pair: pair["item"] != 0))
     return (
         stretches.where(one_to_one)
         .groupBy("doc_id", "item_id", "length")
@@ -92,8 +101,8 @@ def _bit_table(items: DataFrame) -> np.ndarray:
     return table
 
 
-def _template(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The template word at every place, and the value it stands for (0 where a word stands for itself)."""
+def _template(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The template word at every place, the value it stands for (0 where a word stands for itself), and whether it continues a run."""
     starts, ends, hashes = words.starts, words.ends, words.hashes
     digits = np.concatenate([[0], np.cumsum(_DIGIT[words.data])])
     number = digits[ends] > digits[starts]
@@ -104,7 +113,13 @@ def _template(words: Words) -> tuple[np.ndarray, np.ndarray]:
     unit[:1] = False
     slot = number | name | unit
     template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, hashes)))
-    return template, np.where(slot, hashes | _U(1), _U(0))
+    continues = np.zeros(len(hashes), bool)
+    one_number = number[1:] & number[:-1] & (starts[1:] == ends[:-1] + 1) & _IN_NUMBER[words.data[ends[:-1]]]
+    one_number &= _DIGIT[words.data[ends[:-1] - 1]] & _DIGIT[words.data[starts[1:]]]
+    one_name = name[1:] & name[:-1] & (starts[1:] == ends[:-1] + 1) & _IN_NAME[words.data[ends[:-1]]]
+    continues[1:] = one_number | one_name
+    continues[words.rows[:-1][words.rows[:-1] < len(hashes)]] = False
+    return template, np.where(slot, hashes | _U(1), _U(0)), continues
 
 
 def _unit_hashes() -> np.ndarray:
@@ -117,26 +132,43 @@ def _template_windows(batches: Iterator[pa.RecordBatch], window: int, known: np.
         for words in words_of(batch.column("text"), _LETTERS, lower=True, accents=True):
             if len(words.hashes) < window:
                 continue
-            lengths = np.maximum(np.diff(words.rows) - window + 1, 0)
-            row = np.repeat(np.arange(len(lengths)), lengths)
-            within = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            at = words.rows[row] + within
-            template, values = _template(words)
-            literal = np.concatenate([[0], np.cumsum(values == 0)])
-            literals = literal[at + window] - literal[at]
-            for hashes, slots, chosen in (
-                (windows(template, window), values, literals > 0),
-                (windows(words.hashes, window), np.zeros_like(values), literals < window),
+            template, values, continues = _template(words)
+            every, begins = np.arange(len(values) + 1), np.append(np.flatnonzero(~continues), len(values))
+            place = np.arange(len(values)) - np.repeat(begins[:-1], np.diff(begins))
+            runs = np.add.reduceat(mix(values + place.astype(_U) * _RUNS), begins[:-1]) | _U(1)
+            runs = np.where(values[begins[:-1]] == 0, _U(0), runs)
+            free = runs.copy()
+            if known is None:  # a capitalised word just before or after a copy joins the name at its edge, which may then be any
+                edges = np.searchsorted(begins, words.rows)
+                edges = np.concatenate([edges[:-1], edges[1:] - 1])[np.tile(np.diff(words.rows) > 0, 2)]
+                free[edges[template[begins[edges]] == NAME]] = 0
+            for in_runs, begin, hashed, slots, fewest, most in (
+                (False, every, template, values, 1, window),
+                (False, every, words.hashes, np.zeros_like(values), 0, window - 1),
+                (True, begins, template[begins[:-1]] ^ _RUNS, free, 1, window),
             ):
+                if len(hashed) < window:
+                    continue
+                rows = np.searchsorted(begin, words.rows)
+                counts = np.maximum(np.diff(rows) - window + 1, 0)
+                row = np.repeat(np.arange(len(counts)), counts)
+                within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+                at = rows[row] + within
+                literal = np.concatenate([[0], np.cumsum((runs if in_runs else values) == 0)])
+                literals = literal[at + window] - literal[at]
+                hashes = windows(hashed, window)
+                chosen = (literals >= fewest) & (literals <= most)
                 if known is not None:
                     low = (hashes[at] & _U(FILTER_BITS - 1)).astype(np.int64)
-                    chosen = chosen & ((known[low >> 3] >> (low & 7).astype(np.uint8)) & 1 == 1)
-                places = at[chosen]
+                    chosen &= (known[low >> 3] >> (low & 7).astype(np.uint8)) & 1 == 1
+                places, row = at[chosen], row[chosen]
+                starts = words.rows[row]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids[words.first_row + row[chosen]]), pa.array(within[chosen], pa.int32()),
-                        pa.array(lengths[row[chosen]], pa.int32()), pa.array(signed(hashes[places])),
+                        pa.array(ids[words.first_row + row]), pa.array(np.full(len(row), in_runs)), pa.array(within[chosen], pa.int32()),
+                        pa.array(begin[places] - starts, pa.int32()), pa.array(begin[places + window] - window - starts, pa.int32()),
+                        pa.array(words.rows[row + 1] - starts - window + 1, pa.int32()), pa.array(signed(hashes[places])),
                         list_column(list(signed(slots[places[:, None] + np.arange(window)]))),
                     ],
-                    names=["id", "at", "length", "template", "slots"],
+                    names=["id", "runs", "at", "first", "last", "length", "template", "slots"],
                 )

@@ -183,6 +183,21 @@ def test_leaks_also_with_other_names_and_numbers(spark):
     assert benchmark_leaks(docs.limit(0), items).count() == benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_whose_numbers_and_names_have_other_lengths(spark):
+    # Invented benchmark questions and documents.
+    question = "{0} rents a hall for {1} dollars and pays {2} dollars for each guest. How much does {0} pay when {3} guests come to the party that {0} gives?"
+    items = spark.createDataFrame([(1, question.format("Maria", "500", "90", "1,200")), (2, "Big Old Red Bridge Near Town")], "item_id long, text string")
+    docs = spark.createDataFrame(
+        [
+            (1, "Exercise " + question.format("Anna Lena Berg", "1,500", "90.50", "1,700")), (2, question.format("Jo", "7", "1.25", "30")),
+            (3, question.format("Jo", "7", "1.25", "30").replace("does Jo", "does Ann Lee")), (4, "the big old red bridge near town"),
+        ],
+        "doc_id long, text string",
+    )
+    found = {(r["doc_id"], r["item_id"]): r["found"] for r in benchmark_leaks(docs, items).collect()}
+    assert found == {(1, 1): 1.0, (2, 1): 1.0, (4, 2): 1.0}
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     # An invented page.
     page = (
