@@ -6,36 +6,45 @@ two prefixes, moved to the start. A fingerprint keeps such hashes for some
 dozens of evenly spaced prefixes and, in the same way, tails. Two fingerprints
 tell how far two texts agree from the start and from the end by binary search.
 
-A fingerprint is text: length, hash of the whole, spacing, prefixes, tails.
+What agrees between two differences may have moved, so further prefixes end where
+the text itself says so: after characters whose hash ends in enough zero bits.
+Equal stretches are cut at the same places in both texts, and the spans between
+the cuts are compared in order.
+
+A fingerprint is text: length, hash of the whole, spacing, prefixes, tails, cuts.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkpulse.llm.tokens import mix
+from linkpulse.llm.tokens import mix, windows
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 MARKS = 32
 _DIGITS = 8
-_powers = np.ones(1, _U)
+#: At most so many cuts; each follows from so many characters.
+CUTS = 64
+CUT_CHARS = 8
+_CUT = np.dtype([("bits", "u1"), ("place", ">u4"), ("prefix", ">u8")])
+_powers = {_BASE: np.ones(1, _U), _INVERSE: np.ones(1, _U)}
 
 
-def _power_table(length: int) -> np.ndarray:
-    global _powers
-    if len(_powers) < length:
-        factors = np.full(max(length, 2 * len(_powers)), _U(_BASE))
+def _power_table(length: int, base: int = _BASE) -> np.ndarray:
+    if len(_powers[base]) < length:
+        factors = np.full(max(length, 2 * len(_powers[base])), _U(base))
         factors[0] = 1
-        _powers = np.multiply.accumulate(factors)
-    return _powers[:length]
+        _powers[base] = np.multiply.accumulate(factors)
+    return _powers[base][:length]
 
 
 def prefix_hashes(text: str) -> np.ndarray:
@@ -55,20 +64,69 @@ def fingerprint(text: str) -> str:
     length, spacing = len(text), 1
     while length > spacing * MARKS:
         spacing *= 2
-    marks = range(spacing, length + 1, spacing)
-    spans = [span_hash(prefixes, 0, m) for m in marks] + [span_hash(prefixes, length - m, length) for m in marks]
-    hashes = mix(np.array([*spans, span_hash(prefixes, 0, length)], _U)).byteswap().tobytes().hex()
+    marks = np.arange(spacing, length + 1, spacing)
+    tails = (prefixes[-1:] - prefixes[length - marks]) * _power_table(length + 1, _INVERSE)[length - marks]
+    spans = np.concatenate([prefixes[marks], tails])
+    hashes = mix(np.concatenate([spans, prefixes[-1:]])).byteswap().tobytes().hex()
     parts = [hashes[i : i + _DIGITS] for i in range(0, 16 * len(spans), 16)]
-    return ".".join([f"{length:x}", hashes[-16:], f"{spacing:x}", "".join(parts[: len(marks)]), "".join(parts[len(marks) :])])
+    return ".".join([f"{length:x}", hashes[-16:], f"{spacing:x}", "".join(parts[: len(marks)]), "".join(parts[len(marks) :]), _cuts(text, prefixes)])
+
+
+def _cuts(text: str, prefixes: np.ndarray) -> str:
+    """The zero bits asked for, then per cut its zero bits, its place and its prefix hash; the end is a cut always."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(_U)
+    hashes = windows(mix(codes + _U(1)), CUT_CHARS) if len(text) >= CUT_CHARS else codes[:0]
+    bits, at, found = 0, np.arange(len(hashes)), hashes
+    while len(at) > CUTS and bits < 63:
+        bits += 1
+        fits = found & _U((1 << bits) - 1) == 0
+        at, found = at[fits], found[fits]
+    cuts = np.empty(len(at) + 1, _CUT)
+    cuts["bits"][:-1] = np.bitwise_count((found & (~found + _U(1))) - _U(1))
+    cuts["place"][:-1] = at + CUT_CHARS
+    cuts[-1] = 255, len(text), 0
+    cuts["prefix"] = prefixes[cuts["place"]]
+    return f"{bits:02x}{cuts.tobytes().hex()}"
+
+
+@lru_cache(maxsize=8)
+def _spans(cuts: str, bits: int) -> list[tuple[int, int]]:
+    """Length and hash of the spans between the cuts that have at least ``bits`` zero bits."""
+    cuts = np.frombuffer(bytes.fromhex(cuts[2:]), _CUT)
+    cuts = cuts[cuts["bits"] >= bits]
+    places, prefixes = np.append(0, cuts["place"].astype(np.int64)), np.append(_U(0), cuts["prefix"].astype(_U))
+    hashes = np.diff(prefixes) * _power_table(int(places[-1]) + 1, _INVERSE)[places[:-1]]
+    return list(zip(np.diff(places).tolist(), hashes.tolist(), strict=True))
+
+
+def _common_spans(one: list[tuple[int, int]], other: list[tuple[int, int]]) -> int:
+    """The most characters in spans that both lists hold in the same order."""
+    shared = set(one) & set(other)
+    one, other = [s for s in one if s in shared], [s for s in other if s in shared]
+    if one == other:
+        return sum(length for length, _ in one)
+    best = [0] * (len(other) + 1)
+    for span in one:
+        before = 0
+        for i, candidate in enumerate(other, 1):
+            above = best[i]
+            best[i] = max(above, best[i - 1], before + span[0] if span == candidate else 0)
+            before = above
+    return best[-1]
 
 
 def likeness(one: str, other: str) -> float:
-    """The share of the longer text that both texts have in common at their ends, from 0 to 1; 1 for equal texts."""
+    """The share of the longer text that both texts have in common, in the same order, from 0 to 1; 1 for equal texts.
+
+    Stretches between differences count from cut to cut, or only the two ends where that is more.
+    """
     if one == other:
         return 1.0
     a, b = one.split("."), other.split(".")
     spacing = max(int(a[2], 16), int(b[2], 16))
     common = sum(_agreement(a[side], int(a[2], 16), b[side], int(b[2], 16), spacing) for side in (3, 4))
+    bits = max(int(a[5][:2], 16), int(b[5][:2], 16))
+    common = max(common, _common_spans(_spans(a[5], bits), _spans(b[5], bits)))
     longer, shorter = sorted((int(a[0], 16), int(b[0], 16)), reverse=True)
     return min(common, shorter) / longer
 

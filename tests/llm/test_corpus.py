@@ -128,6 +128,15 @@ def test_span_hashes_and_likeness():
     assert 0.8 < likeness(fingerprint(text), fingerprint(edited)) <= 0.9
 
 
+def test_likeness_adds_up_what_agrees_between_differences():
+    pick = random.Random(6)
+    for length in (60, 300, 4000):
+        words = ["".join(pick.choices("abcdefgh", k=6)) for _ in range(length)]
+        text, edited = " ".join(words), " ".join(["other", *words[1 : length // 2], "one more", *words[length // 2 : -1], "end"])
+        assert 0.8 < likeness(fingerprint(text), fingerprint(edited)) < 1
+        assert likeness(fingerprint(text), fingerprint(" ".join(pick.sample(words, length)))) < 0.3
+
+
 def test_comparison_with_the_next_document(docs, texts, no_docs):
     rows = {r["doc_id"]: r for r in compare_with_next(docs).collect()}
     assert rows.keys() == texts.keys()
