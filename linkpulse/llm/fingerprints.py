@@ -156,7 +156,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     has its last third replaced by the start of the next document by descending
     ``doc_id``; after the last comes the first. Null text counts as empty. Rows
     that share a ``doc_id`` follow each other in the order of their texts.
-    ``doc_id`` must not be null. Other columns are not used.
+    Rows without a ``doc_id`` come after all others. Other columns are not used.
 
     Rows are spread over ranges of ``doc_id`` and sorted there; the first row of
     each range also goes to the range before it, so every row meets its next one
@@ -164,7 +164,11 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    low, high, unnamed = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count_if(F.col("doc_id").isNull())).first()
+    if unnamed:  # they travel under a number below all others
+        low = (low or 0) - 1
+        high = low if high is None else high
+        docs = docs.fillna(low, ["doc_id"])
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranges = 4 * partitions  # several to a partition, so that their sizes even out
     width = max(1, -(-((high or 0) - (low or 0) + 1) // ranges))
@@ -181,10 +185,11 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         .select("doc_id", "text", "to.range", "to.guest")
     )
     ordered = spread.repartition(partitions, "range").sortWithinPartitions("range", "guest", F.desc("doc_id"), "text")
-    return ordered.mapInArrow(
+    compared = ordered.mapInArrow(
         _compared,
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
     )
+    return compared.withColumn("doc_id", F.nullif("doc_id", F.lit(low))) if unnamed else compared
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.llm.staging import stage
@@ -56,15 +56,25 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), max_repeats
     makes. The words taken from a source differ from its ``target`` by less
     than its longest document. Documents without words take none and are used
     once. Null is a source of its own. An empty table gives an empty result.
-    ``doc_id`` must be unique. The list of sources, one row each, must fit on
-    the Spark driver.
+    Repeated rows and rows without a ``doc_id`` are placed each. The list of
+    sources, one row each, must fit on the Spark driver.
     """
+    return _mixed(docs, weights, max_repeats).drop("row")
+
+
+def _row_key() -> Column:
+    """Tells rows apart, also those without a ``doc_id``; only repeated rows share it."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
+def _mixed(docs: DataFrame, weights: Sequence[int], max_repeats: int) -> DataFrame:
+    """What ``mix_sources`` returns, and the key of each row."""
     spark = docs.sparkSession
-    place = F.xxhash64("doc_id")
+    place = F.when(F.col("doc_id").isNull(), _row_key()).otherwise(F.xxhash64("doc_id"))
     sized = stage(
         docs.select(
             "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            place.alias("place"), F.shiftrightunsigned(place, 52).cast("int").alias("bucket"),
+            _row_key().alias("row"), place.alias("place"), F.shiftrightunsigned(place, 52).cast("int").alias("bucket"),
         ),
         "mixing",
     )
@@ -77,20 +87,23 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), max_repeats
     within = Window.partitionBy("source", "bucket").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0))).alias("d")
     placed = placed.join(buckets.alias("b"), F.col("d.source").eqNullSafe(F.col("b.source")) & (F.col("d.bucket") == F.col("b.bucket")))
-    placed = placed.select("doc_id", "size", F.col("d.source").alias("source"), (F.col("words_before") + F.col("within")).alias("start"))
+    placed = placed.select("doc_id", "row", "size", F.col("d.source").alias("source"), (F.col("words_before") + F.col("within")).alias("start"))
     placed = placed.alias("d").join(F.broadcast(targets).alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
     middles = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda i: F.col("start") + i * F.col("source_size") + F.col("size") / 2)
     used = F.when(F.col("size") == 0, F.slice(middles, 1, 1)).otherwise(F.filter(middles, lambda words: words <= F.col("target")))
     positions = F.transform(used, lambda words: _time_when_supplied(F.when(F.col("target") > 0, F.least(words / F.col("target"), F.lit(1.0))).otherwise(0.0)))
     return placed.select(
-        "doc_id", "size", "source_size", "target", (F.size(used) * F.col("size")).cast("long").alias("taken"), positions.alias("positions")
+        "doc_id", "row", "size", "source_size", "target", (F.size(used) * F.col("size")).cast("long").alias("taken"), positions.alias("positions")
     )
 
 
 def training_order(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
     """``docs`` in training order: each row as often as the mix uses it, with its ``position``; range-sorted by it."""
-    uses = mix_sources(docs, weights, max_repeats).select("doc_id", F.explode("positions").alias("position"))
-    rows = docs.select([c for c in docs.columns if c != "position"]).join(uses, "doc_id")
+    uses = _mixed(docs, weights, max_repeats).groupBy("row").agg(F.sort_array(F.collect_list("positions")).alias("of_copies")).alias("uses")
+    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    own = [c for c in docs.columns if c != "position"]
+    rows = docs.select(F.struct(*own).alias("own"), _row_key().alias("row_key")).withColumn("copy", copy)
+    rows = rows.join(uses, F.col("row_key") == F.col("uses.row")).select("own.*", F.explode(F.get("of_copies", F.col("copy") - 1)).alias("position"))
     return rows.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
 
 

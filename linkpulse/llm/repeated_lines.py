@@ -66,7 +66,8 @@ def without_repeated_lines(
     A line of at least ``min_chars`` characters that ``min_docs`` or more
     documents hold stays only in the one with the largest ``doc_id``, there as
     often as it occurs. Shorter lines always stay. Null text counts as one empty
-    line and comes back empty. ``doc_id`` must be unique and not null. All other
+    line and comes back empty. Rows repeated with the same ``doc_id`` and text are
+    one document and are answered each; rows without a ``doc_id`` stay whole. All other
     columns are returned as they are; columns called ``n_lines`` or
     ``n_dropped`` are replaced.
     """
@@ -91,7 +92,7 @@ def without_repeated_lines(
             runs.add(common.where((F.col("doc_id") >= start) & (F.col("doc_id") < stop)))
     dropped = (
         common.join(stage(runs.all_lines(), "line-runs"), LINE).where("doc_id <> holder")
-        .groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("dropped"))
+        .groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("dropped"))
     )
 
     joined = docs.alias("docs").join(dropped.alias("lines"), F.col("docs.doc_id") == F.col("lines.doc_id"), "left")

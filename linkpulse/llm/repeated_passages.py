@@ -48,8 +48,9 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     white space separates, compared as they are. Passages are judged on the
     input, so removing one never hides another. The kept words come back joined
     by one space; null text and texts without words come back empty. Texts
-    shorter than ``window`` lose nothing. ``doc_id`` must be unique and not
-    null. Other columns are not used.
+    shorter than ``window`` lose nothing. Rows repeated with the same ``doc_id``
+    and text are one document and are answered each; rows without a ``doc_id``
+    stay whole. Other columns are not used.
     """
     docs = docs.select("doc_id", "text")
     anchored = stage(
@@ -57,7 +58,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         "passages",
     )
     first = anchored.where(f"n_words >= {window}").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copies = anchored.select("doc_id", "n_words", "digest").join(stage(first, "passages"), "digest").where("doc_id <> first_id").select("doc_id")
+    copies = anchored.select("doc_id", "n_words", "digest").join(stage(first, "passages"), "digest").where("doc_id <> first_id").select("doc_id").distinct()
     halves = stage(
         anchored.where(f"n_words >= {window}").select("doc_id", "anchors").join(copies, "doc_id", "left_anti")
         .select("doc_id", F.explode("anchors").alias("anchor")),

@@ -284,6 +284,27 @@ def test_quality_drops_good_prose_with_a_few_abusive_words(spark):
     assert sum(found.values()) > 100
 
 
+def test_repeated_rows_and_rows_without_id(spark):
+    pick = random.Random(8)
+    line, words = "a line of more than forty characters that all of them hold", [f"w{i}" for i in range(500)]
+    texts = {i: line + "\n" + " ".join(pick.choices(words, k=80)) for i in range(6)}
+    texts[7] = texts[2]
+    rows = [*texts.items(), (0, texts[0]), (7, texts[7]), (None, texts[1]), (None, line)]
+    table = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    ids = collections.Counter(i for i, _ in rows)
+    count = lambda found: collections.Counter(r["doc_id"] for r in found)
+
+    lines = without_repeated_lines(table).collect()
+    assert count(lines) == ids and {r["doc_id"]: r["n_dropped"] for r in lines} == {i: int(i not in (7, None)) for i in ids}
+    passages = without_repeated_passages(table).collect()
+    assert count(passages) == ids and all((r["n_removed"] > 0) == (r["doc_id"] == 7) for r in passages)
+    compared = compare_with_next(table).collect()
+    assert count(compared) == ids and compare_with_next(table.where("doc_id is null")).count() == 2
+    mixed, ordered = mix_sources(table).collect(), training_order(table).collect()
+    assert count(mixed) == count(ordered) == count(near_duplicates(table).collect()) == ids
+    assert sorted(p for r in mixed for p in r["positions"]) == [r["position"] for r in ordered]
+
+
 def test_nth_largest(spark):
     values = [float((i * 7919) % 10_007) for i in range(10_007)] + [5.0] * 20
     table = spark.createDataFrame([(v,) for v in values], "v double")
