@@ -9,7 +9,7 @@ below, tells blocks of the article from menus, notices and the like.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -32,9 +32,14 @@ AROUND_WORDS = frozenset(
     "newsletter subscribe signup login search menu nav navbar navigation breadcrumb breadcrumbs sidebar aside footer header masthead comment comments "
     "reply replies disqus share sharing social related recommended widget toolbar pagination pager contentinfo complementary".split()
 )
+#: Elements that end an open one of the same group when they start; a paragraph ends where any block starts.
+FOLLOWERS = {tag: group for group in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("thead", "tbody", "tfoot")) for tag in group}
+#: An unmarked block of so many words, mostly outside links, shows that marked elements do surround something.
+TEXT_WORDS = 10
 
 FEATURES = ("around", "in_article", "words", "linked", "words_beside", "linked_beside")
-#: Labelled blocks. ``around``: inside an element that surrounds articles. ``in_article``: 1 inside an article
+#: Labelled blocks. ``around``: inside an element that surrounds articles; a half where only a name says so and the
+#: page has no other text. ``in_article``: 1 inside an article
 #: element, 0 on a page without one, -1 elsewhere on a page with one. ``linked``: share of words in links.
 #: ``beside``: the longer neighbour's words and the neighbours' mean share in links. Last: part of the main text.
 EXAMPLES = (
@@ -48,6 +53,8 @@ EXAMPLES = (
     (0, 0, 7, 0.0, 70, 0.00, 1), (0, 0, 3, 0.0, 45, 0.00, 1), (0, 0, 2, 0.0, 20, 0.00, 1), (0, 0, 180, 0.0, 4, 1.00, 1),
     (0, 0, 5, 1.0, 5, 1.00, 0), (0, 0, 30, 0.9, 4, 1.00, 0), (0, 0, 12, 0.8, 60, 0.00, 0), (0, 0, 2, 0.6, 40, 0.00, 0),
     (0, 0, 4, 0.0, 3, 1.00, 0), (0, 0, 6, 0.0, 5, 0.50, 0), (0, 0, 3, 0.0, 6, 0.00, 0), (0, 0, 8, 0.1, 4, 0.90, 0),
+    (0.5, 0, 40, 0.0, 60, 0.00, 1), (0.5, 0, 90, 0.1, 5, 0.50, 1), (0.5, 0, 15, 0.2, 12, 0.10, 1), (0.5, 0, 3, 0.0, 45, 0.00, 1),
+    (0.5, 0, 5, 1.0, 5, 1.00, 0), (0.5, 0, 30, 0.9, 4, 1.00, 0), (0.5, 0, 4, 0.0, 3, 1.00, 0), (0.5, 0, 3, 0.0, 6, 0.00, 0),
 )
 
 
@@ -69,8 +76,8 @@ class BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        self.blocks: list[tuple[str, int, int, float, bool]] = []
+        self.open: list[tuple[str, bool, float, bool]] = [("", False, 0, False)]
         self.parts: list[str] = []
         self.linked = 0
         self.has_article = False
@@ -78,6 +85,8 @@ class BlockParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+            self.end_before(("p",), ())
+            self.end_before(FOLLOWERS.get(tag, ()), ("p", *FOLLOWERS))
         elif tag == "br":
             self.parts.append(" ")
         if tag in EMPTY:
@@ -87,12 +96,24 @@ class BlockParser(HTMLParser):
         _, silent, around, article = self.open[-1]
         if not silent and tag != "body" and tag != "html":
             named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-            around = around or tag in AROUND or not AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", named))
+            marked = not AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", named))
+            if tag in ("article", "main") and around < 1 and not marked and not self.has_article:
+                around = 0  # the wrapper was named after something else it holds
+            around = 1 if tag in AROUND else max(around, marked / 2)
             silent = tag in SILENT or any(k == "hidden" for k, _ in attrs)
             article = article or tag in ("article", "main")
             self.has_article |= article
         self.open.append((tag, silent, around, article))
 
+    def end_before(self, tags: Sequence[str], inside: Sequence[str]) -> None:
+        """End the innermost open element of ``tags``, if only inline elements and those of ``inside`` are open in it."""
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at][0] in tags:
+                del self.open[at:]
+                return
+            if self.open[at][0] not in INLINE and self.open[at][0] not in inside:
+                return
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in EMPTY and tag in INLINE:
@@ -134,6 +155,9 @@ def blocks_of(html: str) -> tuple[list[str], np.ndarray]:
     texts, words, linked, around, article = zip(*parser.blocks, strict=True)
     words = np.array(words, float)
     linked = np.array(linked) / words
+    around = np.array(around, float)
+    if parser.has_article or ((around == 0) & (words >= TEXT_WORDS) & (linked < 0.5)).any():
+        around = np.ceil(around)
     article = np.array(article, int) if not parser.has_article else np.where(article, 1, -1)
     before, after = np.concatenate([[0], words[:-1]]), np.concatenate([words[1:], [0]])
     linked_beside = (np.concatenate([[0], linked[:-1]]) + np.concatenate([linked[1:], [0]])) / 2

@@ -13,7 +13,7 @@ from linkpulse.llm.benchmark_leaks import benchmark_leaks, without_benchmark_lea
 from linkpulse.llm.components import connected_components
 from linkpulse.llm.fingerprints import compare_with_next, fingerprint, likeness, prefix_hashes, span_hash
 from linkpulse.llm.language import identify_languages
-from linkpulse.llm.main_text import main_text
+from linkpulse.llm.main_text import _tree, apply_tree, blocks_of, main_text
 from linkpulse.llm.mixing import mix_sources, source_targets, training_order
 from linkpulse.llm.near_duplicates import near_duplicates, sketch
 from linkpulse.llm.quality import nth_largest, quality_sample
@@ -221,6 +221,22 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert found[1] == (text, len(text)) and found[2] == found[3] == ("", 0) and len(found) == 4
 
 
+def test_main_text_inside_wrappers_named_after_surroundings():
+    # Invented pages.
+    text = "The river rose again last night and flooded two of the streets near the old harbour."
+    menu = "<ul class=menu><li><a href=/>Home</a><li><a href=/a>About us</a></ul>"
+    pages = {
+        f"<div class='has-sidebar'>{menu}<article><p>{text}</article></div>": [text],
+        f"<div class='has-sidebar'>{menu}<p>{text}<p>{text}</div>": [text, text],
+        f"<div><p class='notice'>We will be closed for all of next week, dear readers.<p>{text}<p>{text}</div>": [text, text],
+        f"<div><p>{text}</div><div class='comments'><p>{text}</div>": [text],
+        f"<article><p>{text}</article><div class='comments'><article><p>{text}</article></div>": [text],
+    }
+    for page, expected in pages.items():
+        blocks, rows = blocks_of(page)
+        assert [b for b, main in zip(blocks, apply_tree(_tree(), rows) > 0.5, strict=True) if main] == expected
+
+
 def test_languages_on_held_out_texts(spark):
     pick = random.Random(5)
     languages = {"xx": "the of and that with from".split(), "yy": "der und nicht schön über ist".split()}  # invented mixtures
