@@ -2,7 +2,7 @@
 
 Tables are Parquet at ``<data_dir>/<name>.parquet``: ``documents`` (doc_id, text,
 lang, source, n_chars), ``pages`` (page_id, url, html), ``benchmark`` (item_id,
-text) and ``labels`` (doc_id, quality, toxic).
+text), ``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from linkpulse.llm.near_duplicates import near_duplicates
 from linkpulse.llm.quality import quality_sample
 from linkpulse.llm.repeated_lines import without_repeated_lines
 from linkpulse.llm.repeated_passages import without_repeated_passages
+from linkpulse.llm.simhash import simhash_groups
 from linkpulse.llm.url_filter import Rule, judge_urls
+from linkpulse.llm.vector_clusters import cluster_vectors
 from linkpulse.sources.tables import read_table
 
 URL_RULES = (
@@ -90,3 +92,15 @@ def line_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality weight of every document and whether sampling by it keeps the document."""
     return quality_sample(documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding with 64 components, and a digest of the cluster's centroid."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), dimensions=64, clusters=16, rounds=3)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ",").cast("binary"), 256)).drop("centroid")
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of documents with nearly the same one."""
+    found = simhash_groups(documents(spark, data_dir), shingle_words=3, radius=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
