@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.functions.timefmt import Period, as_period
 from linkpulse.operators import period as P
+from linkpulse.operators import network as N
 from linkpulse.operators.journeys import travel_demand
 from linkpulse.operators.replay import drop_counts, log_events, replay_messages
 from linkpulse.operators.stats import link_stats
@@ -109,3 +110,8 @@ def export_log_csv(spark: SparkSession, data_dir: str, target: str | None = None
     target = target or run_folder(spark, "log-csv")
     write_log_csv(tables.vehicle_log(spark, data_dir), target)
     return read_log_csv_latest(spark, target)
+
+
+def od_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin and destination, how long vehicles really travelled and the fastest free-flow journey."""
+    return N.od_travel_times(tables.vehicle_log(spark, data_dir), tables.road_links(spark, data_dir), D.HORIZON)

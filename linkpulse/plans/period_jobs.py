@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkpulse.functions.timefmt import Period, as_period
 from linkpulse.operators import period as P
+from linkpulse.operators import summaries as S
 from linkpulse.plans import defaults as D
+from linkpulse.session import run_folder
 from linkpulse.sources import tables
+from linkpulse.sources.snapshots import read_latest, write_snapshot
 from linkpulse.streaming.ingest import IngestLayout, current_stats, raw_table
 
 
@@ -129,3 +132,29 @@ def period_report_on_ingest(
     cells = P.in_period(current_stats(spark, layout.stats_changes, compacted or f"{ingest_root}/compacted"), p)
     positions = P.in_period(raw_table(spark, layout.raw_table), p)
     return P.period_report(cells, positions)
+
+
+def _stored(summaries: S.TimeSummaries, target: str) -> DataFrame:
+    """The summaries written to ``target`` and read back; sorted, so that a period reads few of their row groups."""
+    write_snapshot(summaries.build(), target, cluster_by=["width", "start"])
+    return read_latest(summaries.rows.sparkSession, target)
+
+
+def answers_for_every_period(spark: SparkSession, data_dir: str, seconds: int = D.WINDOW_SECONDS, target: str | None = None) -> DataFrame:
+    """The three questions for every period from one mark of the recorded hour to a later one, a mark every ``seconds``.
+
+    The summaries kept at ``target`` answer other periods too, on the marks or not.
+    """
+    extremes = S.extremes_by_time(tables.link_stats_store(spark, data_dir), tables.raw_positions(spark, data_dir), seconds)
+    stored = _stored(extremes, target or run_folder(spark, "period-extremes"))
+    hour = as_period(D.WHOLE_HOUR)
+    return S.period_answers(extremes.over(stored, S.every_period(hour.start, hour.end, seconds)))
+
+
+def link_speed_percentiles(
+    spark: SparkSession, data_dir: str, period: Period | tuple = D.MIDDLE_OF_HOUR, target: str | None = None
+) -> DataFrame:
+    """The speeds that 15, 50 and 85 percent of a link's observations in the period stay within, from stored sketches."""
+    speeds = S.speeds_by_time(tables.raw_positions(spark, data_dir))
+    stored = _stored(speeds, target or run_folder(spark, "speed-sketches"))
+    return S.speed_percentiles(speeds.over(stored, [as_period(period)]))

@@ -341,3 +341,39 @@ WITH o AS (SELECT DISTINCT name, time, p.link, length FROM raw_positions p JOIN
            FROM c WHERE before IS DISTINCT FROM link GROUP BY name)
 SELECT route, count(*) AS vehicles, min(route_length) AS route_length FROM v GROUP BY route
 """
+
+# Per network link, runs of ticks at most 5 seconds apart whose mean speed is below half the free-flow speed.
+CONGESTION_EPISODES = f"""
+WITH slow AS (
+  SELECT link, time, avg(CAST(speed AS DOUBLE)) AS vspeed
+  FROM ({DECODED_TOPIC}) JOIN road_links USING (link)
+  WHERE time IS NOT NULL AND speed IS NOT NULL
+  GROUP BY link, time, free_flow_speed HAVING vspeed < 0.5 * free_flow_speed
+), marked AS (
+  SELECT *, coalesce(time - lag(time) OVER w <= INTERVAL 5 SECOND, false) AS goes_on FROM slow WINDOW w AS (PARTITION BY link ORDER BY time)
+), numbered AS (
+  SELECT *, sum(CAST(NOT goes_on AS INTEGER)) OVER (PARTITION BY link ORDER BY time) AS episode FROM marked
+)
+SELECT link, min(time) AS start_time, max(time) AS end_time, count(*) AS cells, min(vspeed) AS min_vspeed
+FROM numbered GROUP BY link, episode
+"""
+
+# The three questions for every period between two of the hour's thirteen five-minute marks.
+ANSWERS_PER_PERIOD = f"""
+WITH marks AS (SELECT to_timestamp({ORIGIN_EPOCH} + {WINDOW_SECONDS} * i) AS mark FROM range(13) r(i)),
+periods AS (SELECT a.mark AS period_start, b.mark AS period_end FROM marks a JOIN marks b ON a.mark < b.mark),
+facts AS (
+  SELECT period_start, period_end, 'fewest_vehicles' AS question, link, -CAST(min(vcount) AS DOUBLE) AS score
+  FROM periods JOIN link_stats_store ON time BETWEEN period_start AND period_end GROUP BY ALL
+  UNION ALL
+  SELECT period_start, period_end, 'highest_speed', link, max({_nan_null('vspeed')})
+  FROM periods JOIN link_stats_store ON time BETWEEN period_start AND period_end GROUP BY ALL
+  UNION ALL
+  SELECT period_start, period_end, 'longest_routes', link,
+    max({_nan_null('CAST(position AS DOUBLE)')}) - min({_nan_null('CAST(position AS DOUBLE)')})
+  FROM periods JOIN raw_positions ON time BETWEEN period_start AND period_end GROUP BY ALL
+)
+SELECT period_start, period_end, question, link, abs(score) AS value FROM facts
+WHERE score IS NOT NULL
+QUALIFY score = max(score) OVER (PARTITION BY period_start, period_end, question)
+"""

@@ -6,10 +6,13 @@ fresh folder in the shared workspace) and return what was written, read back.
 
 from __future__ import annotations
 
+from datetime import datetime
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpulse.functions.codec import decode_events, encode_positions
-from linkpulse.operators import journeys
+from linkpulse.operators import forecast, journeys
 from linkpulse.operators import store as S
 from linkpulse.operators.stats import link_stats
 from linkpulse.operators.traffic import link_density_each_window as density_each_window
@@ -20,7 +23,7 @@ from linkpulse.plans import defaults as D
 from linkpulse.schemas import EVENT_FIELDS, RAW_POSITION
 from linkpulse.session import PARQUET_TIMESTAMPS, new_run_id, run_folder, session_conf
 from linkpulse.sources import tables
-from linkpulse.sources.snapshots import read_latest, write_snapshot
+from linkpulse.sources.snapshots import read_latest, stage, write_snapshot
 
 
 def _replace(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
@@ -137,3 +140,22 @@ def link_speed_index_each_window(
 def driven_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes vehicles really drove, with their full length, from the stored raw positions."""
     return journeys.driven_routes(tables.raw_positions(spark, data_dir), tables.road_links(spark, data_dir))
+
+
+def link_speed_forecast(
+    spark: SparkSession, data_dir: str, cut_off: datetime = D.FORECAST_CUT_OFF, seconds: int = D.WINDOW_SECONDS,
+    count: int = D.FORECAST_WINDOWS, model_folder: str | None = None,
+) -> DataFrame:
+    """Every network link's mean speed in the ``count`` windows from ``cut_off``, as forecast from the positions before it.
+
+    The trained model is saved to ``model_folder``, which must not exist yet, and
+    loaded from there; ``forecast.forecast_speeds`` uses it again for later windows.
+    """
+    network = tables.road_links(spark, data_dir)
+    speeds = stage(forecast.window_speeds(tables.raw_positions(spark, data_dir), network, cut_off, seconds), "window-speeds")
+    model = forecast.train_speed_model(speeds, network, cut_off, seconds, count)
+    if model:
+        folder = model_folder or run_folder(spark, "speed-model")
+        model.save(folder)
+        model = PipelineModel.load(folder)
+    return forecast.forecast_speeds(speeds, network, cut_off, seconds, count, model)

@@ -21,6 +21,7 @@ from linkpulse.sources.topic import published_to_messages, stream_messages
 from linkpulse.streaming import gatekeeping as G
 from linkpulse.streaming import ingest as I
 from linkpulse.streaming import replay as R
+from linkpulse.streaming.congestion import CongestionAlerts
 from linkpulse.streaming.tail import start_tail, tailed_table
 
 
@@ -191,3 +192,15 @@ def topic_consumer_positions(spark: SparkSession, data_dir: str, group: str = "p
     table = f"{group_folder}/positions"
     I.await_all([G.start_position_tracking(_topic_stream(spark, data_dir), table, f"{group_folder}/_checkpoints/positions")])
     return G.consumer_positions(spark, table)
+
+
+def congestion_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per network link, each stretch of time in which traffic is slower than half the free-flow speed."""
+    return congestion_alerts_of(spark, _topic_stream(spark, data_dir), tables.road_links(spark, data_dir), root)
+
+
+def congestion_alerts_of(spark: SparkSession, messages: DataFrame, network: DataFrame, root: str | None = None) -> DataFrame:
+    """Congestion alerts over any message stream and road network."""
+    alerts = CongestionAlerts(root or run_folder(spark, "congestion"), network)
+    I.await_all([alerts.follow(messages)])
+    return alerts.current(spark)

@@ -82,3 +82,14 @@ ROAD_LINK = T.StructType(
         T.StructField("signal_group", T.IntegerType()),
     ]
 )
+
+# A stretch of time in which a link is congested.
+EPISODE = T.StructType(
+    [
+        T.StructField("link", T.StringType()),
+        T.StructField("start_time", T.TimestampType()),
+        T.StructField("end_time", T.TimestampType()),
+        T.StructField("cells", T.LongType()),
+        T.StructField("min_vspeed", T.DoubleType()),
+    ]
+)

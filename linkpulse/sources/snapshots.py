@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linkpulse.session import PARQUET_TIMESTAMPS, new_run_id, session_conf
+from linkpulse.session import PARQUET_TIMESTAMPS, new_run_id, run_folder, session_conf
 
 SNAPSHOT_PREFIX = "snapshot-"
 
@@ -108,3 +108,15 @@ def read_latest(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(folder)
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """An intermediate result, written to a fresh folder of the shared workspace and read back.
+
+    What reads it more than once, or builds on it step by step, neither repeats
+    the work before it nor loses it with an executor.
+    """
+    folder = run_folder(df.sparkSession, job)
+    with session_conf(df.sparkSession, PARQUET_TIMESTAMPS):
+        df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

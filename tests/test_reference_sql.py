@@ -2,7 +2,7 @@
 
 import pytest
 
-from linkpulse.plans import log_jobs, period_jobs, store_jobs, topic_jobs
+from linkpulse.plans import log_jobs, period_jobs, store_jobs, stream_jobs, topic_jobs
 from linkpulse.plans import reference_sql as R
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
@@ -47,6 +47,8 @@ CASES = [
     (store_jobs.vehicle_trips, R.TRIPS_PER_VEHICLE),
     (store_jobs.link_speed_index_each_window, R.SPEED_INDEX_PER_WINDOW),
     (store_jobs.driven_routes, R.DRIVEN_ROUTES),
+    (stream_jobs.congestion_alerts, R.CONGESTION_EPISODES),
+    (period_jobs.answers_for_every_period, R.ANSWERS_PER_PERIOD),
 ]
 
 
