@@ -32,10 +32,10 @@ TEXT_FIELDS = ("origin", "destination", "time", "link")
 STRICT_JSON = {"allowSingleQuotes": "false"}
 _CORRUPT = "_corrupt_record"
 
-# Text fields are read as variants, which remember the JSON type they had.
-_TYPED_EVENT = T.StructType(
-    [T.StructField(f.name, T.VariantType() if f.name in TEXT_FIELDS else f.dataType) for f in WIRE_EVENT]
-)
+# Spark also reads numbers, truth values, objects and lists as text. Text that could
+# have been one of these is read again as a variant, which remembers its JSON type.
+_MAYBE_NO_STRING = r"^([-+]?([0-9]|(INF|Infinity|NaN)$)|(true|false)$|\{|\[)"
+_VARIANTS = T.StructType([T.StructField(name, T.VariantType()) for name in TEXT_FIELDS])
 
 # Every event key read as raw text, plus Spark's corrupt-record column: with no
 # typed field nothing can fail to convert, so only broken JSON is flagged.
@@ -64,9 +64,10 @@ def stands_alone(value: Column) -> Column:
     )
 
 
-def _json_string(c: Column) -> Column:
-    """The text of a variant that holds a JSON string, else null."""
-    return F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
+def _json_string(value: Column, name: str, text: Column) -> Column:
+    """``text``, read from the key ``name`` of ``value``, if it was a JSON string there, else null."""
+    typed = F.schema_of_variant(F.from_json(value, _VARIANTS, STRICT_JSON)[name])
+    return F.when(~text.rlike(_MAYBE_NO_STRING) | (typed == "STRING"), text)
 
 
 def decode_events(
@@ -84,16 +85,16 @@ def decode_events(
     text is kept as sent.
     """
     value = F.when(stands_alone(F.col(value_col)), F.col(value_col))
-    staged = messages.select(*keep, F.from_json(value, _TYPED_EVENT, STRICT_JSON).alias("_msg"))
+    staged = messages.select(*keep, value.alias("_value"), F.from_json(value, WIRE_EVENT, STRICT_JSON).alias("_msg"))
     fields = []
     for name in EVENT_FIELDS:
         c = F.col("_msg." + name)
         if name in FLOAT_FIELDS:
             c = F.when(F.abs(c) < F.lit(float("inf")), c)
-        elif name in TEXT_FIELDS:
-            c = _json_string(c)
-        if name == "time" and parse_time:
+        elif name == "time" and parse_time:  # no other JSON type can look like a wire time
             c = parse_wire_time(c)
+        elif name in TEXT_FIELDS:
+            c = _json_string(F.col("_value"), name, c)
         fields.append(c.alias(name))
     return staged.select(*keep, *fields)
 

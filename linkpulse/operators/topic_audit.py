@@ -8,6 +8,8 @@ never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,3 +131,35 @@ def consumer_positions(messages: DataFrame) -> DataFrame:
         (F.max("msg_offset") + F.lit(1)).alias("next_offset"),
         F.count(F.lit(1)).alias("messages"),
     )
+
+
+def allowed_delay_costs(messages: DataFrame, delays: Sequence[int], block_seconds: int = 600) -> DataFrame:
+    """Per allowed delay in seconds: events later than it, and the cells that would lose some or all of theirs.
+
+    An event is as late as its time lies behind the newest event time that
+    arrived before it on any partition. Arrivals are first reduced to the newest
+    event time per instant. The running maximum is then taken in two levels:
+    within blocks of ``block_seconds``, which hold a bounded number of the broker's
+    milliseconds, and over the blocks, of which a year has some 50,000.
+    """
+    events = decode_events(messages, keep=("msg_time",)).where("time IS NOT NULL AND msg_time IS NOT NULL")
+    events = events.groupBy("msg_time", "time", "link").agg(F.count("*").alias("events"))
+    block = F.floor(F.unix_seconds("msg_time") / block_seconds).alias("block")
+    newest = events.groupBy("msg_time", block).agg(F.max("time").alias("newest"))
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    in_block = newest.withColumn("in_block", F.max("newest").over(before(Window.partitionBy("block").orderBy("msg_time"))))
+    blocks = newest.groupBy("block").agg(F.max("newest").alias("newest"))
+    blocks = blocks.select("block", F.max("newest").over(before(Window.orderBy("block"))).alias("earlier"))
+    reached = in_block.join(blocks, "block").select("msg_time", F.greatest("in_block", "earlier").alias("reached"))
+
+    behind = F.coalesce((F.unix_micros("reached") - F.unix_micros("time")) / 1e6, F.lit(0.0))
+    late = events.join(reached, "msg_time").withColumn("behind", behind)
+    lost = [F.sum(F.when(F.col("behind") > delay, F.col("events")).otherwise(0)) for delay in delays]
+    cells = late.groupBy("time", "link").agg(F.sum("events").alias("events"), F.array(*lost).alias("lost"))
+    per_delay = cells.select("events", F.posexplode("lost").alias("at", "lost")).groupBy("at").agg(
+        F.sum("lost").alias("lost_events"),
+        F.count_if((F.col("lost") > 0) & (F.col("lost") < F.col("events"))).alias("changed_cells"),
+        F.count_if(F.col("lost") == F.col("events")).alias("lost_cells"),
+    )
+    asked = messages.sparkSession.createDataFrame(list(enumerate(delays)), "at int, delay_seconds int")
+    return asked.join(per_delay, "at", "left").drop("at").fillna(0)

@@ -20,6 +20,8 @@ STALE_BEFORE = datetime(2026, 3, 2, 7, 59, 50, tzinfo=timezone.utc)
 WINDOW_SECONDS = 300
 WINDOW_ORIGIN = REPLAY_START
 
+# Allowed delays to compare, in seconds.
+ALLOWED_DELAYS = (0, 60, 300, 600, 1200, 1800)
 # Speeds are forecast for the last quarter of the hour.
 FORECAST_CUT_OFF = datetime(2026, 3, 2, 7, 45, 0, tzinfo=timezone.utc)
 FORECAST_WINDOWS = 3

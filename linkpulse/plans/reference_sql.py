@@ -377,3 +377,32 @@ SELECT period_start, period_end, question, link, abs(score) AS value FROM facts
 WHERE score IS NOT NULL
 QUALIFY score = max(score) OVER (PARTITION BY period_start, period_end, question)
 """
+
+# Statistics per minute, quarter hour and hour over messages whose text did not arrive in the ten minutes before.
+ROLLED_UP_STATS = f"""
+WITH arrivals AS (
+  SELECT *, lag(msg_time) OVER (PARTITION BY value ORDER BY msg_time) AS before
+  FROM ({DECODED_TOPIC.replace('SELECT msg_partition', 'SELECT value, msg_partition', 1)}) WHERE time IS NOT NULL
+)
+SELECT level, to_timestamp(level * floor(epoch(time) / level)) AS window_start, link,
+  count(name) AS vcount, avg(CAST(speed AS DOUBLE)) AS vspeed
+FROM arrivals, (VALUES (60), (900), (3600)) levels(level)
+WHERE before IS NULL OR msg_time - before > INTERVAL 600 SECOND
+GROUP BY ALL
+"""
+
+# What each allowed delay, in seconds, would lose: events later than it, and cells made of such events.
+DELAY_COSTS = f"""
+WITH events AS (SELECT msg_time, time, link FROM ({DECODED_TOPIC}) WHERE time IS NOT NULL),
+late AS (
+  SELECT time, link, coalesce(epoch(max(time) OVER (
+    ORDER BY msg_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)) - epoch(time), 0) AS seconds
+  FROM events
+), cells AS (
+  SELECT delay, time, link, count_if(seconds > delay) AS lost, count(*) AS events
+  FROM late, (VALUES (0), (60), (300), (600), (1200), (1800)) delays(delay) GROUP BY ALL
+)
+SELECT delay AS delay_seconds, CAST(sum(lost) AS BIGINT) AS lost_events,
+  count_if(lost > 0 AND lost < events) AS changed_cells, count_if(lost = events) AS lost_cells
+FROM cells GROUP BY delay
+"""

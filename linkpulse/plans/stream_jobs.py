@@ -22,6 +22,7 @@ from linkpulse.streaming import gatekeeping as G
 from linkpulse.streaming import ingest as I
 from linkpulse.streaming import replay as R
 from linkpulse.streaming.congestion import CongestionAlerts
+from linkpulse.streaming.running_stats import LiveStats, StatsRollups
 from linkpulse.streaming.tail import start_tail, tailed_table
 
 
@@ -55,16 +56,11 @@ def live_link_stats_display(spark: SparkSession, data_dir: str, root: str | None
     return live_stats_of(spark, _topic_stream(spark, data_dir), root)
 
 
-def live_stats_of(
-    spark: SparkSession, messages: DataFrame, root: str | None = None, display: I.Display | None = None
-) -> DataFrame:
-    """The live display over any message stream; ``display`` gets the whole statistics after each micro-batch."""
-    layout = I.IngestLayout(root or run_folder(spark, "live-stats"))
-    query = I.start_stats_ingest(
-        messages, layout.stats_changes, layout.checkpoint("stats"), display=display, state_partitions=_state_partitions(spark)
-    )
-    I.await_all([query])
-    return I.current_stats(spark, layout.stats_changes)
+def live_stats_of(spark: SparkSession, messages: DataFrame, root: str | None = None) -> DataFrame:
+    """The live display over any message stream; while it runs, ``LiveStats(root).current(spark)`` reads the latest table."""
+    stats = LiveStats(root or run_folder(spark, "live-stats"))
+    I.await_all([stats.follow(messages)])
+    return stats.current(spark)
 
 
 def stats_change_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -204,3 +200,15 @@ def congestion_alerts_of(spark: SparkSession, messages: DataFrame, network: Data
     alerts = CongestionAlerts(root or run_folder(spark, "congestion"), network)
     I.await_all([alerts.follow(messages)])
     return alerts.current(spark)
+
+
+def link_stats_rollups(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Link statistics per minute, quarter hour and hour; messages sent again within ten minutes count once."""
+    return link_stats_rollups_of(spark, _topic_stream(spark, data_dir), root)
+
+
+def link_stats_rollups_of(spark: SparkSession, messages: DataFrame, root: str | None = None) -> DataFrame:
+    """The same over any message stream."""
+    rollups = StatsRollups(root or run_folder(spark, "stats-rollups"))
+    I.await_all([rollups.follow(messages)])
+    return rollups.current(spark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpulse.functions.codec import decode_events
@@ -89,3 +91,8 @@ def topic_positions_from_messages(spark: SparkSession, data_dir: str) -> DataFra
     as it reads is ``linkpulse.plans.stream_jobs.topic_consumer_positions``.
     """
     return A.consumer_positions(tables.position_topic(spark, data_dir))
+
+
+def allowed_delay_costs(spark: SparkSession, data_dir: str, delays: Sequence[int] = D.ALLOWED_DELAYS) -> DataFrame:
+    """What running statistics would lose under each allowed delay, in seconds, so that one can be chosen."""
+    return A.allowed_delay_costs(_messages(spark, data_dir), delays)

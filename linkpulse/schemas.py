@@ -93,3 +93,14 @@ EPISODE = T.StructType(
         T.StructField("min_vspeed", T.DoubleType()),
     ]
 )
+
+# Statistics that can be added up: a mean speed is the sum over the number.
+LINK_SUMS = T.StructType(
+    [
+        T.StructField("time", T.TimestampType()),
+        T.StructField("link", T.StringType()),
+        T.StructField("vcount", T.LongType()),
+        T.StructField("speed_sum", T.DoubleType()),
+        T.StructField("speeds", T.LongType()),
+    ]
+)

@@ -4,8 +4,8 @@ Columns are bound by header name, never by position: a log may carry extra
 columns in any order, and the known ones are selected by name and cast. Text is
 kept byte for byte (no whitespace trimming), quotes are escaped by doubling as
 most CSV tools expect, an empty unquoted field reads as null and a quoted one as
-empty text. Text may hold line breaks; since such files cannot be split when
-read, written files are limited in rows. Files of one folder whose headers
+empty text. A large file is read by many tasks, unless its text may hold line
+breaks: such a file cannot be split, so written files are limited in rows. Files of one folder whose headers
 differ in order raise an error instead of mixing up columns.
 """
 
@@ -48,9 +48,9 @@ def bind_by_header(raw: DataFrame, schema: StructType = schemas.LOG) -> DataFram
     return raw.select(*cols)
 
 
-def read_log_csv(spark: SparkSession, path: str, schema: StructType = schemas.LOG) -> DataFrame:
-    """Read a trajectory log CSV (file, folder or glob) by header name."""
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
+def read_log_csv(spark: SparkSession, path: str, schema: StructType = schemas.LOG, line_breaks: bool = False) -> DataFrame:
+    """Read a trajectory log CSV (file, folder or glob) by header name; ``line_breaks`` allows them within quoted text."""
+    raw = spark.read.options(**{**READ_OPTIONS, "multiLine": str(line_breaks).lower()}).csv(path)
     return bind_by_header(raw, schema)
 
 

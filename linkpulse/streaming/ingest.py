@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import signal
 import threading
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -301,8 +302,23 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
+def stop_between_batches(query: StreamingQuery, patience_seconds: float = 60.0) -> None:
+    """Stop a query once its running micro-batch has ended, or after ``patience_seconds`` all the same.
+
+    A micro-batch that is cut off is repeated after a restart, so nothing is lost
+    either way, but it ends in an error and its work was for nothing.
+    """
+    until = time.monotonic() + patience_seconds
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < until:
+        time.sleep(0.02)
+    query.stop()
+
+
 def run_until_interrupted(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
-    """Run until interrupted (SIGINT or SIGTERM) or until a query stops, then stop every query.
+    """Run until interrupted (SIGINT or SIGTERM) or until a query stops, then stop every query between micro-batches.
+
+    Queries are stopped in the given order: one that reads what another writes
+    comes after it, and so finds an end.
 
     The signal only sets a flag; the queries are stopped from this loop, never
     from inside a call into the JVM. A query that failed has its error raised
@@ -318,7 +334,7 @@ def run_until_interrupted(spark: SparkSession, queries: list[StreamingQuery], po
             requested.wait(poll_seconds)
     finally:
         for q in queries:
-            q.stop()
+            stop_between_batches(q)
         for sig, handler in handlers.items():
             signal.signal(sig, handler)
     for q in queries:

@@ -74,8 +74,7 @@ class PeriodTable:
             _replace_folders(periods.join(results, PERIOD, "left"), self.results, PERIOD)
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """The results so far, with the given columns and ``period``; empty before the first micro-batch."""
-        schema = T.StructType([*schema.fields, T.StructField(PERIOD, T.LongType())])
+        """The given columns of the results so far; empty before the first micro-batch."""
         if not path_exists(spark, self.results):
             return spark.createDataFrame([], schema)
         stored = T.StructType([*schema.fields, T.StructField(_FOUND, T.BooleanType())])

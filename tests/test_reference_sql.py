@@ -48,6 +48,9 @@ CASES = [
     (store_jobs.link_speed_index_each_window, R.SPEED_INDEX_PER_WINDOW),
     (store_jobs.driven_routes, R.DRIVEN_ROUTES),
     (stream_jobs.congestion_alerts, R.CONGESTION_EPISODES),
+    (stream_jobs.live_link_stats_display, R.LINK_STATS_FROM_TOPIC),
+    (stream_jobs.link_stats_rollups, R.ROLLED_UP_STATS),
+    (topic_jobs.allowed_delay_costs, R.DELAY_COSTS),
     (period_jobs.answers_for_every_period, R.ANSWERS_PER_PERIOD),
 ]
 
