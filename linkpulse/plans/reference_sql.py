@@ -406,3 +406,6 @@ SELECT delay AS delay_seconds, CAST(sum(lost) AS BIGINT) AS lost_events,
   count_if(lost > 0 AND lost < events) AS changed_cells, count_if(lost = events) AS lost_cells
 FROM cells GROUP BY delay
 """
+
+# Statistics of the stored positions without those of vehicles 2 and 3.
+STATS_WITHOUT_FORGOTTEN = _cells("SELECT * FROM raw_positions WHERE name IS NULL OR name NOT IN (2, 3)")

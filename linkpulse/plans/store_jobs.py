@@ -6,10 +6,12 @@ fresh folder in the shared workspace) and return what was written, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkpulse.functions.codec import decode_events, encode_positions
 from linkpulse.operators import forecast, journeys
@@ -20,9 +22,10 @@ from linkpulse.operators.traffic import link_dwell_times as dwell_times
 from linkpulse.operators.traffic import link_speed_index_each_window as speed_index_each_window
 from linkpulse.operators.traffic import vehicle_trips as trips
 from linkpulse.plans import defaults as D
-from linkpulse.schemas import EVENT_FIELDS, RAW_POSITION
+from linkpulse.schemas import EVENT_FIELDS, LINK_STATS, RAW_POSITION
 from linkpulse.session import PARQUET_TIMESTAMPS, new_run_id, run_folder, session_conf
 from linkpulse.sources import tables
+from linkpulse.sources.hourly import HOUR, read_hourly, replace_hours, with_hour
 from linkpulse.sources.snapshots import read_latest, stage, write_snapshot
 
 
@@ -159,3 +162,41 @@ def link_speed_forecast(
         model.save(folder)
         model = PipelineModel.load(folder)
     return forecast.forecast_speeds(speeds, network, cut_off, seconds, count, model)
+
+
+def upsert_changed_hours(spark: SparkSession, cells: DataFrame, table: str) -> DataFrame:
+    """Merge statistics cells into the hourly table at ``table`` and write only those hours again that this changes.
+
+    Cells replace every stored row with their key; merging the same cells again
+    writes nothing. Returns the whole table.
+    """
+    cells = stage(with_hour(cells.select(*LINK_STATS.fieldNames())), "fresh-cells")
+    stored = read_hourly(spark, table, LINK_STATS)
+    same_key = (stored["time"] == cells["time"]) & stored["link"].eqNullSafe(cells["link"]) & (stored[HOUR] == cells[HOUR])
+    replaced = stage(stored.join(cells, same_key, "left_semi"), "replaced-cells")
+    changed = cells.exceptAll(replaced).union(replaced.exceptAll(cells))
+    hours = [row[0] for row in changed.select(HOUR).distinct().collect()]
+    if hours:
+        here = F.col(HOUR).isin(hours)
+        replace_hours(with_hour(S.merge_stats(stored.where(here), cells.where(here))), table, hours)
+        spark.catalog.refreshByPath(table)
+    return read_hourly(spark, table, LINK_STATS).drop(HOUR)
+
+
+def forget_vehicles(spark: SparkSession, names: Sequence[int], positions: str, stats: str) -> DataFrame:
+    """Erase vehicles from the hourly table of raw positions and correct the statistics made from it.
+
+    Only hours in which the vehicles were seen are written again. Positions
+    come last: a job that was stopped finds the vehicles again and does the
+    rest when it is repeated. Returns the statistics.
+    """
+    stored = read_hourly(spark, positions, RAW_POSITION)
+    forgotten = F.coalesce(F.col("name").isin(list(names)), F.lit(False))
+    hours = [row[0] for row in stored.where(forgotten).select(HOUR).distinct().collect()]
+    if hours:
+        kept = stage(stored.where(F.col(HOUR).isin(hours) & ~forgotten), "kept-positions")
+        replace_hours(with_hour(link_stats(kept)), stats, hours)
+        replace_hours(kept, positions, hours)
+        spark.catalog.refreshByPath(stats)
+        spark.catalog.refreshByPath(positions)
+    return read_hourly(spark, stats, LINK_STATS).drop(HOUR)
