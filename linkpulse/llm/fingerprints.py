@@ -160,36 +160,30 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     Rows are spread over ranges of ``doc_id`` and sorted there; the first row of
     each range also goes to the range before it, so every row meets its next one
-    and each text is shuffled once. Ranges have equal widths.
+    and each text is shuffled once. Ranges hold about equally many rows.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    low, high, unnamed = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count_if(F.col("doc_id").isNull())).first()
-    if unnamed:  # they travel under a number below all others
-        low = (low or 0) - 1
-        high = low if high is None else high
-        docs = docs.fillna(low, ["doc_id"])
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranges = 4 * partitions  # several to a partition, so that their sizes even out
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // ranges))
-    docs = docs.withColumn("range", F.expr(f"cast((doc_id - {low or 0}) div {width} as int)"))
+    cuts = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)])).first()[0] or []
+    docs = docs.withColumn("range", F.size(F.filter(F.lit(sorted(set(cuts))).cast("array<long>"), lambda cut: cut <= F.col("doc_id"))))
     firsts = sorted(docs.groupBy("range").agg(F.max("doc_id")).collect())
     guests = spark.createDataFrame(
-        [(first, firsts[(i + 1) % len(firsts)][0]) for i, (_, first) in enumerate(firsts)], "doc_id long, guest_of int"
+        [(first, firsts[(i + 1) % len(firsts)][0]) for i, (_, first) in enumerate(firsts)], "first_id long, guest_of int"
     )
     spread = (
-        docs.join(F.broadcast(guests), "doc_id", "left")
+        docs.join(F.broadcast(guests), F.col("doc_id").eqNullSafe(F.col("first_id")), "left")
         .select("doc_id", "text", F.explode(F.expr(
             "if(guest_of is null, array(struct(range as range, false as guest)), array(struct(range as range, false as guest), struct(guest_of as range, true as guest)))"
         )).alias("to"))
         .select("doc_id", "text", "to.range", "to.guest")
     )
-    ordered = spread.repartition(partitions, "range").sortWithinPartitions("range", "guest", F.desc("doc_id"), "text")
-    compared = ordered.mapInArrow(
+    ordered = spread.repartition(partitions, "range").sortWithinPartitions("range", "guest", F.desc_nulls_last("doc_id"), "text")
+    return ordered.mapInArrow(
         _compared,
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
     )
-    return compared.withColumn("doc_id", F.nullif("doc_id", F.lit(low))) if unnamed else compared
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,9 +9,11 @@ below, tells blocks of the article from menus, notices and the like.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +27,23 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements whose content isn't text of the page.
 SILENT = frozenset("head script style noscript template svg math iframe object canvas video audio select textarea button title".split())
 #: Elements that surround the article rather than being part of it.
-AROUND = frozenset("nav header footer aside form menu dialog".split())
-#: Words in class, id or role that mark such surroundings.
+AROUND = frozenset("nav header footer aside menu dialog".split())
+#: Words in class, id or role that mark such surroundings. A wrapper of the whole page can have one too, and so can a form be such a wrapper.
 AROUND_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert popup modal "
     "newsletter subscribe signup login search menu nav navbar navigation breadcrumb breadcrumbs sidebar aside footer header masthead comment comments "
-    "reply replies disqus share sharing social related recommended widget toolbar pagination pager contentinfo complementary".split()
+    "reply replies disqus share sharing social related recommended widget toolbar pagination pager contentinfo complementary copyright disclaimer "
+    "colophon".split()
 )
+HIDDEN = re.compile(r"(display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 #: Elements that end an open one of the same group when they start; a paragraph ends where any block starts.
 FOLLOWERS = {tag: group for group in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("thead", "tbody", "tfoot")) for tag in group}
-#: An unmarked block of so many words, mostly outside links, shows that marked elements do surround something.
+#: A block of so many words, mostly outside links, can be the text that marked elements surround.
 TEXT_WORDS = 10
 
 FEATURES = ("around", "in_article", "words", "linked", "words_beside", "linked_beside")
-#: Labelled blocks. ``around``: inside an element that surrounds articles; a half where only a name says so and the
-#: page has no other text. ``in_article``: 1 inside an article
+#: Labelled blocks. ``around``: inside an element that surrounds articles; a half where all text of the page is
+#: marked as much. ``in_article``: 1 inside an article
 #: element, 0 on a page without one, -1 elsewhere on a page with one. ``linked``: share of words in links.
 #: ``beside``: the longer neighbour's words and the neighbours' mean share in links. Last: part of the main text.
 EXAMPLES = (
@@ -71,13 +75,30 @@ def main_text(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html").mapInArrow(_texts, "page_id long, url string, text string, n_chars long")
 
 
+class Element(NamedTuple):
+    """An open element and what holds for the text in it."""
+
+    tag: str
+    silent: bool = False
+    around: bool = False  # inside an element that surrounds articles
+    marks: int = 0  # elements it is in that a name, or being a form, marks as such
+    article: bool = False
+    linked: bool = False
+    block: int = 0  # where the innermost open element that isn't inline stands
+
+
 class BlockParser(HTMLParser):
-    """Collects the text blocks of a page: ``(text, words, linked words, around, in article)``."""
+    """Collects the text blocks of a page: ``(text, words, linked words, around, marks, in article)``.
+
+    Every element is opened and closed once, and none is searched for among the
+    open ones, so the time grows with the length of the page however it is nested.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, float, bool]] = []
-        self.open: list[tuple[str, bool, float, bool]] = [("", False, 0, False)]
+        self.blocks: list[tuple[str, int, int, bool, int, bool]] = []
+        self.open = [Element("")]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.parts: list[str] = []
         self.linked = 0
         self.has_article = False
@@ -92,27 +113,36 @@ class BlockParser(HTMLParser):
         if tag in EMPTY:
             return
         if tag == "body":  # whatever was left open in the head
-            del self.open[1:]
-        _, silent, around, article = self.open[-1]
+            self.close_from(1)
+        _, silent, around, marks, article, linked, block = self.open[-1]
         if not silent and tag != "body" and tag != "html":
             named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
             marked = not AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", named))
-            if tag in ("article", "main") and around < 1 and not marked and not self.has_article:
-                around = 0  # the wrapper was named after something else it holds
-            around = 1 if tag in AROUND else max(around, marked / 2)
-            silent = tag in SILENT or any(k == "hidden" for k, _ in attrs)
+            if tag in ("article", "main") and not around and not marked and not self.has_article:
+                marks = 0  # the wrapper was named after something else it holds
+            around = around or tag in AROUND
+            marks += marked or tag == "form"
+            silent = tag in SILENT or any(k == "hidden" or k == "style" and v and HIDDEN.search(v) for k, v in attrs)
             article = article or tag in ("article", "main")
             self.has_article |= article
-        self.open.append((tag, silent, around, article))
+        at = len(self.open)
+        self.places[tag].append(at)
+        self.open.append(Element(tag, bool(silent), around, marks, article, linked or tag == "a", block if tag in INLINE else at))
+
+    def close_from(self, at: int) -> None:
+        for element in self.open[at:]:
+            self.places[element.tag].pop()
+        del self.open[at:]
 
     def end_before(self, tags: Sequence[str], inside: Sequence[str]) -> None:
         """End the innermost open element of ``tags``, if only inline elements and those of ``inside`` are open in it."""
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] in tags:
-                del self.open[at:]
-                return
-            if self.open[at][0] not in INLINE and self.open[at][0] not in inside:
+        at = self.open[-1].block
+        while tags and at:
+            if self.open[at].tag in tags:
+                return self.close_from(at)
+            if self.open[at].tag not in inside:
                 return
+            at = self.open[at - 1].block
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -122,25 +152,21 @@ class BlockParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                return
-            if tag in INLINE and self.open[at][0] not in INLINE:
-                return
+        if self.places[tag] and (tag not in INLINE or self.places[tag][-1] > self.open[-1].block):
+            self.close_from(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        if not self.open[-1].silent:
             self.parts.append(data)
-            if any(element[0] == "a" for element in self.open[-4:]):
+            if self.open[-1].linked:
                 self.linked += len(data.split())
 
     def end_block(self) -> None:
         if self.parts:
             words = "".join(self.parts).split()
             if words:
-                _, _, around, article = self.open[-1]
-                self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), around, article))
+                last = self.open[-1]
+                self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), last.around, last.marks, last.article))
             self.parts, self.linked = [], 0
 
 
@@ -152,12 +178,13 @@ def blocks_of(html: str) -> tuple[list[str], np.ndarray]:
     parser.end_block()
     if not parser.blocks:
         return [], np.empty((0, len(FEATURES)))
-    texts, words, linked, around, article = zip(*parser.blocks, strict=True)
-    words = np.array(words, float)
+    texts, words, linked, around, marks, article = zip(*parser.blocks, strict=True)
+    words, marks, around = np.array(words, float), np.array(marks), np.array(around)
     linked = np.array(linked) / words
-    around = np.array(around, float)
-    if parser.has_article or ((around == 0) & (words >= TEXT_WORDS) & (linked < 0.5)).any():
-        around = np.ceil(around)
+    # Marks that all text has belong to wrappers of the page; only further ones set a block apart.
+    candidates = marks[~around & (words >= TEXT_WORDS) & (linked < 0.5)]
+    usual = 0 if parser.has_article else candidates.min(initial=marks.max())
+    around = np.where(around | (marks > usual), 1, np.minimum(marks, 1) / 2)
     article = np.array(article, int) if not parser.has_article else np.where(article, 1, -1)
     before, after = np.concatenate([[0], words[:-1]]), np.concatenate([words[1:], [0]])
     linked_beside = (np.concatenate([[0], linked[:-1]]) + np.concatenate([linked[1:], [0]])) / 2

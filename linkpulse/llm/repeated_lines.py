@@ -82,14 +82,11 @@ def without_repeated_lines(
     common = lines.groupBy(LINE).agg(F.count_distinct("doc_id").alias("docs")).where(F.col("docs") >= min_docs).select(LINE)
     common = stage(lines.join(stage(common, "lines"), LINE, "left_semi"), "lines")
 
-    low, high = common.agg(F.min("doc_id"), F.max("doc_id")).first()
+    cuts = common.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []
+    batch = F.size(F.filter(F.lit(sorted(set(cuts))).cast("array<long>"), lambda cut: cut < F.col("doc_id")))
     runs = SortedRuns(fan_in)
-    if low is None:
-        runs.add(common)
-    else:
-        cuts = [low + (high + 1 - low) * i // batches for i in range(batches + 1)]
-        for start, stop in reversed(list(zip(cuts, cuts[1:]))):
-            runs.add(common.where((F.col("doc_id") >= start) & (F.col("doc_id") < stop)))
+    for number in reversed(range(len(set(cuts)) + 1)):
+        runs.add(common.where(F.col("doc_id").isNotNull() & (batch == number)))
     dropped = (
         common.join(stage(runs.all_lines(), "line-runs"), LINE).where("doc_id <> holder")
         .groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("dropped"))

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -237,6 +238,48 @@ def test_main_text_inside_wrappers_named_after_surroundings():
         assert [b for b, main in zip(blocks, apply_tree(_tree(), rows) > 0.5, strict=True) if main] == expected
 
 
+def test_main_text_of_unusual_pages():
+    # Invented pages.
+    text = "The river rose again last night and flooded two of the streets near the old harbour."
+    advert = "<div class=advert><p>Buy two of these very fine new boots today and pay for only one of them.</div>"
+    deep = "<li><a href=/><div><span><b><i>All the news of this long and windy week in town</i></b></span></div></a>"
+    pages = {
+        f"<body><form action=/><div><p>{text}<p>{text}</div>{advert}</form>": [text, text],
+        f"<body><form action=/><article><p>{text}</article></form>": [text],
+        f"<p>{text}</p><form><p>Tell us what you think of this page, and leave your name and address here.</form>": [text],
+        f"<div class=search-result-page><p>{text}{advert}<p>{text}</div>": [text, text],
+        f"<article><p>{text}</article><p class=copyright>All rights to the texts and pictures on this page are ours alone.": [text],
+        f"<p>{text}<p style='color: red; display:none'>{text}<p>{text}": [text, text],
+        f"<ul>{deep}{deep}{deep}</ul><p>{text}<p>{text}": [text, text],
+    }
+    for page, expected in pages.items():
+        blocks, rows = blocks_of(page)
+        assert [b for b, main in zip(blocks, apply_tree(_tree(), rows) > 0.5, strict=True) if main] == expected, page
+
+
+@pytest.mark.parametrize("piece", ["<b>x", "<div><b>x", "<b>x</i>", "<li><b>x<hr>", "<a><div>x"])
+def test_main_text_takes_time_in_proportion_to_the_page(piece):
+    """100,000 open elements; going through the open ones for each would take hours."""
+    began = time.monotonic()
+    blocks, _ = blocks_of("<div><p>" + piece * 100_000)
+    assert sum(len(block.split()) for block in blocks) >= 1
+    assert time.monotonic() - began < 60
+
+
+@pytest.mark.parametrize("ids", [[-(2**63), -5, 0, 7, 2**63 - 1], [1, 2, 3, 4, 2**62], [2**63 - 1], [None, -(2**63), None]])
+def test_any_64_bit_doc_id(spark, ids):
+    line = "a line that is long enough to be dropped where documents share it"
+    rows = [(i, f"{line}\nown {n}", None, None, n, "x") for n, i in enumerate(ids)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = {(r["doc_id"], r["edited_sha256"]) for r in compare_with_next(table).collect()}
+    order = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    edited = [(a[0], a[1][: len(a[1]) - len(a[1]) // 3] + b[1][: len(a[1]) // 3]) for a, b in zip(order, order[1:] + order[:1])]
+    assert found == {(i, hashlib.sha256(text.encode()).hexdigest()) for i, text in edited}
+    known = [i for i in ids if i is not None]
+    dropped = {r["doc_id"]: r["n_dropped"] for r in without_repeated_lines(table, min_docs=2).collect() if r["doc_id"] is not None}
+    assert dropped == {i: int(i != max(known)) for i in known}
+
+
 def test_languages_on_held_out_texts(spark):
     pick = random.Random(5)
     languages = {"xx": "the of and that with from".split(), "yy": "der und nicht schön über ist".split()}  # invented mixtures
