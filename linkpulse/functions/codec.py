@@ -67,7 +67,8 @@ def stands_alone(value: Column) -> Column:
 def _json_string(value: Column, name: str, text: Column) -> Column:
     """``text``, read from the key ``name`` of ``value``, if it was a JSON string there, else null."""
     typed = F.schema_of_variant(F.from_json(value, _VARIANTS, STRICT_JSON)[name])
-    return F.when(~text.rlike(_MAYBE_NO_STRING) | (typed == "STRING"), text)
+    # Two cases rather than an "or": only then does Spark read as a variant what needs it.
+    return F.when(~text.rlike(_MAYBE_NO_STRING), text).when(typed == "STRING", text)
 
 
 def decode_events(
@@ -85,7 +86,8 @@ def decode_events(
     text is kept as sent.
     """
     value = F.when(stands_alone(F.col(value_col)), F.col(value_col))
-    staged = messages.select(*keep, value.alias("_value"), F.from_json(value, WIRE_EVENT, STRICT_JSON).alias("_msg"))
+    staged = messages.select(*keep, value.alias("_value"))
+    staged = staged.select(*keep, "_value", F.from_json("_value", WIRE_EVENT, STRICT_JSON).alias("_msg"))
     fields = []
     for name in EVENT_FIELDS:
         c = F.col("_msg." + name)

@@ -18,10 +18,12 @@ from linkpulse.operators import network as N
 from linkpulse.operators.journeys import travel_demand
 from linkpulse.operators.replay import drop_counts, log_events, replay_messages
 from linkpulse.operators.stats import link_stats
+from linkpulse.operators.trajectories import repair_trajectories as repaired
 from linkpulse.plans import defaults as D
 from linkpulse.session import run_folder
 from linkpulse.sources import tables
 from linkpulse.sources.csvlog import read_log_csv_latest, write_log_csv
+from linkpulse.sources.snapshots import read_latest, write_snapshot
 from linkpulse.streaming.replay import publish_replay, published_messages, stage_replay
 
 
@@ -115,3 +117,10 @@ def export_log_csv(spark: SparkSession, data_dir: str, target: str | None = None
 def od_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per origin and destination, how long vehicles really travelled and the fastest free-flow journey."""
     return N.od_travel_times(tables.vehicle_log(spark, data_dir), tables.road_links(spark, data_dir), D.HORIZON)
+
+
+def repair_trajectories(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The log as gapless trajectories, one row per vehicle and tick, written to ``target``."""
+    target = target or run_folder(spark, "repaired-log")
+    write_snapshot(repaired(tables.vehicle_log(spark, data_dir), tables.road_links(spark, data_dir), D.STEP), target, cluster_by=["name", "t"])
+    return read_latest(spark, target)

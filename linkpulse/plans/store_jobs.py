@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkpulse.functions.codec import decode_events, encode_positions
 from linkpulse.operators import forecast, journeys
 from linkpulse.operators import store as S
+from linkpulse.operators.jams import traffic_jams as jams
 from linkpulse.operators.stats import link_stats
 from linkpulse.operators.traffic import link_density_each_window as density_each_window
 from linkpulse.operators.traffic import link_dwell_times as dwell_times
@@ -200,3 +201,8 @@ def forget_vehicles(spark: SparkSession, names: Sequence[int], positions: str, s
         spark.catalog.refreshByPath(stats)
         spark.catalog.refreshByPath(positions)
     return read_hourly(spark, stats, LINK_STATS).drop(HOUR)
+
+
+def traffic_jams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic jams over neighbouring links and minutes: where each began, how long it lasted, how many vehicles it held up."""
+    return jams(tables.raw_positions(spark, data_dir), tables.road_links(spark, data_dir))

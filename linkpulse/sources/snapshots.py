@@ -9,6 +9,9 @@ snapshots stay for rollback until an operator prunes them.
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -46,19 +49,32 @@ def list_folders(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
     return sorted(names)
 
 
+def date_files(spark: SparkSession, folders: list[str]) -> None:
+    """Date the files of each folder a millisecond after those of the one before, so stream readers take them in this order."""
+    now = int(time.time() * 1000)
+
+    def date(number: int) -> None:
+        path, fs = _fs(spark, folders[number])
+        for file in fs.listStatus(path):
+            fs.setTimes(file.getPath(), now + number, -1)
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(date, range(len(folders))))
+
+
 def publish_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Move a finished folder to ``target`` in one rename, its files dated now so stream readers take them in this order."""
-    jvm = spark.sparkContext._jvm
+    """Move a finished folder to ``target``, whose parent exists, in one rename."""
     source_path, fs = _fs(spark, source)
-    target_path = jvm.org.apache.hadoop.fs.Path(target)
-    fs.mkdirs(target_path.getParent())
-    now = jvm.java.lang.System.currentTimeMillis()
-    for file in fs.listStatus(source_path):
-        fs.setTimes(file.getPath(), now, -1)
+    target_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
     if fs.exists(target_path) or not fs.rename(source_path, target_path):
         raise FileExistsError(f"cannot publish {source} as {target}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    hpath, fs = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed snapshot under ``root``, or None."""
     root = root.rstrip("/")

@@ -10,8 +10,8 @@ Publishing runs in two steps.
    sampling pass over the log. Every attempt writes a fresh snapshot; one that
    was interrupted is ignored, a finished one is reused by restarts, which
    therefore publish the same messages with the same start instant.
-2. ``publish_replay`` moves the chunk folders into the topic folder in tick
-   order, one rename each. A chunk is either still staged or published as a
+2. ``publish_replay`` dates the staged files in tick order, many at once, and then
+   moves the chunk folders into the topic folder in that order, one rename each. A chunk is either still staged or published as a
    whole, so wherever a replay stops, a restart publishes every message exactly
    once. This needs a file system that renames folders in one step. ``speedup``
    limits the rate: a chunk covering 5 seconds of traffic takes at least
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkpulse.operators.replay import DEFAULT_HORIZON, DEFAULT_STEP, WAITING_MARKER, replay_messages
-from linkpulse.sources.snapshots import latest_snapshot, list_folders, publish_folder, write_snapshot
+from linkpulse.sources.snapshots import date_files, latest_snapshot, list_folders, make_folder, publish_folder, write_snapshot
 
 CHUNK_PREFIX = "chunk-"
 PUBLISHED = T.StructType([T.StructField("timestamp", T.TimestampType()), T.StructField("value", T.StringType())])
@@ -97,7 +97,10 @@ def publish_replay(
     bounds one call (a later call continues after it).
     """
     published = 0
-    for chunk in staged_chunks(spark, staging)[:max_chunks]:
+    chunks = staged_chunks(spark, staging)[:max_chunks]
+    date_files(spark, [f"{staging}/chunk={chunk}" for chunk in chunks])
+    make_folder(spark, topic)
+    for chunk in chunks:
         began = time.monotonic()
         publish_folder(spark, f"{staging}/chunk={chunk}", chunk_folder(topic, chunk))
         published += 1
