@@ -32,7 +32,7 @@ def _stretches(links: DataFrame, doublings: int) -> DataFrame:
     return ways
 
 
-def fastest_times(network: DataFrame, origins: DataFrame, doublings: int = 2) -> DataFrame:
+def fastest_times(network: DataFrame, origins: DataFrame, doublings: int = 3) -> DataFrame:
     """``orig, node, seconds``: the free-flow time from each of ``origins(orig)`` to every node it can reach.
 
     Each round goes on from the nodes that the last one reached faster than
