@@ -21,6 +21,7 @@ from linkpulse.sources.topic import published_to_messages, stream_messages
 from linkpulse.streaming import gatekeeping as G
 from linkpulse.streaming import ingest as I
 from linkpulse.streaming import replay as R
+from linkpulse.streaming.backlog import Backlog
 from linkpulse.streaming.congestion import CongestionAlerts
 from linkpulse.streaming.running_stats import LiveStats, StatsRollups
 from linkpulse.streaming.tail import start_tail, tailed_table
@@ -212,3 +213,10 @@ def link_stats_rollups_of(spark: SparkSession, messages: DataFrame, root: str |
     rollups = StatsRollups(root or run_folder(spark, "stats-rollups"))
     I.await_all([rollups.follow(messages)])
     return rollups.current(spark)
+
+
+def drain_topic_backlog(spark: SparkSession, data_dir: str, limit: int = 10_000, root: str | None = None) -> DataFrame:
+    """Every message of the topic, read exactly once in micro-batches of at most ``limit`` messages."""
+    backlog = Backlog(root or run_folder(spark, "backlog"), limit)
+    I.await_all([backlog.drain(tables.position_topic(spark, data_dir))])
+    return backlog.drained(spark).select("msg_partition", "msg_offset", "msg_time", "value", "batch_id")
