@@ -19,38 +19,50 @@ def free_flow_links(network: DataFrame) -> DataFrame:
 
 
 def _fastest(ways: DataFrame) -> DataFrame:
-    return ways.groupBy("from_node", "to_node").agg(F.min("seconds").alias("seconds"))
+    return ways.groupBy("from_node", "to_node").agg(F.min(F.struct("seconds", "links")).alias("way")).select("from_node", "to_node", "way.*")
 
 
-def _stretches(links: DataFrame, doublings: int) -> DataFrame:
-    """The fastest ways of up to ``2 ** doublings`` links."""
-    ways = _fastest(links)
+def stretches_of(links: DataFrame, doublings: int) -> DataFrame:
+    """The fastest ways of up to ``2 ** doublings`` links, with the links they take."""
+    ways = _fastest(links.select("from_node", "to_node", "seconds", F.array("link").alias("links")))
     for _ in range(doublings):
-        onward = ways.toDF("to_node", "end", "more")
-        longer = ways.join(onward, "to_node").select("from_node", F.col("end").alias("to_node"), (F.col("seconds") + F.col("more")).alias("seconds"))
+        onward = ways.toDF("to_node", "end", "more", "more_links")
+        longer = ways.join(onward, "to_node").select(
+            "from_node", F.col("end").alias("to_node"), (F.col("seconds") + F.col("more")).alias("seconds"), F.concat("links", "more_links").alias("links")
+        )
         ways = _fastest(ways.union(longer))
     return ways
 
 
-def fastest_times(network: DataFrame, origins: DataFrame, doublings: int = 2) -> DataFrame:
-    """``orig, node, seconds``: the free-flow time from each of ``origins(orig)`` to every node it can reach.
+def as_known(reached: DataFrame) -> DataFrame:
+    """``reached`` with none of its ways marked as new."""
+    return reached.withColumn("best", F.col("best").withField("is_new", F.lit(False)))
+
+
+def fastest_routes(network: DataFrame, origins: DataFrame, doublings: int = 2) -> DataFrame:
+    """``orig, node, seconds, links``: the fastest way from each of ``origins(orig)`` to every node it can reach.
 
     Each round goes on from the nodes that the last one reached faster than
     before, over stretches of up to ``2 ** doublings`` links at once, and keeps
     the faster way to each node. It ends when nothing improves, so a few rounds
     do for a network that takes many links to cross. An origin reaches itself in 0.
     """
-    stretches = stage(_stretches(free_flow_links(network), doublings), "network")
-    start = F.struct(F.lit(0.0).alias("seconds"), F.lit(True).alias("is_new"))
+    stretches = stage(stretches_of(free_flow_links(network), doublings), "network")
+    start = F.struct(F.lit(0.0).alias("seconds"), F.lit(True).alias("is_new"), F.array().cast("array<string>").alias("links"))
     reached = stage(origins.where("orig IS NOT NULL").select("orig", F.col("orig").alias("node"), start.alias("best")).distinct(), "network")
     while not reached.where("best.is_new").isEmpty():
         onward = reached.where("best.is_new").join(stretches, F.col("node") == F.col("from_node"))
         seconds = (F.col("best.seconds") + F.col("seconds")).alias("seconds")
-        offers = onward.select("orig", F.col("to_node").alias("node"), F.struct(seconds, F.lit(True).alias("is_new")).alias("best"))
-        known = reached.select("orig", "node", F.struct("best.seconds", F.lit(False).alias("is_new")).alias("best"))
+        way = F.struct(seconds, F.lit(True).alias("is_new"), F.concat("best.links", "links").alias("links"))
+        offers = onward.select("orig", F.col("to_node").alias("node"), way.alias("best"))
         # Of equal times the known one is smaller, so only faster ways count as new.
-        reached = stage(known.union(offers).groupBy("orig", "node").agg(F.min("best").alias("best")), "network")
-    return reached.select("orig", "node", "best.seconds")
+        reached = stage(as_known(reached).union(offers).groupBy("orig", "node").agg(F.min("best").alias("best")), "network")
+    return reached.select("orig", "node", "best.seconds", "best.links")
+
+
+def fastest_times(network: DataFrame, origins: DataFrame, doublings: int = 2) -> DataFrame:
+    """``orig, node, seconds``: the free-flow time from each of ``origins(orig)`` to every node it can reach."""
+    return fastest_routes(network, origins, doublings).drop("links")
 
 
 def trip_ends(log: DataFrame) -> DataFrame:

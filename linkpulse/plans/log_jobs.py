@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linkpulse.functions.timefmt import Period, as_period
 from linkpulse.operators import period as P
 from linkpulse.operators import network as N
+from linkpulse.operators import closures as C
 from linkpulse.operators.journeys import travel_demand
 from linkpulse.operators.replay import drop_counts, log_events, replay_messages
 from linkpulse.operators.stats import link_stats
@@ -119,6 +120,11 @@ def od_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.od_travel_times(tables.vehicle_log(spark, data_dir), tables.road_links(spark, data_dir), D.HORIZON)
 
 
+def closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every link of the network, the trips that closing it would delay or cut off."""
+    return C.closure_impact(tables.vehicle_log(spark, data_dir), tables.road_links(spark, data_dir))
+
+
 def repair_trajectories(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The log as gapless trajectories, one row per vehicle and tick, written to ``target``."""
     target = target or run_folder(spark, "repaired-log")
