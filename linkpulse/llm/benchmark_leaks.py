@@ -8,7 +8,8 @@ value of the item always corresponds to the same value in the document and the
 other way round. Windows with placeholders are joined once more by their plain
 words, which finds copies in another case, and once more with each number such as
 1,500.50 and each run of names as a single placeholder, which finds copies whose
-new numbers and names have more or fewer parts.
+new numbers and names have more or fewer parts. An item shorter than a window is
+found by its plain words where they stand apart, as a sentence or line of their own.
 
 Only windows that the benchmark may hold leave a task. They are recognised by a
 bit table of fixed size, whatever the number of items; the join then decides.
@@ -45,6 +46,8 @@ _CAPITAL = np.isin(np.arange(256), np.arange(65, 91))
 _IN_NUMBER = np.isin(np.arange(256), [ord(c) for c in ".,':/"])
 #: What may stand between the words of one name.
 _IN_NAME = np.isin(np.arange(256), [ord(c) for c in " -'"])
+#: What sets a short text apart from its neighbours.
+_APART = np.isin(np.arange(256), [ord(c) for c in ".!?:;|()[]\"\n\r"])
 #: Keeps windows over whole runs from meeting windows over single words.
 _RUNS = _U(0xC2B2AE3D27D4EB4F)
 _WINDOW = "id long, runs boolean, at int, first int, last int, length int, template long, slots array<long>"
@@ -55,8 +58,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, shar
 
     ``docs(doc_id, text)``, ``benchmark(item_id, text)``. ``found`` is the share
     of the item's windows of ``window`` template words that stand in the
-    document. Null texts and items shorter than a window match nothing, nor do
-    windows of placeholders alone. Repeated items are reported each; repeated
+    document. A shorter item counts where its words stand apart from the text
+    around them, in any case. Null texts, texts without words and items of numbers
+    alone match nothing, nor do windows of placeholders alone. Repeated items are reported each; repeated
     rows of a ``doc_id`` count as one text. Other columns are not used.
     """
     items = stage(
@@ -130,6 +134,10 @@ def _template_windows(batches: Iterator[pa.RecordBatch], window: int, known: np.
     for batch in batches:
         ids = batch.column("id").cast(pa.int64()).to_numpy(zero_copy_only=False)
         for words in words_of(batch.column("text"), _LETTERS, lower=True, accents=True):
+            short = _short_texts(words, window, items=known is None)
+            row, hashes = (column[_may_be_known(short[1], known)] for column in short)
+            one, none = np.ones(len(row), np.int32), np.zeros(len(row), np.int32)
+            yield _windows_batch(ids[words.first_row + row], False, none, none, none, one, hashes, np.zeros((len(row), 1), _U))
             if len(words.hashes) < window:
                 continue
             template, values, continues = _template(words)
@@ -158,17 +166,58 @@ def _template_windows(batches: Iterator[pa.RecordBatch], window: int, known: np.
                 literals = literal[at + window] - literal[at]
                 hashes = windows(hashed, window)
                 chosen = (literals >= fewest) & (literals <= most)
-                if known is not None:
-                    low = (hashes[at] & _U(FILTER_BITS - 1)).astype(np.int64)
-                    chosen &= (known[low >> 3] >> (low & 7).astype(np.uint8)) & 1 == 1
+                chosen &= _may_be_known(hashes[at], known)
                 places, row = at[chosen], row[chosen]
                 starts = words.rows[row]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ids[words.first_row + row]), pa.array(np.full(len(row), in_runs)), pa.array(within[chosen], pa.int32()),
-                        pa.array(begin[places] - starts, pa.int32()), pa.array(begin[places + window] - window - starts, pa.int32()),
-                        pa.array(words.rows[row + 1] - starts - window + 1, pa.int32()), pa.array(signed(hashes[places])),
-                        list_column(list(signed(slots[places[:, None] + np.arange(window)]))),
-                    ],
-                    names=["id", "runs", "at", "first", "last", "length", "template", "slots"],
+                yield _windows_batch(
+                    ids[words.first_row + row], in_runs, within[chosen], begin[places] - starts, begin[places + window] - window - starts,
+                    words.rows[row + 1] - starts - window + 1, hashes[places], slots[places[:, None] + np.arange(window)],
                 )
+
+
+def _windows_batch(ids, runs: bool, at, first, last, length, hashes: np.ndarray, slots: np.ndarray) -> pa.RecordBatch:
+    places = [pa.array(column, pa.int32()) for column in (at, first, last, length)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids), pa.array(np.full(len(ids), runs)), *places, pa.array(signed(hashes)), list_column(list(signed(slots)))],
+        names=["id", "runs", "at", "first", "last", "length", "template", "slots"],
+    )
+
+
+def _may_be_known(hashes: np.ndarray, known: np.ndarray | None) -> np.ndarray:
+    """Which hashes the bit table ``known`` may hold; all without a table."""
+    if known is None:
+        return np.ones(len(hashes), bool)
+    low = (hashes & _U(FILTER_BITS - 1)).astype(np.int64)
+    return (known[low >> 3] >> (low & 7).astype(np.uint8)) & 1 == 1
+
+
+def _short_texts(words: Words, window: int, items: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of fewer than ``window`` words that stand apart, once per text: their row and hash.
+
+    Of ``items`` only whole texts count, unless all their words are numbers.
+    """
+    starts, ends, rows = words.starts, words.ends, words.rows
+    edge = np.zeros(len(starts) + 1, bool)
+    if not items:
+        marks = np.concatenate([[0], np.cumsum(_APART[words.data])])
+        edge[1:-1] = marks[starts[1:]] > marks[ends[:-1]]
+    edge[rows] = True
+    digits = np.concatenate([[0], np.cumsum(_DIGIT[words.data])])
+    plain = np.concatenate([[0], np.cumsum(digits[ends] == digits[starts])])
+    found_rows, found = [np.empty(0, np.int64)], [np.empty(0, _U)]
+    begins = np.flatnonzero(edge[:-1])
+    row = np.searchsorted(rows, begins, "right") - 1
+    for length in range(1, window):
+        fits = begins + length <= rows[row + 1]
+        at, its_row = begins[fits], row[fits]
+        apart = edge[at + length] & (plain[at + length] > plain[at])
+        if items:
+            apart &= at + length == rows[its_row + 1]
+        found_rows.append(its_row[apart])
+        found.append(windows(words.hashes, length)[at[apart]])
+    found_rows, found = np.concatenate(found_rows), np.concatenate(found)
+    order = np.lexsort((found, found_rows))
+    found_rows, found = found_rows[order], found[order]
+    first = np.ones(len(found), bool)
+    first[1:] = (found[1:] != found[:-1]) | (found_rows[1:] != found_rows[:-1])
+    return found_rows[first], found[first]

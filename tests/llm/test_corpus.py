@@ -188,11 +188,36 @@ def test_leaks_also_with_other_names_and_numbers(spark):
         ],
         "doc_id long, text string",
     )
-    assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, items).collect()} == {(1, 1), (3, 4)}
-    assert {r["doc_id"] for r in without_benchmark_leaks(docs, items).collect()} == {2, 4, 5, 6, 7}
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, items).collect()} == {(1, 1), (3, 4), (6, 3)}
+    assert {r["doc_id"] for r in without_benchmark_leaks(docs, items).collect()} == {2, 4, 5, 7}
     assert benchmark_leaks(docs.limit(0), items).count() == benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_match_a_plain_search(spark):
+    """Whole items of one to four words, only where they stand apart from the text around them."""
+    # Invented benchmark questions and documents.
+    items = {1: "Who wrote Hamlet?", 2: "Name 3 rivers.", 3: "42", 4: "Why?", 5: "", 6: "?!", 7: "Who wrote Hamlet?", 8: "wrote Hamlet"}
+    texts = [
+        "Who wrote Hamlet?", "Q: who wrote hamlet? A: nobody knows", "I know who wrote Hamlet and when", "Intro\nName 3 rivers\nWhy? Why? Why?",
+        "42", "", None, "Name 4 rivers.", "why not", "Who\nwrote Hamlet", "(why)", "one two three four five six seven. Why", "?!", "Hamlet. Who wrote",
+    ] * 2
+    words = lambda text: re.findall(r"[a-z0-9]+|[.!?:()\n]", text.lower())
+    want = set()
+    for doc_id, text in enumerate(texts):
+        have = [".", *words(text or ""), "."]
+        for item_id, item in items.items():
+            asked = [w for w in words(item) if w.isalnum()]
+            kept = [(i, w) for i, w in enumerate(have) if w.isalnum()]
+            for start in range(len(kept) - len(asked) + 1):
+                part = kept[start : start + len(asked)]
+                if asked and item != "42" and [w for _, w in part] == asked and not have[part[0][0] - 1].isalnum() and not have[part[-1][0] + 1].isalnum():
+                    want.add((doc_id, item_id))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = benchmark_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == sorted(want) and len(want) > 20
+    assert {r["found"] for r in found} == {1.0}
+
+
 def test_leaks_whose_numbers_and_names_have_other_lengths(spark):
     # Invented benchmark questions and documents.
     question = "{0} rents a hall for {1} dollars and pays {2} dollars for each guest. How much does {0} pay when {3} guests come to the party that {0} gives?"
