@@ -1,11 +1,12 @@
 """Removing lines that many documents share, such as menus and notices.
 
 Runs of line hashes, each sorted, are kept in levels. Documents come in batches,
-newest first. Each batch is merged against the runs by an anti-join: lines that
-no run holds are new, stay in the newest document of the batch that has them,
-and become a run of their own. When a level is full its runs are merged into
-one run of the next level, so a batch always meets few runs, however many came
-before it.
+newest first. Each batch is merged against the runs: lines that no run holds are
+new and stay in the newest document of the batch that has them, of all others
+only the number of documents is kept. The batch becomes a run of its own. When a
+level is full its runs are merged into one run of the next level and their
+numbers of documents added up, so a batch always meets few runs, however many
+came before it. In the end the runs tell which lines are repeated, and where each stays.
 
 All of it is DataFrame code; a line is a pair of 64-bit hashes while it travels.
 """
@@ -25,24 +26,26 @@ LINE = ["line_a", "line_b"]
 
 
 class SortedRuns:
-    """Which document keeps each line seen so far: ``line_a, line_b, holder``."""
+    """In how many documents each line was seen so far, and which one keeps it: ``line_a, line_b, docs, holder``."""
 
     def __init__(self, fan_in: int = 4):
         self.fan_in = fan_in
         self.levels: list[list[DataFrame]] = [[]]
 
     def add(self, lines: DataFrame) -> None:
-        """Add the lines of a batch that no run holds yet; within the batch the largest ``doc_id`` keeps a line."""
-        holders = lines.groupBy(LINE).agg(F.max("doc_id").alias("holder"))
+        """Add a batch of documents that no run has seen; of a new line the largest ``doc_id`` is the holder."""
+        counted = lines.groupBy(LINE).agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("holder"))
         for run in self.runs():
-            holders = holders.join(run, LINE, "left_anti")
-        self._put(holders, 0)
+            counted = counted.join(run.select(*LINE, F.col("docs").alias("before")), LINE, "left")
+            counted = counted.select(*LINE, "docs", F.when(F.col("before").isNull(), F.col("holder")).alias("holder"))
+        self._put(counted, 0)
 
     def runs(self) -> list[DataFrame]:
         return [run for level in self.levels for run in level]
 
-    def all_lines(self) -> DataFrame:
-        return reduce(DataFrame.union, self.runs())
+    def repeated(self, min_docs: int) -> DataFrame:
+        """``line_a, line_b, holder`` of the lines that at least ``min_docs`` documents have."""
+        return _merged(self.runs()).where(F.col("docs") >= min_docs).drop("docs")
 
     def _put(self, lines: DataFrame, level: int) -> None:
         if level == len(self.levels):
@@ -50,7 +53,12 @@ class SortedRuns:
         self.levels[level].append(stage(lines.repartition(*LINE).sortWithinPartitions(*LINE), "line-runs"))
         if len(self.levels[level]) == self.fan_in:
             full, self.levels[level] = self.levels[level], []
-            self._put(reduce(DataFrame.union, full), level + 1)
+            self._put(_merged(full), level + 1)
+
+
+def _merged(runs: list[DataFrame]) -> DataFrame:
+    """One row per line; only the run that saw it first names a holder."""
+    return reduce(DataFrame.union, runs).groupBy(LINE).agg(F.sum("docs").alias("docs"), F.max("holder").alias("holder"))
 
 
 def line_key(line: Column) -> Column:
@@ -74,21 +82,18 @@ def without_repeated_lines(
     split = F.split("text", "\n", -1)
     lines = docs.select("doc_id", F.posexplode(split).alias("at", "line")).select("doc_id", "at", line_key(F.col("line")).alias("line"))
     lines = stage(
-        lines.where(F.length("line") >= min_chars).select(
+        lines.where(F.col("doc_id").isNotNull() & (F.length("line") >= min_chars)).select(
             "doc_id", "at", F.xxhash64("line").alias("line_a"), F.xxhash64(F.lit(1), "line").alias("line_b")
         ),
         "lines",
     )
-    common = lines.groupBy(LINE).agg(F.count_distinct("doc_id").alias("docs")).where(F.col("docs") >= min_docs).select(LINE)
-    common = stage(lines.join(stage(common, "lines"), LINE, "left_semi"), "lines")
-
-    cuts = common.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []
+    cuts = lines.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []
     batch = F.size(F.filter(F.lit(sorted(set(cuts))).cast("array<long>"), lambda cut: cut < F.col("doc_id")))
     runs = SortedRuns(fan_in)
     for number in reversed(range(len(set(cuts)) + 1)):
-        runs.add(common.where(F.col("doc_id").isNotNull() & (batch == number)))
+        runs.add(lines.where(batch == number))
     dropped = (
-        common.join(stage(runs.all_lines(), "line-runs"), LINE).where("doc_id <> holder")
+        lines.join(stage(runs.repeated(min_docs), "line-runs"), LINE).where("doc_id <> holder")
         .groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("dropped"))
     )
 
