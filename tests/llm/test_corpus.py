@@ -17,7 +17,7 @@ from linkpulse.llm.main_text import _tree, apply_tree, blocks_of, main_text
 from linkpulse.llm.mixing import mix_sources, source_targets, training_order
 from linkpulse.llm.near_duplicates import near_duplicates, sketch
 from linkpulse.llm.quality import nth_largest, quality_sample
-from linkpulse.llm.repeated_lines import without_repeated_lines
+from linkpulse.llm.repeated_lines import SortedRuns, without_repeated_lines
 from linkpulse.llm.repeated_passages import without_repeated_passages
 from linkpulse.llm.url_filter import BloomCascade, Rule, judge_urls
 from linkpulse.operators.components import connected_components
@@ -119,6 +119,19 @@ def test_repeated_lines_match_counting(docs, texts, no_docs):
     assert without_repeated_lines(no_docs).count() == 0
 
 
+def test_sorted_runs_add_up_documents_over_many_batches(spark):
+    pick = random.Random(5)
+    rows = [(doc, pick.choice([pick.randint(0, 5), pick.randint(0, 40)]), 7) for doc in range(60) for _ in range(4)]
+    lines = spark.createDataFrame(rows + rows[:20], "doc_id long, line_a long, line_b long").cache()
+    runs = SortedRuns(fan_in=2)
+    for start in range(50, -1, -10):
+        runs.add(lines.where(F.col("doc_id").between(start, start + 9)))
+    assert len(runs.runs()) == 2
+    holders = {line: {d for d, found, _ in rows if found == line} for _, line, _ in rows}
+    expected = {line: max(docs) for line, docs in holders.items() if len(docs) >= 5}
+    assert {r["line_a"]: r["holder"] for r in runs.repeated(5).collect()} == expected
+
+
 def test_span_hashes_and_likeness():
     one, other = prefix_hashes("the cat sat on the mat"), prefix_hashes("see the cat")
     assert span_hash(one, 0, 7) == span_hash(other, 4, 11) != span_hash(other, 3, 10)
