@@ -119,7 +119,11 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
 
 
 def _neighbours(tree: VantageTree, points: DataFrame, radius: int, apart: bool = False) -> DataFrame:
-    """Each point with every other one within ``radius`` bits; ``apart`` leaves out those of its own component."""
+    """Each point with every other one within ``radius`` bits; ``apart`` leaves out those of its own component.
+
+    The join is always a merge of sorted shards. The planner takes the visits for as
+    small as the points they come from, and would gather them all on Spark's driver.
+    """
     homes = points.select(*[F.col(name).alias(f"other_{name}") for name in points.columns])
     homes = homes.withColumn("shard", tree.shard(F.col("other_fingerprint")))
     visits = points.withColumn("home", tree.shard(F.col("fingerprint"))).withColumn("move", F.explode(F.lit(tree.moves(radius))))
@@ -127,7 +131,7 @@ def _neighbours(tree: VantageTree, points: DataFrame, radius: int, apart: bool =
     near = (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_fingerprint"))) <= radius) & (F.col("id") != F.col("other_id"))
     if apart:
         near &= F.col("component") < F.col("other_component")
-    return visits.join(homes, (visits["shard"] == homes["shard"]) & near)
+    return visits.join(homes.hint("merge"), (visits["shard"] == homes["shard"]) & near)
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import xxhash
 
-from linkpulse.llm.simhash import VantageTree, fingerprint, simhash_groups
+from linkpulse.llm.simhash import VantageTree, _neighbours, fingerprint, simhash_groups
 
 SCHEMA = "doc_id long, text string, fingerprint string, shard string"
 
@@ -70,5 +70,13 @@ def test_near_fingerprints_are_met_at_any_depth(spark):
         assert {row[0] for row in moved} <= set(tree.moves(3))
 
 
+def test_visits_are_never_gathered_in_one_place(spark):
+    points = spark.createDataFrame([(i, i * i) for i in range(40)], "id long, fingerprint long")
+    near = _neighbours(VantageTree.over(points), points, 3)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert near.count() == sum((i * i ^ j * j).bit_count() <= 3 for i in range(40) for j in range(40) if i != j)
+
+
 def test_empty_table(spark):
     assert simhash_groups(spark.createDataFrame([], SCHEMA)).count() == 0
