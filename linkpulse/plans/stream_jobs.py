@@ -217,6 +217,6 @@ def link_stats_rollups_of(spark: SparkSession, messages: DataFrame, root: str |
 
 def drain_topic_backlog(spark: SparkSession, data_dir: str, limit: int = 10_000, root: str | None = None) -> DataFrame:
     """Every message of the topic, read exactly once in micro-batches of at most ``limit`` messages."""
-    backlog = Backlog(root or run_folder(spark, "backlog"), limit)
-    I.await_all([backlog.drain(tables.position_topic(spark, data_dir))])
+    backlog = Backlog(root or run_folder(spark, "backlog"), limit, readers=spark.sparkContext.defaultParallelism)
+    I.await_all(backlog.drain_shared(tables.position_topic(spark, data_dir)))
     return backlog.drained(spark).select("msg_partition", "msg_offset", "msg_time", "value", "batch_id")

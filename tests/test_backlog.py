@@ -33,3 +33,20 @@ def test_an_empty_topic(spark, scratch):
     backlog = Backlog(scratch)
     await_all([backlog.drain(spark.createDataFrame([], TOPIC_MESSAGE))])
     assert backlog.drained(spark).count() == 0
+
+
+def test_readers_share_partitions_and_gaps_make_no_batches(spark, scratch):
+    # made-up messages of six partitions, with long stretches of missing offsets
+    rows = [("t", p, o + 1_000_000 * (o // 40), None, f"{p}-{o}") for p in range(6) for o in range(100 * (p + 1))]
+    messages = spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset long, msg_time timestamp, value string")
+    messages = messages.select(*TOPIC_MESSAGE.fieldNames())
+    for limit, readers in ((50, 4), (1000, 1)):
+        backlog = Backlog(f"{scratch}/{limit}", limit, readers)
+        await_all(backlog.drain_shared(messages))
+        await_all(backlog.drain_shared(messages))
+        drained = backlog.drained(spark)
+        assert spark_rows(drained.drop("batch_id")) == spark_rows(messages)
+        sizes = [row["count"] for row in drained.groupBy("batch_id").count().collect()]
+        assert max(sizes) <= limit and len(sizes) <= len(rows) / limit + readers
+        found = drained.select("msg_partition", "msg_offset", "batch_id").orderBy("msg_partition", "msg_offset").collect()
+        assert all(a.batch_id <= b.batch_id for a, b in zip(found, found[1:]) if a.msg_partition == b.msg_partition)
