@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE = ["link", "x", "v"]
@@ -21,7 +21,7 @@ def repair_trajectories(log: DataFrame, network: DataFrame, step: int = 5) -> Da
     In any other case, also before the first whole sample and after the last,
     link, position and speed are null. Rows with equal ``name`` and ``t`` count once.
     """
-    log = log.where("name IS NOT NULL AND t IS NOT NULL").dropDuplicates(["name", "t"])
+    log = log.where("name IS NOT NULL AND t IS NOT NULL")
     whole = F.col("link").isNotNull() & F.coalesce(~F.isnan("x") & F.col("x").isNotNull() & ~F.isnan("v") & F.col("v").isNotNull(), F.lit(False))
     samples = log.select("name", "t", F.when(whole, F.struct("t", *SAMPLE)).alias("sample"), F.lit(False).alias("tick"))
     extent = log.groupBy("name").agg(F.ceil(F.min("t") / step).alias("first"), F.floor(F.max("t") / step).alias("last")).where("first <= last")
@@ -29,9 +29,10 @@ def repair_trajectories(log: DataFrame, network: DataFrame, step: int = 5) -> Da
     ticks = ticks.select("name", F.col("number") * F.lit(float(step)), F.lit(None).cast(samples.schema["sample"].dataType), F.lit(True))
     merged = samples.union(ticks).groupBy("name", "t").agg(F.max("sample").alias("sample"), F.max("tick").alias("tick"))
 
-    vehicle = Window.partitionBy("name")
-    nearest = lambda order: F.last("sample", ignorenulls=True).over(vehicle.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
-    around = merged.select("*", nearest(F.asc("t")).alias("a"), nearest(F.desc("t")).alias("b")).where("tick")
+    # Both look along the one order by time, so a vehicle's samples are sorted once.
+    before = F.expr("lag(sample) IGNORE NULLS OVER (PARTITION BY name ORDER BY t)")
+    after = F.expr("lead(sample) IGNORE NULLS OVER (PARTITION BY name ORDER BY t)")
+    around = merged.select("*", before.alias("a"), after.alias("b")).where("tick")
     left = network.select(F.col("link").alias("left_link"), F.col("to_node").alias("node"), "length")
     entered = network.select(F.col("link").alias("entered_link"), F.col("from_node").alias("entered_node"))
     placed = around.join(left, F.col("a.link") == F.col("left_link"), "left").join(entered, F.col("b.link") == F.col("entered_link"), "left")

@@ -21,7 +21,7 @@ from linkpulse.operators.replay import drop_counts, log_events, replay_messages
 from linkpulse.operators.stats import link_stats
 from linkpulse.operators.trajectories import repair_trajectories as repaired
 from linkpulse.plans import defaults as D
-from linkpulse.session import run_folder
+from linkpulse.session import run_folder, session_conf, tasks_for
 from linkpulse.sources import tables
 from linkpulse.sources.csvlog import read_log_csv_latest, write_log_csv
 from linkpulse.sources.snapshots import read_latest, write_snapshot
@@ -128,5 +128,7 @@ def closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_trajectories(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The log as gapless trajectories, one row per vehicle and tick, written to ``target``."""
     target = target or run_folder(spark, "repaired-log")
-    write_snapshot(repaired(tables.vehicle_log(spark, data_dir), tables.road_links(spark, data_dir), D.STEP), target, cluster_by=["name", "t"])
+    log = tables.vehicle_log(spark, data_dir)
+    with session_conf(spark, tasks_for(spark, log.count())):
+        write_snapshot(repaired(log, tables.road_links(spark, data_dir), D.STEP), target, cluster_by=["name", "t"])
     return read_latest(spark, target)

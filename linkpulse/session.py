@@ -94,6 +94,16 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 PARQUET_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
+#: Rows that one task sorts, where a job sets its number of tasks by its input.
+ROWS_PER_TASK = 200_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> dict[str, str]:
+    """SQL settings that shuffle ``rows`` into so many tasks that the share of each does not grow with the input."""
+    tasks = max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    return {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply SQL settings for the writes or query starts inside the block, then restore them."""

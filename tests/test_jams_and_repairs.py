@@ -6,6 +6,7 @@ from datetime import timezone
 import pyarrow.parquet as pq
 import pytest
 
+from linkpulse import session
 from linkpulse.plans import log_jobs, store_jobs
 from tests.conftest import data_root
 
@@ -84,3 +85,9 @@ def test_repairs_equal_plain_interpolation(spark, folder):
             assert got[0] == want[0] and got[3] == want[3]
             assert got[1:3] == (None, None) if want[1] is None else got[1:3] == pytest.approx(want[1:3])
     assert count == len(found)
+
+
+def test_repairing_a_longer_log_takes_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 500)
+    repaired = log_jobs.repair_trajectories(spark, f"{data_root()}/sf0.01", scratch)
+    assert len(repaired.inputFiles()) > 40
