@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.llm.tokens import list_column, mix, shingle_set, signed, windows, words_of
 from linkpulse.operators.components import connected_components
-from linkpulse.sources.snapshots import stage
+from linkpulse.sources.snapshots import stage, stage_result
 
 BANDS = 24
 ROWS_PER_BAND = 4
@@ -77,6 +77,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Repeated rows of one ``doc_id`` each get the same answer; a null ``doc_id``
     is ignored by links and kept. Other columns are not used.
     """
+    return stage_result(lambda: _classes(docs, shingle_words, percent), "near-duplicates")
+
+
+def _classes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     signed_docs = stage(
         docs.select("doc_id", "text").mapInArrow(lambda batches: _signatures(batches, shingle_words), _SIGNATURES),
         "near-duplicates",

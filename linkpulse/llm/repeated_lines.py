@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkpulse.sources.snapshots import stage
+from linkpulse.sources.snapshots import stage, stage_result
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -79,6 +79,22 @@ def without_repeated_lines(
     columns are returned as they are; columns called ``n_lines`` or
     ``n_dropped`` are replaced.
     """
+    dropped = stage_result(lambda: _dropped_lines(docs, min_chars, min_docs, batches, fan_in), "lines")
+    joined = docs.alias("docs").join(dropped.alias("lines"), F.col("docs.doc_id") == F.col("lines.doc_id"), "left")
+    gone = F.coalesce("lines.dropped", F.array().cast("array<int>"))
+    text = F.coalesce("docs.text", F.lit(""))
+    split = F.split(text, "\n", -1)
+    changed = {
+        "text": F.when(F.size(gone) == 0, text).otherwise(F.array_join(_without(split, gone), "\n")),
+        "n_lines": F.size(split).cast("long"),
+        "n_dropped": F.size(gone).cast("long"),
+    }
+    names = list(dict.fromkeys([*docs.columns, *changed]))
+    return joined.select(*[changed.get(name, F.col(f"docs.`{name}`")).alias(name) for name in names])
+
+
+def _dropped_lines(docs: DataFrame, min_chars: int, min_docs: int, batches: int, fan_in: int) -> DataFrame:
+    """``doc_id, dropped``: the places of the lines that a document loses, sorted."""
     split = F.split("text", "\n", -1)
     lines = docs.select("doc_id", F.posexplode(split).alias("at", "line")).select("doc_id", "at", line_key(F.col("line")).alias("line"))
     lines = stage(
@@ -92,23 +108,11 @@ def without_repeated_lines(
     runs = SortedRuns(fan_in)
     for number in reversed(range(len(set(cuts)) + 1)):
         runs.add(lines.where(batch == number))
-    dropped = (
+    return (
         lines.join(stage(runs.repeated(min_docs), "line-runs"), LINE).where("doc_id <> holder")
         .groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("dropped"))
     )
 
-    joined = docs.alias("docs").join(dropped.alias("lines"), F.col("docs.doc_id") == F.col("lines.doc_id"), "left")
-    gone = F.coalesce("lines.dropped", F.array().cast("array<int>"))
-    text = F.coalesce("docs.text", F.lit(""))
-    split = F.split(text, "\n", -1)
-    changed = {
-        "text": F.when(F.size(gone) == 0, text).otherwise(F.array_join(_without(split, gone), "\n")),
-        "n_lines": F.size(split).cast("long"),
-        "n_dropped": F.size(gone).cast("long"),
-    }
-    names = list(dict.fromkeys([*docs.columns, *changed]))
-    return joined.select(*[changed.get(name, F.col(f"docs.`{name}`")).alias(name) for name in names])
-
 
 def _without(items: Column, places: Column) -> Column:
     """``items`` less those at the sorted ``places``: the stretches between them, put together."""

@@ -10,7 +10,9 @@ snapshots stay for rollback until an operator prunes them.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +20,8 @@ from pyspark.sql.types import StructType
 from linkpulse.session import PARQUET_TIMESTAMPS, new_run_id, run_folder, session_conf
 
 SNAPSHOT_PREFIX = "snapshot-"
+# Folders that `stage` made for the result being worked out by `stage_result`.
+_PASSING: ContextVar[list[str] | None] = ContextVar("_PASSING", default=None)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -135,4 +139,26 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     folder = run_folder(df.sparkSession, job)
     with session_conf(df.sparkSession, PARQUET_TIMESTAMPS):
         df.write.parquet(folder)
+    passing = _PASSING.get()
+    if passing is not None:
+        passing.append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def stage_result(work_out: Callable[[], DataFrame], job: str) -> DataFrame:
+    """What ``work_out`` returns, staged; the intermediate results staged on the way to it are removed.
+
+    For results much smaller than what they are worked out from, which would
+    otherwise fill the shared workspace while later steps run.
+    """
+    passing: list[str] = []
+    outer = _PASSING.set(passing)
+    try:
+        result = work_out()
+    finally:
+        _PASSING.reset(outer)
+    result = stage(result, job)
+    for folder in passing:
+        path, fs = _fs(result.sparkSession, folder)
+        fs.delete(path, True)
+    return result

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import os
 import random
 import re
 import time
@@ -21,6 +22,8 @@ from linkpulse.llm.repeated_lines import SortedRuns, without_repeated_lines
 from linkpulse.llm.repeated_passages import without_repeated_passages
 from linkpulse.llm.url_filter import BloomCascade, Rule, judge_urls
 from linkpulse.operators.components import connected_components
+from linkpulse.session import new_run_id
+from linkpulse.sources import snapshots
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_docs int, row string"
@@ -119,6 +122,14 @@ def test_repeated_lines_match_counting(docs, texts, no_docs):
     assert without_repeated_lines(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("clean", [near_duplicates, without_repeated_lines])
+def test_only_the_small_result_stays_in_the_workspace(docs, scratch, monkeypatch, clean):
+    monkeypatch.setattr(snapshots, "run_folder", lambda _, job: f"{scratch}/{job}-{new_run_id()}")
+    found = clean(docs)
+    assert len(os.listdir(scratch)) == 1
+    assert found.count() == docs.count()
+
+
 def test_sorted_runs_add_up_documents_over_many_batches(spark):
     pick = random.Random(5)
     rows = [(doc, pick.choice([pick.randint(0, 5), pick.randint(0, 40)]), 7) for doc in range(60) for _ in range(4)]
