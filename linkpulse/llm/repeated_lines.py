@@ -7,15 +7,18 @@ only the number of documents is kept. The batch becomes a run of its own. When a
 level is full its runs are merged into one run of the next level and their
 numbers of documents added up, so a batch always meets few runs, however many
 came before it. In the end the runs tell which lines are repeated, and where each stays.
+These are few, so every task gets the list and drops them where it reads the texts.
 
 All of it is DataFrame code; a line is a pair of 64-bit hashes while it travels.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from linkpulse.sources.snapshots import stage, stage_result
@@ -23,6 +26,9 @@ from linkpulse.sources.snapshots import stage, stage_result
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINE = ["line_a", "line_b"]
+#: So many repeated lines travel to every executor at most; more are joined with the documents instead.
+MAX_LISTED = 1 << 19
+GONE = "places of dropped lines"
 
 
 class SortedRuns:
@@ -79,11 +85,19 @@ def without_repeated_lines(
     columns are returned as they are; columns called ``n_lines`` or
     ``n_dropped`` are replaced.
     """
-    dropped = stage_result(lambda: _dropped_lines(docs, min_chars, min_docs, batches, fan_in), "lines")
-    joined = docs.alias("docs").join(dropped.alias("lines"), F.col("docs.doc_id") == F.col("lines.doc_id"), "left")
-    gone = F.coalesce("lines.dropped", F.array().cast("array<int>"))
+    repeated = stage_result(lambda: _repeated_lines(docs, min_chars, min_docs, batches, fan_in), "lines")
     text = F.coalesce("docs.text", F.lit(""))
     split = F.split(text, "\n", -1)
+    if repeated.count() <= MAX_LISTED:
+        is_gone = _listed(repeated.collect(), min_chars)
+        keys = F.transform(split, line_key)
+        gone = F.filter(F.transform(keys, lambda key, at: F.when(is_gone(key, F.col("docs.doc_id")), at)), F.isnotnull)
+        joined = docs.alias("docs").select("docs.*", gone.alias(GONE)).alias("docs")
+        gone = F.col(GONE)
+    else:
+        dropped = stage_result(lambda: _dropped_lines(docs, repeated, min_chars), "lines")
+        joined = docs.alias("docs").join(dropped.alias("lines"), F.col("docs.doc_id") == F.col("lines.doc_id"), "left")
+        gone = F.coalesce("lines.dropped", F.array().cast("array<int>"))
     changed = {
         "text": F.when(F.size(gone) == 0, text).otherwise(F.array_join(_without(split, gone), "\n")),
         "n_lines": F.size(split).cast("long"),
@@ -93,23 +107,51 @@ def without_repeated_lines(
     return joined.select(*[changed.get(name, F.col(f"docs.`{name}`")).alias(name) for name in names])
 
 
-def _dropped_lines(docs: DataFrame, min_chars: int, min_docs: int, batches: int, fan_in: int) -> DataFrame:
-    """``doc_id, dropped``: the places of the lines that a document loses, sorted."""
+def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """``doc_id, at, line_a, line_b`` of every line that is long enough to be dropped."""
     split = F.split("text", "\n", -1)
     lines = docs.select("doc_id", F.posexplode(split).alias("at", "line")).select("doc_id", "at", line_key(F.col("line")).alias("line"))
-    lines = stage(
-        lines.where(F.col("doc_id").isNotNull() & (F.length("line") >= min_chars)).select(
-            "doc_id", "at", F.xxhash64("line").alias("line_a"), F.xxhash64(F.lit(1), "line").alias("line_b")
-        ),
-        "lines",
-    )
+    lines = lines.where(F.col("doc_id").isNotNull() & (F.length("line") >= min_chars))
+    return lines.select("doc_id", "at", *[half.alias(name) for name, half in zip(LINE, _hashes(F.col("line")), strict=True)])
+
+
+def _hashes(key: Column) -> tuple[Column, Column]:
+    return F.xxhash64(key), F.xxhash64(F.lit(1), key)
+
+
+def _repeated_lines(docs: DataFrame, min_chars: int, min_docs: int, batches: int, fan_in: int) -> DataFrame:
+    """``line_a, line_b, holder`` of the lines that ``min_docs`` documents share."""
+    lines = stage(_long_lines(docs, min_chars).drop("at"), "lines")
     cuts = lines.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []
     batch = F.size(F.filter(F.lit(sorted(set(cuts))).cast("array<long>"), lambda cut: cut < F.col("doc_id")))
     runs = SortedRuns(fan_in)
     for number in reversed(range(len(set(cuts)) + 1)):
         runs.add(lines.where(batch == number))
+    return runs.repeated(min_docs)
+
+
+def _listed(repeated: list[Row], min_chars: int) -> Callable[[Column, Column], Column]:
+    """Whether the document ``doc_id`` loses the line with a key, looked up in a hash table that is part of the query.
+
+    So the texts are read and changed in place; none is sent anywhere to meet its lines.
+    """
+    table: list[list[tuple[int, int, int]]] = [[] for _ in range(max(1, len(repeated)))]
+    for line_a, line_b, holder in repeated:
+        table[line_a % len(table)].append((line_a, line_b, holder))
+    buckets = F.from_json(F.lit(json.dumps(table, separators=(",", ":"))), "array<array<array<bigint>>>")
+
+    def is_gone(key: Column, doc_id: Column) -> Column:
+        line_a, line_b = _hashes(key)
+        bucket = F.get(buckets, F.pmod(line_a, F.lit(len(table))).cast("int"))
+        return (F.length(key) >= min_chars) & F.exists(bucket, lambda line: (line[0] == line_a) & (line[1] == line_b) & (line[2] != doc_id))
+
+    return is_gone
+
+
+def _dropped_lines(docs: DataFrame, repeated: DataFrame, min_chars: int) -> DataFrame:
+    """``doc_id, dropped``: the places of the lines that a document loses, sorted."""
     return (
-        lines.join(stage(runs.repeated(min_docs), "line-runs"), LINE).where("doc_id <> holder")
+        _long_lines(docs, min_chars).join(repeated, LINE).where("doc_id <> holder")
         .groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("dropped"))
     )
 

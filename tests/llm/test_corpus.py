@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linkpulse.llm import repeated_lines
 from linkpulse.llm.benchmark_leaks import benchmark_leaks, without_benchmark_leaks
 from linkpulse.llm.fingerprints import compare_with_next, fingerprint, likeness, prefix_hashes, span_hash
 from linkpulse.llm.language import identify_languages
@@ -122,6 +123,14 @@ def test_repeated_lines_match_counting(docs, texts, no_docs):
     assert without_repeated_lines(no_docs).count() == 0
 
 
+def test_repeated_lines_are_dropped_where_the_texts_are_read(docs, monkeypatch):
+    rows = lambda found: sorted(map(tuple, found.select("doc_id", "text", "n_lines", "n_dropped").collect()))
+    found = without_repeated_lines(docs)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(repeated_lines, "MAX_LISTED", 0)
+    assert rows(without_repeated_lines(docs)) == rows(found)
+
+
 @pytest.mark.parametrize("clean", [near_duplicates, without_repeated_lines])
 def test_only_the_small_result_stays_in_the_workspace(docs, scratch, monkeypatch, clean):
     monkeypatch.setattr(snapshots, "run_folder", lambda _, job: f"{scratch}/{job}-{new_run_id()}")
