@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkpulse.llm.membership import having_key
 from linkpulse.llm.tokens import list_column, mix, shingle_set, signed, windows, words_of
 from linkpulse.operators.components import connected_components
 from linkpulse.sources.snapshots import stage, stage_result
@@ -95,7 +96,9 @@ def _classes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     members = stage(members, "near-duplicates")
     shared = stage(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "near-duplicates")
     members = stage(members.join(shared, "bucket"), "near-duplicates")
-    wordings = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id").distinct(), "id", "left_semi")
+    wordings = having_key(
+        docs.select(F.col("doc_id").alias("id"), "text"), "id", members.select(F.col("id").alias("key")), signed_docs.select(F.col("doc_id").alias("key"))
+    )
     wordings = stage(wordings.dropDuplicates(["id"]), "near-duplicates")
     members = members.join(_shingles_of_their_own(wordings, shingle_words), "id", "left").fillna(0, ["own"])
     members = stage(members.where(f"100 * (size - own) >= {percent} * size"), "near-duplicates")
